@@ -59,6 +59,17 @@ def money_from_double(c: Column) -> Column:
     return F.round(c, 2).cast(MONEY)
 
 
+def cents_of_double(c: Column) -> Column:
+    """A computed double rounded half away from zero to cents, on its binary value.
+
+    Spark's round() on a double rounds its shortest printed form, so a
+    product such as 4892.564999... printed as 4892.565 would round up. Money
+    computed in doubles is rounded on the value itself instead.
+    """
+    cents = F.floor(F.abs(c) * 100 + 0.5).cast("decimal(20,0)")
+    return (F.signum(c).cast("decimal(1,0)") * cents / 100).cast(MONEY)
+
+
 def pct_of(part: Column, base: Column) -> Column:
     """``part / base x 100`` rounded half up to 1 place; 0 unless base > 0."""
     return F.when(
