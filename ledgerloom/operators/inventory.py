@@ -348,3 +348,29 @@ def bill_receipt_costing(
         bq.alias("balance_qty"), bv.alias("balance_value"),
         F.when(bq > 0, F.round(bv / bq, 4)).otherwise(F.col("rate")).cast(RATE).alias("avg_rate"),
     )
+
+
+def receipt_ledger(movements: DataFrame, stock: DataFrame, seqs_per_chunk: int = 1_000_000) -> DataFrame:
+    """Running balances of feed receipts per item, in seq order, from the catalogue.
+
+    Only receipts move these balances, so they are running sums, computed in
+    parallel chunks however busy an item is. ``movements`` comes from the
+    receipt feed: (source_id, seq, item_code, txn_date, qty, rate, value).
+    """
+    m = movements.select(
+        "source_id", "seq", "item_code", "txn_date", "rate",
+        F.col("qty").cast(QTY).alias("qty"), F.col("value").cast(MONEY).alias("value"),
+    )
+    run = running_totals(
+        m, "item_code", F.floor(F.col("seq") / seqs_per_chunk), [F.col("seq")],
+        {"_rq": F.col("qty"), "_rv": F.col("value")},
+    )
+    start = stock.select("item_code", F.col("current_qty").alias("_q0"), F.col("current_value").alias("_v0"))
+    j = run.join(start, "item_code", "left")
+    bq = (nz(F.col("_q0")) + F.col("_rq")).cast(QTY)
+    bv = (nz(F.col("_v0")) + F.col("_rv")).cast(MONEY)
+    return j.select(
+        "source_id", "seq", "item_code", "txn_date", "qty", "value",
+        bq.alias("balance_qty"), bv.alias("balance_value"),
+        F.when(bq > 0, F.round(bv / bq, 8)).otherwise(F.col("rate")).cast(RATE).alias("balance_rate"),
+    )
