@@ -248,7 +248,7 @@ def import_stock_items(stock: DataFrame, rows: DataFrame) -> tuple[DataFrame, Da
         .when(existing["item_code"].isNull(), F.lit("inserted"))
         .otherwise(F.lit("updated"))
         .alias("action"),
-        *[F.coalesce(F.col(n), existing[c]).alias(c) for n, c in (
+        *[F.when(incoming["item_code"].isNotNull(), F.col(n)).otherwise(existing[c]).alias(c) for n, c in (
             ("_n", "item_name"), ("_c", "category"), ("_u", "unit"), ("_q", "current_qty"),
             ("_v", "current_value"), ("_rt", "last_rate"))],
         *[existing[c] for c in stock.columns if c not in (

@@ -38,7 +38,7 @@ def po_documents(orders: DataFrame, vendors: DataFrame) -> DataFrame:
         "subtotal",
         "tax",
         grand.alias("grand_total"),
-        F.array_sort(lines).alias("lines"),
+        F.array_sort(lines).alias("_print_lines"),
         heads.alias("heads"),
         tax_bands(F.col("lines")).alias("tax_bands"),
     )
@@ -47,5 +47,5 @@ def po_documents(orders: DataFrame, vendors: DataFrame) -> DataFrame:
         "po_number", "title", "vendor", "gstin", "city", "project", "subtotal", "tax", "grand_total",
         indian_grouping(F.col("grand_total")).alias("grouped"),
         amount_in_words(F.col("grand_total")).alias("words"),
-        "lines", "heads", "tax_bands",
+        F.col("_print_lines").alias("lines"), "heads", "tax_bands",
     )
