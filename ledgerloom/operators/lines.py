@@ -209,7 +209,7 @@ def amendment_chain(orders: DataFrame, revisions: DataFrame) -> DataFrame:
     return j.select(
         "po_number",
         (F.coalesce(F.col("amendment_count"), F.lit(0)) + F.row_number().over(w)).cast("int").alias("amendment_no"),
-        F.coalesce(F.lag("revised_value").over(w), F.col("po_value")).cast(MONEY).alias("original_value"),
+        F.coalesce(F.lag("revised_value").over(w), nz(F.col("po_value"))).cast(MONEY).alias("original_value"),
         F.col("revised_value").cast(MONEY).alias("revised_value"),
         F.last("revised_value").over(whole).cast(MONEY).alias("new_po_value"),
     )

@@ -116,8 +116,13 @@ def merge_summaries(summaries: DataFrame) -> DataFrame:
     )
 
 
+def identified(mapped: DataFrame) -> DataFrame:
+    """Invoice events that carry an upstream id; others cannot be synced."""
+    return mapped.filter(given(F.col("source_ref")))
+
+
 def summarize_invoices(events: DataFrame, tag: str = "Sync") -> DataFrame:
-    return merge_summaries(event_summaries(map_invoices(distinct_events(events, INVOICE), tag)))
+    return merge_summaries(event_summaries(identified(map_invoices(distinct_events(events, INVOICE), tag))))
 
 
 def resolve_projects(names: DataFrame, sites: DataFrame, default_code: str = "HO") -> DataFrame:
@@ -249,8 +254,10 @@ def apply_sync(bills: DataFrame, synced: DataFrame, updates: DataFrame | None =
 
 def new_invoice_serials(events: DataFrame, bills: DataFrame) -> DataFrame:
     """Consecutive serials for invoice ids no live bill carries, by first seq."""
-    inv = events.filter(F.col("kind") == INVOICE).groupBy(F.col("invoice.id").alias("source_id")).agg(
-        F.min("seq").alias("_first")
+    inv = (
+        events.filter((F.col("kind") == INVOICE) & given(F.col("invoice.id")))
+        .groupBy(F.col("invoice.id").alias("source_id"))
+        .agg(F.min("seq").alias("_first"))
     )
     carried = live(bills).filter(given(F.col("source_ref"))).select(F.col("source_ref").alias("source_id"))
     fresh = inv.join(carried, "source_id", "left_anti")

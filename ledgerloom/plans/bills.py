@@ -107,7 +107,7 @@ WITH c AS (
     lower({strip_sql('vendor')}) AS kv,
     lower({strip_sql('inv_number')}) AS kn
   FROM bills WHERE is_deleted = false AND coalesce({strip_sql('inv_number')}, '') <> ''),
-f AS (SELECT kv, kn, arg_min(sl, (n, sl)) AS first_sl FROM c GROUP BY kv, kn)
+f AS (SELECT kv, kn, arg_min_null(sl, (n, sl)) AS first_sl FROM c GROUP BY kv, kn)
 SELECT c.sl, c.vendor, c.inv_number, f.first_sl AS duplicate_of
 FROM c JOIN f ON f.kv = c.kv AND f.kn = c.kn WHERE c.sl <> f.first_sl
 """

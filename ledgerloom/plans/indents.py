@@ -42,19 +42,19 @@ a AS (
   WHERE action IN ('stores_check', 'qs_approve', 'pm_approve', 'md_approve', 'raise_po', 'reject')),
 s AS (
   SELECT indent_no,
-    arg_max(CASE action WHEN 'stores_check' THEN 'Stores Checked' WHEN 'qs_approve' THEN 'QS Approved'
+    arg_max_null(CASE action WHEN 'stores_check' THEN 'Stores Checked' WHEN 'qs_approve' THEN 'QS Approved'
       WHEN 'pm_approve' THEN 'PM Approved' WHEN 'md_approve' THEN 'MD Approved'
       WHEN 'raise_po' THEN 'PO Raised' ELSE 'Rejected' END, seq) AS status,
-    arg_max(po_number, seq) FILTER (WHERE action = 'raise_po') AS po_number,
-    arg_max(actor, seq) FILTER (WHERE action = 'stores_check') AS stores_by,
-    arg_max(action_date, seq) FILTER (WHERE action = 'stores_check') AS stores_date,
-    arg_max(actor, seq) FILTER (WHERE action = 'qs_approve') AS qs_by,
-    arg_max(action_date, seq) FILTER (WHERE action = 'qs_approve') AS qs_date,
-    arg_max(actor, seq) FILTER (WHERE action = 'pm_approve') AS pm_by,
-    arg_max(action_date, seq) FILTER (WHERE action = 'pm_approve') AS pm_date,
-    arg_max(actor, seq) FILTER (WHERE action = 'md_approve') AS md_by,
-    arg_max(action_date, seq) FILTER (WHERE action = 'md_approve') AS md_date,
-    arg_max(items, seq) FILTER (WHERE action = 'stores_check') AS checked
+    arg_max_null(po_number, seq) FILTER (WHERE action = 'raise_po') AS po_number,
+    arg_max_null(actor, seq) FILTER (WHERE action = 'stores_check') AS stores_by,
+    arg_max_null(action_date, seq) FILTER (WHERE action = 'stores_check') AS stores_date,
+    arg_max_null(actor, seq) FILTER (WHERE action = 'qs_approve') AS qs_by,
+    arg_max_null(action_date, seq) FILTER (WHERE action = 'qs_approve') AS qs_date,
+    arg_max_null(actor, seq) FILTER (WHERE action = 'pm_approve') AS pm_by,
+    arg_max_null(action_date, seq) FILTER (WHERE action = 'pm_approve') AS pm_date,
+    arg_max_null(actor, seq) FILTER (WHERE action = 'md_approve') AS md_by,
+    arg_max_null(action_date, seq) FILTER (WHERE action = 'md_approve') AS md_date,
+    arg_max_null(items, seq) FILTER (WHERE action = 'stores_check') AS checked
   FROM a GROUP BY indent_no)
 SELECT k.indent_no, coalesce(s.status, 'Pending Stores') AS status, s.po_number,
   s.stores_by, s.stores_date, s.qs_by, s.qs_date, s.pm_by, s.pm_date, s.md_by, s.md_date,
@@ -64,9 +64,9 @@ FROM k LEFT JOIN s USING (indent_no)
 
 _FIRST_RAISE = """
 f AS (
-  SELECT indent_no, arg_min(seq, seq) AS seq, arg_min(actor, seq) AS actor, arg_min(action_date, seq) AS action_date,
-         arg_min(project_id, seq) AS project_id, arg_min(items, seq) AS items
-  FROM indent_log WHERE action = 'raise' GROUP BY indent_no)
+  SELECT indent_no, seq, actor, action_date, project_id, items FROM (
+    SELECT *, row_number() OVER (PARTITION BY indent_no ORDER BY seq) AS k FROM indent_log WHERE action = 'raise')
+  WHERE k = 1)
 """
 
 INDENT_INTAKE_SQL = (
@@ -100,14 +100,14 @@ PARTIAL_APPROVAL_SPLIT_SQL = (
     + _FIRST_RAISE
     + """,
 req AS (
-  SELECT indent_no, i.line_id AS line_id, arg_min(i.qty, n) AS requested FROM (
+  SELECT indent_no, i.line_id AS line_id, arg_min_null(i.qty, n) AS requested FROM (
     SELECT indent_no, unnest(items) AS i, generate_subscripts(items, 1) AS n FROM f) GROUP BY indent_no, i.line_id),
 k AS (SELECT DISTINCT indent_no FROM indent_log WHERE action = 'raise'),
 lc AS (
-  SELECT indent_no, arg_max(items, seq) AS items FROM indent_log JOIN k USING (indent_no)
+  SELECT indent_no, arg_max_null(items, seq) AS items FROM indent_log JOIN k USING (indent_no)
   WHERE action = 'stores_check' GROUP BY indent_no),
 app AS (
-  SELECT indent_no, c.line_id AS line_id, arg_min(c.qty, n) AS approved FROM (
+  SELECT indent_no, c.line_id AS line_id, arg_min_null(c.qty, n) AS approved FROM (
     SELECT indent_no, unnest(items) AS c, generate_subscripts(items, 1) AS n FROM lc) GROUP BY indent_no, c.line_id),
 j AS (
   SELECT * FROM req JOIN app USING (indent_no, line_id) WHERE requested IS NOT NULL AND approved IS NOT NULL)

@@ -167,8 +167,8 @@ FROM purchase_orders o LEFT JOIN b ON b.po_number = o.po_number LEFT JOIN g ON g
 
 VENDOR_ENRICHMENT_SQL = """
 WITH v AS (
-  SELECT lower(name) AS k, arg_min(id, id) AS id, arg_min(gstin, id) AS gstin,
-         arg_min(city, id) AS city, arg_min(vendor_type, id) AS vendor_type
+  SELECT lower(name) AS k, arg_min_null(id, id) AS id, arg_min_null(gstin, id) AS gstin,
+         arg_min_null(city, id) AS city, arg_min_null(vendor_type, id) AS vendor_type
   FROM vendor_master GROUP BY lower(name))
 SELECT o.po_number, o.vendor, v.id AS vendor_id, v.gstin, v.city, v.vendor_type
 FROM purchase_orders o LEFT JOIN v ON v.k = lower(o.vendor)
