@@ -37,12 +37,19 @@ INWARD_ADJUSTMENTS = ("Receipt", "GRN", "Opening", "Return")
 
 Q_SCALE, V_SCALE, R_SCALE = 10**4, 10**2, 10**8
 
+# The fold returns quantities, values and rates as scaled integers (x 10^4,
+# x 10^2, x 10^8); they become decimals on the JVM side, exactly.
 FOLD_OUTPUT = (
     "record string, seq long, item_code string, kind string, txn_date date, indent_no string, "
-    "qty_in decimal(18,4), qty_out decimal(18,4), rate decimal(22,8), value_in decimal(18,2), "
-    "value_out decimal(18,2), balance_qty decimal(18,4), balance_value decimal(18,2), "
-    "balance_rate decimal(22,8), reason string, applied long, created boolean"
+    "qty_in long, qty_out long, rate long, value_in long, value_out long, balance_qty long, "
+    "balance_value long, balance_rate long, reason string, applied long, created boolean"
 )
+_FOLD_INT = {"seq", "qty_in", "qty_out", "rate", "value_in", "value_out", "balance_qty", "balance_value", "balance_rate", "applied"}
+_FOLD_SCALE = {
+    "qty_in": (4, QTY), "qty_out": (4, QTY), "balance_qty": (4, QTY),
+    "value_in": (2, MONEY), "value_out": (2, MONEY), "balance_value": (2, MONEY),
+    "rate": (8, RATE), "balance_rate": (8, RATE),
+}
 
 
 def _scaled(c: Column, scale: int) -> Column:
@@ -56,10 +63,6 @@ def _rdiv(n: int, d: int) -> int:
     return (n * 2 + d) // (2 * d)
 
 
-def _dec(n: int, places: int) -> Decimal:
-    return Decimal(n).scaleb(-places)
-
-
 def prepare_movements(opening: DataFrame, moves: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split movements into fold input and rows rejected before the fold.
 
@@ -128,7 +131,7 @@ def _fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     def close() -> None:
         if cur is not None and exists:
             out.append(("close", None, cur, None, None, None, None, None, None, None, None,
-                        _dec(Q, 4), _dec(V, 2), _dec(R, 8), None, applied, created))
+                        Q, V, R, None, applied, created))
 
     for pdf in batches:
         cols = [pdf[c].tolist() for c in ("code", "seq", "kind", "inward", "q", "has_p", "p", "v0", "txn_date", "indent_no")]
@@ -181,19 +184,34 @@ def _fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 qin, qout, vin, vout = 0, take, 0, value
             applied += 1
             out.append(("ledger", int(seq), code, kind, txn_date, indent_no,
-                        _dec(qin, 4), _dec(qout, 4), _dec(p, 8), _dec(vin, 2), _dec(vout, 2),
-                        _dec(Q, 4), _dec(V, 2), _dec(R, 8), None, None, None))
+                        qin, qout, p, vin, vout, Q, V, R, None, None, None))
         if out:
-            yield pd.DataFrame(out, columns=_FOLD_COLUMNS)
+            yield _frame(out)
             out = []
     close()
     if out:
-        yield pd.DataFrame(out, columns=_FOLD_COLUMNS)
+        yield _frame(out)
 
 
 _FOLD_COLUMNS = [f.split(" ")[0] for f in FOLD_OUTPUT.split(", ")]
 
 
+def _frame(rows: list[tuple]) -> pd.DataFrame:
+    """Rows to a frame, keeping integer columns exact (nullable, never float)."""
+    cols = list(zip(*rows))
+    return pd.DataFrame(
+        {
+            name: pd.array(values, dtype="Int64") if name in _FOLD_INT else list(values)
+            for name, values in zip(_FOLD_COLUMNS, cols)
+        }
+    )
+
+
+def _unscale(c: str) -> Column:
+    places, dtype = _FOLD_SCALE[c]
+    return (F.col(c).cast("decimal(19,0)") * F.lit(Decimal(1).scaleb(-places))).cast(dtype).alias(c)
+
+
 def stock_fold(opening: DataFrame, moves: DataFrame, partitions: int | None = None) -> DataFrame:
     """Ledger rows, in-fold skips and closing balances in one DataFrame.
 
@@ -204,7 +222,9 @@ def stock_fold(opening: DataFrame, moves: DataFrame, partitions: int | None = No
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     fold_input, rejected = prepare_movements(opening, moves)
     ordered = fold_input.repartition(n, "code").sortWithinPartitions("code", "_o", "seq")
-    folded = ordered.mapInPandas(_fold, FOLD_OUTPUT)
+    folded = ordered.mapInPandas(_fold, FOLD_OUTPUT).select(
+        *[_unscale(c) if c in _FOLD_SCALE else F.col(c) for c in _FOLD_COLUMNS]
+    )
     pre = rejected.select(
         F.lit("skip").alias("record"), "seq", "item_code", "kind",
         *[F.lit(None).cast(t).alias(c) for c, t in (
