@@ -63,11 +63,15 @@ def _rdiv(n: int, d: int) -> int:
     return (n * 2 + d) // (2 * d)
 
 
-def prepare_movements(opening: DataFrame, moves: DataFrame) -> tuple[DataFrame, DataFrame]:
+def prepare_movements(
+    opening: DataFrame, moves: DataFrame, seen_receipts: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Split movements into fold input and rows rejected before the fold.
 
     Returns (fold_input, rejected). Fold input carries one opening row per
     catalogue item followed by that item's applicable movements.
+    ``seen_receipts`` (a ``ref_id`` column) lists receipts already applied by
+    an earlier run; they count as replays here.
     """
     kind = F.col("kind")
     goods = kind.isin("bill", "receipt")
@@ -77,7 +81,12 @@ def prepare_movements(opening: DataFrame, moves: DataFrame) -> tuple[DataFrame,
         code.alias("code"),
     )
     receipts = m.filter((F.col("kind") == "receipt") & ~is_blank(F.col("ref_id")))
-    first = receipts.groupBy("ref_id").agg(F.min("seq").alias("_first_seq"))
+    firsts = receipts.select("ref_id", "seq")
+    if seen_receipts is not None:
+        firsts = firsts.unionByName(
+            seen_receipts.select("ref_id", F.lit(-(2**63)).cast("long").alias("seq"))
+        )
+    first = firsts.groupBy("ref_id").agg(F.min("seq").alias("_first_seq"))
     m = m.join(first, "ref_id", "left")
     q = nz(F.col("qty"))
     reason = (
@@ -212,7 +221,9 @@ def _unscale(c: str) -> Column:
     return (F.col(c).cast("decimal(19,0)") * F.lit(Decimal(1).scaleb(-places))).cast(dtype).alias(c)
 
 
-def stock_fold(opening: DataFrame, moves: DataFrame, partitions: int | None = None) -> DataFrame:
+def stock_fold(
+    opening: DataFrame, moves: DataFrame, partitions: int | None = None, seen_receipts: DataFrame | None = None
+) -> DataFrame:
     """Ledger rows, in-fold skips and closing balances in one DataFrame.
 
     ``record`` is 'ledger', 'skip' or 'close'; rows rejected before the fold
@@ -220,7 +231,7 @@ def stock_fold(opening: DataFrame, moves: DataFrame, partitions: int | None = No
     """
     spark = moves.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    fold_input, rejected = prepare_movements(opening, moves)
+    fold_input, rejected = prepare_movements(opening, moves, seen_receipts)
     ordered = fold_input.repartition(n, "code").sortWithinPartitions("code", "_o", "seq")
     folded = ordered.mapInPandas(_fold, FOLD_OUTPUT).select(
         *[_unscale(c) if c in _FOLD_SCALE else F.col(c) for c in _FOLD_COLUMNS]
@@ -254,9 +265,9 @@ def stock_ledger(opening: DataFrame, moves: DataFrame) -> DataFrame:
     return ledger_rows(stock_fold(opening, moves)).select(*LEDGER_COLUMNS)
 
 
-def stock_positions(opening: DataFrame, moves: DataFrame) -> DataFrame:
+def stock_positions(opening: DataFrame, moves: DataFrame, seen_receipts: DataFrame | None = None) -> DataFrame:
     """Closing quantity, value and rate of every catalogue or created item."""
-    c = stock_fold(opening, moves).filter(F.col("record") == "close")
+    c = stock_fold(opening, moves, seen_receipts=seen_receipts).filter(F.col("record") == "close")
     return c.select(
         "item_code",
         F.col("balance_qty").alias("closing_qty"),
@@ -267,6 +278,26 @@ def stock_positions(opening: DataFrame, moves: DataFrame) -> DataFrame:
     )
 
 
+def closing_as_opening(positions: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
+    """Closing positions shaped as the opening of the next fold.
+
+    Folding new movements from the previous closing gives the same balances
+    as folding the whole history, so a daily run folds only that day's
+    movements, however long an item's history has grown. Catalogue columns
+    (name, category, reorder level...) are kept when a catalogue is given.
+    """
+    opening = positions.select(
+        "item_code",
+        F.col("closing_qty").alias("current_qty"),
+        F.col("closing_value").alias("current_value"),
+        F.col("closing_rate").alias("last_rate"),
+    )
+    if catalogue is None:
+        return opening
+    rest = [c for c in catalogue.columns if c not in ("current_qty", "current_value", "last_rate")]
+    return opening.join(catalogue.select(*rest), "item_code", "left")
+
+
 def stock_card(opening: DataFrame, moves: DataFrame, k: int = 100) -> DataFrame:
     """The latest k ledger movements per item by movement date, with the item record.
 

@@ -136,3 +136,18 @@ def test_new_item_from_receipt(spark):
     moves = spark.createDataFrame([(1, "receipt", " NEW ", "GRN", None, d("100"), d("500"), "G1", None)], MOVES)
     pos = ops.stock_positions(items, moves).collect()[0]
     assert (pos.item_code, pos.closing_qty, pos.closing_value, pos.closing_rate, pos.created) == ("NEW", d("100"), d("50000"), d("500"), True)
+
+
+def test_two_runs_equal_one(spark, sf001):
+    """Folding the second half from the first half's closing equals one fold of everything."""
+    items = spark.read.parquet(f"{sf001}/stock_items.parquet")
+    moves = spark.read.parquet(f"{sf001}/stock_moves.parquet")
+    cut = moves.approxQuantile("seq", [0.5], 0.0)[0]
+    first, second = moves.filter(moves.seq <= cut), moves.filter(moves.seq > cut)
+    # receipts applied by the first run count as replays in the second
+    seen = first.filter(first.kind == "receipt").select("ref_id")
+    middle = ops.stock_positions(items, first)
+    both = ops.stock_positions(ops.closing_as_opening(middle), second, seen_receipts=seen)
+    whole = ops.stock_positions(items, moves)
+    key = ["item_code", "closing_qty", "closing_value", "closing_rate"]
+    assert sorted(map(tuple, both.select(*key).collect())) == sorted(map(tuple, whole.select(*key).collect()))
