@@ -84,7 +84,9 @@ def prepare_movements(
     firsts = receipts.select("ref_id", "seq")
     if seen_receipts is not None:
         firsts = firsts.unionByName(
-            seen_receipts.select("ref_id", F.lit(-(2**63)).cast("long").alias("seq"))
+            seen_receipts.filter(~is_blank(F.col("ref_id"))).select(
+                "ref_id", F.lit(-(2**63)).cast("long").alias("seq")
+            )
         )
     first = firsts.groupBy("ref_id").agg(F.min("seq").alias("_first_seq"))
     m = m.join(first, "ref_id", "left")
