@@ -427,3 +427,9 @@ def receipt_ledger(movements: DataFrame, stock: DataFrame, seqs_per_chunk: int =
         bq.alias("balance_qty"), bv.alias("balance_value"),
         F.when(bq > 0, F.round(bv / bq, 8)).otherwise(F.col("rate")).cast(RATE).alias("balance_rate"),
     )
+
+
+def stock_movement_rejects(opening: DataFrame, moves: DataFrame) -> DataFrame:
+    """Every movement the fold did not apply, with the reason."""
+    skipped = stock_fold(opening, moves).filter(F.col("record") == "skip")
+    return skipped.select("seq", "item_code", "kind", "reason")

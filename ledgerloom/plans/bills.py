@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerloom.operators import bills as ops
 from ledgerloom.plans.sqltext import strip_sql
@@ -46,9 +45,14 @@ def schema_upgrade(spark: SparkSession, folder: str) -> DataFrame:
     return ops.schema_upgrade(t.bills, t.sites, DEFAULT_PROJECT_CODE)
 
 
-def nest_lines_flat(df: DataFrame) -> DataFrame:
-    """The nested bill record as text, for comparisons that need flat rows."""
-    return df.select("sl", "line_count", F.to_json("lines").alias("lines"))
+def vendor_payables(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return ops.vendor_payables(t.bills, t.bill_updates)
+
+
+def bill_tax_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return ops.bill_tax_reconciliation(t.bills, t.bill_lines)
 
 
 
@@ -122,3 +126,28 @@ SELECT sl, CASE WHEN tracker_type IS NULL OR tracker_type = '' THEN 'po' ELSE tr
   CASE WHEN project_id IS NULL OR project_id = 0 THEN (SELECT min(id) FROM sites WHERE code = 'HO') ELSE project_id END AS project_id
 FROM bills
 """
+
+VENDOR_PAYABLES_SQL = f"""
+SELECT lower({strip_sql('b.vendor')}) AS vendor_key, min(b.vendor) AS vendor, count(*) AS live_bills,
+  count(*) FILTER (WHERE lower({strip_sql("coalesce(u.payment_status, '')")}) <> 'paid') AS unpaid_bills,
+  CAST(sum(coalesce(b.total_amount, 0)) AS DECIMAL(18,2)) AS billed,
+  CAST(sum(coalesce(u.certified_net, 0)) AS DECIMAL(18,2)) AS certified,
+  CAST(sum(coalesce(u.paid_amount, 0)) AS DECIMAL(18,2)) AS paid,
+  CAST(sum(coalesce(u.balance_to_pay, 0)) AS DECIMAL(18,2)) AS balance_to_pay
+FROM bills b LEFT JOIN bill_updates u ON u.sl = b.sl
+WHERE b.is_deleted = false
+GROUP BY lower({strip_sql('b.vendor')})
+"""
+
+BILL_TAX_RECONCILIATION_SQL = (
+    "WITH t AS ("
+    + BILL_LINE_TAX_SQL
+    + """),
+l AS (SELECT sl, count(*) AS n, CAST(sum(basic) AS DECIMAL(18,2)) AS lb, CAST(sum(gst_amount) AS DECIMAL(18,2)) AS lt FROM t GROUP BY sl)
+SELECT b.sl, coalesce(l.n, 0) AS line_count, CAST(coalesce(b.basic_amount, 0) AS DECIMAL(18,2)) AS header_basic, l.lb AS lines_basic,
+  CAST(coalesce(b.gst_amount, 0) AS DECIMAL(18,2)) AS header_tax, l.lt AS lines_tax,
+  CASE WHEN l.n IS NULL THEN 'no_lines' WHEN coalesce(b.basic_amount, 0) <> l.lb THEN 'basic_differs'
+       WHEN coalesce(b.gst_amount, 0) <> l.lt THEN 'tax_differs' ELSE 'ok' END AS status
+FROM bills b LEFT JOIN l ON l.sl = b.sl WHERE b.is_deleted = false
+"""
+)

@@ -27,6 +27,8 @@ CASES = [
     (bills.duplicate_invoices, bills.DUPLICATE_INVOICES_SQL),
     (bills.project_scope, bills.PROJECT_SCOPE_SQL),
     (bills.schema_upgrade, bills.SCHEMA_UPGRADE_SQL),
+    (bills.vendor_payables, bills.VENDOR_PAYABLES_SQL),
+    (bills.bill_tax_reconciliation, bills.BILL_TAX_RECONCILIATION_SQL),
 ]
 
 
