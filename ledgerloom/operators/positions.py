@@ -5,6 +5,11 @@ registers, serial numbers and listings we instead range-partition on the sort
 key, number rows inside each partition, and add the running count of the
 partitions before it. Only one row per partition travels to the offsets step,
 so the broadcast side is bounded by the partition count, not by the data.
+
+The partition id and in-partition index are captured once and the result is
+checkpointed to the shared checkpoint folder: counting and numbering then
+read the very same rows, whatever the planner does upstream, and a lost
+executor cannot re-draw the range bounds between the two.
 """
 
 from __future__ import annotations
@@ -12,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.session import ensure_checkpoint_dir
+
 
 def with_position(
     df: DataFrame,
@@ -36,6 +43,8 @@ def with_position(
     )
     # monotonically_increasing_id = partition id << 33 + row index within the partition
     ranged = ranged.withColumn("_pr", F.col("_pm") - F.shiftleft(F.col("_pp").cast("long"), 33))
+    ensure_checkpoint_dir(spark)
+    ranged = ranged.checkpoint(eager=True)
     counts = ranged.groupBy("_pp").agg(F.count(F.lit(1)).alias("_pc"))
     offsets = counts.select(
         "_pp",
