@@ -50,9 +50,6 @@ def round2(c: Column) -> Column:
     return F.round(c, 2).cast(MONEY)
 
 
-def round_to(c: Column, places: int, dtype: DecimalType) -> Column:
-    return F.round(c, places).cast(dtype)
-
 
 def money_from_double(c: Column) -> Column:
     """A double from a JSON feed as money, rounded half up to 2 places."""
@@ -75,8 +72,3 @@ def pct_of(part: Column, base: Column) -> Column:
     return F.when(
         base > 0, F.round(part.cast(DecimalType(38, 2)) * 100 / base.cast(DecimalType(38, 2)), 1)
     ).otherwise(zero()).cast(RATIO)
-
-
-def half_up_whole(c: Column) -> Column:
-    """Round to a whole number, halves upward (as ``Math.round`` does)."""
-    return F.floor(c + dec("0.5")).cast("bigint")

@@ -26,14 +26,6 @@ def filled(c: Column) -> Column:
     return ~is_blank(c)
 
 
-def or_else(c: Column, fallback: Column) -> Column:
-    """``c`` unless it is blank, else ``fallback``."""
-    return F.when(filled(c), c).otherwise(fallback)
-
-
-def empty_if_null(c: Column) -> Column:
-    return F.coalesce(c, F.lit(""))
-
 
 def fold_key(c: Column) -> Column:
     """Case-folded, trimmed key used for duplicate screens."""
@@ -43,8 +35,3 @@ def fold_key(c: Column) -> Column:
 def serial_number(c: Column) -> Column:
     """A serial stored as text, read as a whole number (NULL if not numeric)."""
     return c.try_cast("decimal(38,0)")
-
-
-def like_escape(c: Column) -> Column:
-    """Escape the LIKE escape character so only % and _ act as wildcards."""
-    return F.replace(c, F.lit("\\"), F.lit("\\\\"))

@@ -172,10 +172,6 @@ def upsert_key_values(current: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def settings_map(settings: DataFrame) -> DataFrame:
-    """The settings as one map; for small key-value tables only."""
-    return settings.agg(F.map_from_entries(F.collect_list(F.struct("key", "value"))).alias("settings"))
-
 
 def apply_deletes(
     bills: DataFrame, bill_keys: DataFrame, orders: DataFrame, order_keys: DataFrame, grns: DataFrame

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators import indents as ops
+from ledgerloom.session import new_work_dir
+from ledgerloom.sources.publish import publish, read_published
 from ledgerloom.sources.tables import Tables
 
 
@@ -13,7 +15,17 @@ def key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def indent_approvals(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.indent_approvals(Tables(spark, folder).indent_log)
+    """Approval state per indent, published with the approved lines and the rejected actions."""
+    log = Tables(spark, folder).indent_log
+    version, _ = publish(
+        {
+            "approvals": ops.indent_approvals(log),
+            "lines": ops.indent_lines_with_approval(log),
+            "rejected": ops.rejected_actions(log),
+        },
+        new_work_dir(spark, "indent-approvals"),
+    )
+    return read_published(spark, version, "approvals")
 
 
 def indent_intake(spark: SparkSession, folder: str) -> DataFrame:
