@@ -59,3 +59,34 @@ def with_position(
         .withColumn(name, (F.col("_po") + F.col("_pr") + start_col).cast("long"))
         .drop("_pp", "_pm", "_pr", "_po")
     )
+
+
+def next_serials(
+    new: DataFrame,
+    order: list[Column],
+    existing_ids: Column | None,
+    name: str = "id",
+    prefix: str = "",
+    width: int = 0,
+) -> DataFrame:
+    """Number new rows after the greatest existing id, optionally as ``PREFIX-0001``.
+
+    ``existing_ids`` is a scalar column (for example ``ids.agg(max(...)).scalar()``)
+    holding the greatest existing number; non-digits are stripped from
+    prefixed ids before they are compared. Numbers wider than ``width`` are
+    never cut.
+    """
+    top = F.lit(0) if existing_ids is None else F.coalesce(existing_ids, F.lit(0))
+    start = top.cast("long") + 1
+    numbered = with_position(new, order, name="_serial", start=start)
+    text = F.col("_serial").cast("string")
+    if width:
+        text = F.when(F.length(text) >= width, text).otherwise(F.lpad(text, width, "0"))
+    label = F.concat(F.lit(f"{prefix}-"), text) if prefix else text
+    return numbered.withColumn(name, label).drop("_serial")
+
+
+def greatest_number(ids: DataFrame, column: str) -> Column:
+    """The greatest numeric part of an id column (digits only), as a scalar column."""
+    digits = F.regexp_replace(F.col(column), r"[^0-9]", "").try_cast("long")
+    return ids.agg(F.max(digits)).scalar()

@@ -331,23 +331,44 @@ def receipt_status(events: DataFrame, cumulative: bool = False) -> DataFrame:
     )
 
 
+# Statuses each record kind accepts, and the milestone each status stamps.
+LIFECYCLES = {
+    "invoice": (INVOICE_STATUSES, {"Approved": "approved_at", "Paid": "paid_at", "On Hold": "hold_at"}),
+    "order": (
+        ("Issued", "Sent", "Partially Received", "Received", "Cancelled"),
+        {"Sent": "sent_at", "Received": "received_at", "Partially Received": "received_at", "Cancelled": "cancelled_at"},
+    ),
+    "certification": (
+        ("Draft", "Submitted", "Certified", "Rework Required"),
+        {"Certified": "certified_at", "Rework Required": "rework_at"},
+    ),
+}
+
+
+def lifecycle_state(events: DataFrame, key: str, statuses: tuple[str, ...], milestones: dict[str, str]) -> DataFrame:
+    """Current status and milestone times per record from (key, seq, event_time, status) events.
+
+    Statuses outside ``statuses`` (compared exactly) are rejected and change
+    nothing; each milestone is the time of the last event that set it.
+    """
+    known = F.col("status").isin(*statuses)
+    aggs = [F.max(F.when(known, F.struct("seq", "status")))["status"].alias("status")]
+    for column in dict.fromkeys(milestones.values()):
+        setters = [s for s, c in milestones.items() if c == column]
+        aggs.append(
+            F.max(F.when(F.col("status").isin(*setters), F.struct("seq", "event_time")))["event_time"].alias(column)
+        )
+    aggs.append(F.count_if(~F.coalesce(known, F.lit(False))).alias("rejected"))
+    return events.groupBy(key).agg(*aggs)
+
+
 def lifecycle_status(events: DataFrame) -> DataFrame:
     """Current status and milestone times per invoice id from its status events."""
     inv = distinct_events(events, INVOICE).select(
         "seq", "event_time", F.col("invoice.id").alias("source_id"), F.col("invoice.status").alias("status")
     )
-    known = F.col("status").isin(*INVOICE_STATUSES)
-
-    def last_time(status: str) -> Column:
-        return F.max(F.when(F.col("status") == status, F.struct("seq", "event_time")))["event_time"]
-
-    return inv.groupBy("source_id").agg(
-        F.max(F.when(known, F.struct("seq", "status")))["status"].alias("status"),
-        last_time("Approved").alias("approved_at"),
-        last_time("Paid").alias("paid_at"),
-        last_time("On Hold").alias("hold_at"),
-        F.count_if(~F.coalesce(known, F.lit(False))).alias("rejected"),
-    )
+    statuses, milestones = LIFECYCLES["invoice"]
+    return lifecycle_state(inv, "source_id", statuses, milestones)
 
 
 def record_validation(events: DataFrame) -> DataFrame:

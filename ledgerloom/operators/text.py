@@ -6,6 +6,8 @@ code generation: no Python per row, no shuffle, whole texts.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,17 +66,57 @@ def encoding_repair_lines(orders: DataFrame) -> DataFrame:
 META_CHARSET = '<meta charset="utf-8">'
 
 
-def rewrite_markup(html: Column) -> Column:
-    """Drop script blocks, upgrade http:// links, declare UTF-8 after <head>."""
-    no_scripts = F.regexp_replace(html, r"(?is)<script.*?</script>", "")
-    secure = F.replace(no_scripts, F.lit("http://"), F.lit("https://"))
-    at = F.instr(secure, "<head>")
-    with_meta = F.concat(
-        F.substring(secure, F.lit(1), at + 5), F.lit(META_CHARSET), F.substring(secure, at + 6, F.length(secure))
-    )
-    return F.when(F.instr(secure, META_CHARSET) > 0, secure).when(at > 0, with_meta).otherwise(secure)
+@dataclass(frozen=True)
+class Rule:
+    """One markup rewrite.
+
+    kind: 'regex' (Java regex ``pattern`` replaced by ``replacement``),
+    'text' (literal ``pattern`` replaced), or 'insert_after' (insert
+    ``replacement`` right after the first literal ``pattern`` unless the text
+    already contains ``unless``).
+    """
+
+    kind: str
+    pattern: str
+    replacement: str = ""
+    unless: str | None = None
+
+
+# The default page clean-up: drop scripts, upgrade links, declare UTF-8.
+DEFAULT_RULES = (
+    Rule("regex", r"(?is)<script.*?</script>"),
+    Rule("text", "http://", "https://"),
+    Rule("insert_after", "<head>", META_CHARSET, unless=META_CHARSET),
+)
+
+
+def apply_rule(text: Column, rule: Rule) -> Column:
+    if rule.kind == "regex":
+        return F.regexp_replace(text, rule.pattern, rule.replacement)
+    if rule.kind == "text":
+        return F.replace(text, F.lit(rule.pattern), F.lit(rule.replacement))
+    if rule.kind == "insert_after":
+        at = F.instr(text, rule.pattern)
+        end = at + len(rule.pattern)
+        inserted = F.concat(
+            F.substring(text, F.lit(1), end - 1), F.lit(rule.replacement), F.substring(text, end, F.length(text))
+        )
+        out = F.when(at > 0, inserted).otherwise(text)
+        if rule.unless is not None:
+            out = F.when(F.instr(text, rule.unless) > 0, text).otherwise(out)
+        return out
+    raise ValueError(f"unknown rule kind {rule.kind!r}")
+
+
+def rewrite_markup(html: Column, rules: tuple[Rule, ...] = DEFAULT_RULES) -> Column:
+    """Apply ordered rewrite rules to a text column."""
+    out = html
+    for rule in rules:
+        out = apply_rule(out, rule)
+    return out
 
 
-def markup_rewrite(pages: DataFrame) -> DataFrame:
-    fixed = rewrite_markup(F.col("html"))
+def markup_rewrite(pages: DataFrame, rules: tuple[Rule, ...] = DEFAULT_RULES) -> DataFrame:
+    """Rewrite every page and flag the pages that changed."""
+    fixed = rewrite_markup(F.col("html"), rules)
     return pages.select("page_id", fixed.alias("html"), F.coalesce(fixed != F.col("html"), F.lit(False)).alias("changed"))
