@@ -151,3 +151,39 @@ def test_two_runs_equal_one(spark, sf001):
     whole = ops.stock_positions(items, moves)
     key = ["item_code", "closing_qty", "closing_value", "closing_rate"]
     assert sorted(map(tuple, both.select(*key).collect())) == sorted(map(tuple, whole.select(*key).collect()))
+
+
+def test_card_issues_and_valuation_follow_the_replay(spark, sf001, replayed):
+    ledger, state = replayed
+    items = {i["item_code"]: i for i in pq.read_table(f"{sf001}/stock_items.parquet").to_pylist()}
+    moves = {m["seq"]: m for m in pq.read_table(f"{sf001}/stock_moves.parquet").to_pylist()}
+
+    # stock card: latest 100 per item by movement date (NULL last), then seq, both descending
+    per_item: dict = {}
+    for seq, row in ledger.items():
+        per_item.setdefault(row[0], []).append(seq)
+    want_card = set()
+    for code, seqs in per_item.items():
+        seqs.sort(key=lambda s: (moves[s]["txn_date"] is None, -(moves[s]["txn_date"].toordinal() if moves[s]["txn_date"] else 0), -s))
+        for pos, s in enumerate(seqs[:100], 1):
+            want_card.add((code, pos, s))
+    got_card = {(r.item_code, r.position, r.seq) for r in stock.stock_card(spark, sf001).collect()}
+    assert got_card == want_card
+
+    # indent issues: applied issue quantities per (indent, item)
+    want_issued: dict = {}
+    for seq, row in ledger.items():
+        m = moves[seq]
+        if m["kind"] == "issue":
+            key = (m["indent_no"], row[0])
+            want_issued[key] = want_issued.get(key, Decimal(0)) + row[2]
+    got_issued = {(r.indent_no, r.item_code): r.qty_issued for r in stock.indent_issues(spark, sf001).collect()}
+    assert got_issued == want_issued
+
+    # valuation: closing value per category (created items under '')
+    want_value: dict = {}
+    for code, (q, v, _) in state.items():
+        cat = items[code]["category"] if code in items else ""
+        want_value[cat] = want_value.get(cat, Decimal(0)) + v
+    got_value = {r.category: r.closing_value for r in stock.stock_valuation_close(spark, sf001).collect()}
+    assert got_value == want_value
