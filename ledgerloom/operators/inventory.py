@@ -223,27 +223,34 @@ def _unscale(c: str) -> Column:
     return (F.col(c).cast("decimal(19,0)") * F.lit(Decimal(1).scaleb(-places))).cast(dtype).alias(c)
 
 
-def isolate_busy_items(rows: DataFrame, n: int) -> DataFrame:
-    """Partition fold input by item, giving each very busy item a partition of its own.
-
-    An item is busy when it holds more than half a partition's fair share
-    (1/2n of the rows); at most 2n such items exist, so the table naming them
-    is bounded by the partition count, and the n/2 busiest are isolated. Busy items go to
-    partitions 0..b-1, every other item is hashed over the remaining
-    partitions, so ordinary items never queue behind a busy one. Placement
-    uses Spark's own partitioning hash through a small slot table, so it is
-    exact and deterministic. With n < 4 plain hash partitioning is used.
+def busy_items(moves: DataFrame, n: int) -> list[str]:
+    """Item codes holding more than half a partition's fair share of movements.
+
+    Counting reads only the kind and code columns; at most n candidates (the
+    busiest) reach the driver, so what is collected is bounded by the
+    partition count, never by the data.
+    """
+    kind = F.col("kind")
+    code = F.when(kind.isin("bill", "receipt"), strip(F.col("item_code"))).otherwise(F.col("item_code"))
+    counts = moves.groupBy(code.alias("code")).agg(F.count(F.lit(1)).alias("_rows"))
+    top = counts.orderBy(F.col("_rows").desc(), F.col("code")).limit(n).collect()
+    total = sum(r["_rows"] for r in top) if len(top) < n else moves.count()
+    return [r["code"] for r in top if r["_rows"] * 2 * n > total][: n // 2]
+
+
+def isolate_busy_items(rows: DataFrame, n: int, busy: list[str]) -> DataFrame:
+    """Partition fold input by item, giving each busy item a partition of its own.
+
+    Busy items go to partitions 0..b-1, every other item is hashed over the
+    remaining partitions, so ordinary items never queue behind a busy one.
+    Placement goes through Spark's own partitioning hash with a small slot
+    table (one value per partition), so it is exact and deterministic.
     """
-    if n < 4:
+    if n < 4 or not busy:
         return rows.repartition(n, "code")
     spark = rows.sparkSession
-    counts = rows.groupBy("code").agg(F.count(F.lit(1)).alias("_rows"))
-    total = counts.agg(F.sum("_rows")).scalar()
-    busy = counts.filter(F.col("_rows") * (2 * n) > total)
-    ranked = busy.select(
-        "code", (F.row_number().over(Window.orderBy(F.col("_rows").desc(), F.col("code"))) - 1).alias("_idx")
-    ).filter(F.col("_idx") < n // 2)
-    b = ranked.agg(F.count(F.lit(1))).scalar()
+    b = len(busy)
+    ranked = spark.createDataFrame([(c, i) for i, c in enumerate(busy)], "code string, _idx int")
     # For every partition p, one long value that Spark's hash partitioning sends to p.
     slots = (
         spark.range(0, n * 64)
@@ -251,15 +258,9 @@ def isolate_busy_items(rows: DataFrame, n: int) -> DataFrame:
         .groupBy("_part")
         .agg(F.min("_slot").alias("_slot"))
     )
-    light = F.lit(b) + F.pmod(F.hash(F.col("code")), F.lit(n) - F.lit(b))
-    placed = rows.join(F.broadcast(ranked), "code", "left").withColumn(
-        "_part", F.coalesce(F.col("_idx"), light)
-    )
-    return (
-        placed.join(F.broadcast(slots), "_part")
-        .repartition(n, "_slot")
-        .drop("_idx", "_part", "_slot")
-    )
+    light = F.lit(b) + F.pmod(F.hash(F.col("code")), F.lit(n - b))
+    placed = rows.join(F.broadcast(ranked), "code", "left").withColumn("_part", F.coalesce(F.col("_idx"), light))
+    return placed.join(F.broadcast(slots), "_part").repartition(n, "_slot").drop("_idx", "_part", "_slot")
 
 
 def stock_fold(
@@ -273,7 +274,7 @@ def stock_fold(
     spark = moves.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     fold_input, rejected = prepare_movements(opening, moves, seen_receipts)
-    ordered = isolate_busy_items(fold_input, n).sortWithinPartitions("code", "_o", "seq")
+    ordered = isolate_busy_items(fold_input, n, busy_items(moves, n)).sortWithinPartitions("code", "_o", "seq")
     folded = ordered.mapInPandas(_fold, FOLD_OUTPUT).select(
         *[_unscale(c) if c in _FOLD_SCALE else F.col(c) for c in _FOLD_COLUMNS]
     )
