@@ -302,20 +302,6 @@ def ledger_rows(folded: DataFrame) -> DataFrame:
     return folded.filter(F.col("record") == "ledger")
 
 
-def publish_fold_parts(folded: DataFrame, version: str) -> None:
-    """Write the fold's ledger, rejects and closing balances as separate tables."""
-    folded.filter(F.col("record") == "ledger").select(*LEDGER_COLUMNS, "txn_date", "indent_no", "kind").write.parquet(
-        f"{version}/ledger"
-    )
-    folded.filter(F.col("record") == "skip").select("seq", "item_code", "kind", "reason").write.parquet(
-        f"{version}/rejects"
-    )
-    folded.filter(F.col("record") == "close").select(
-        "item_code", F.col("balance_qty").alias("closing_qty"), F.col("balance_value").alias("closing_value"),
-        F.col("balance_rate").alias("closing_rate"), "applied", "created",
-    ).write.parquet(f"{version}/positions")
-
-
 def stock_ledger(opening: DataFrame, moves: DataFrame) -> DataFrame:
     """One row per applied movement with the balances after it."""
     return ledger_rows(stock_fold(opening, moves)).select(*LEDGER_COLUMNS)

@@ -19,8 +19,16 @@ from pyspark.sql import functions as F
 MANIFEST = "_manifest"
 
 
-def publish(tables: dict[str, DataFrame], root: str, fmt: str = "parquet") -> tuple[str, dict[str, int]]:
-    """Write every table under a new version folder, then its manifest."""
+def publish(
+    tables: dict[str, DataFrame],
+    root: str,
+    fmt: str = "parquet",
+    partition_by: dict[str, list[str]] | None = None,
+) -> tuple[str, dict[str, int]]:
+    """Write every table under a new version folder, then its manifest.
+
+    ``partition_by`` names, per table, columns to split its folder by.
+    """
     if not tables:
         raise ValueError("nothing to publish")
     spark = next(iter(tables.values())).sparkSession
@@ -29,7 +37,10 @@ def publish(tables: dict[str, DataFrame], root: str, fmt: str = "parquet") -> tu
     counts: dict[str, int] = {}
     for name, df in tables.items():
         obs = Observation(f"publish-{name}-{uuid.uuid4().hex[:6]}")
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.format(fmt).save(f"{version}/{name}")
+        writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.format(fmt)
+        if partition_by and name in partition_by:
+            writer = writer.partitionBy(*partition_by[name])
+        writer.save(f"{version}/{name}")
         counts[name] = int(obs.get["rows"])
     entries = [(n, c) for n, c in counts.items()]
     meta = {"version": version.rsplit("/", 1)[-1], "written_at": stamp.isoformat(), "format": fmt}
