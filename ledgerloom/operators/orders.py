@@ -278,3 +278,21 @@ def project_dashboard(
         F.coalesce(F.col("certified"), zero()).cast(MONEY).alias("certified"),
         F.coalesce(F.col("balance_to_pay"), zero()).cast(MONEY).alias("balance_to_pay"),
     )
+
+
+def duplicate_receipts(grns: DataFrame) -> DataFrame:
+    """Receipts that repeat the order, date and value of an earlier receipt under a new id.
+
+    The first receipt (lowest id) of each (po_number, grn_date, grn_value) is
+    the original; every later one is listed with the original's id. Keys are
+    compared as stored; NULL dates and values never match.
+    """
+    keyed = grns.filter(F.col("grn_date").isNotNull() & F.col("grn_value").isNotNull()).select(
+        "id", "po_number", "grn_date", "grn_value"
+    )
+    first = keyed.groupBy("po_number", "grn_date", "grn_value").agg(F.min("id").alias("duplicate_of"))
+    return (
+        keyed.join(first, ["po_number", "grn_date", "grn_value"])
+        .filter(F.col("id") != F.col("duplicate_of"))
+        .select("id", "po_number", "grn_date", "grn_value", "duplicate_of")
+    )

@@ -52,6 +52,10 @@ def project_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def duplicate_receipts(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.duplicate_receipts(Tables(spark, folder).grn_entries)
+
+
 _ROLLUP_CTES = """
 billed AS (
   SELECT po_number, sum(coalesce(total_amount, 0)) AS billed, count(*) AS invoice_count
@@ -196,3 +200,11 @@ SELECT coalesce(po.project_id, lb.project_id) AS project_id,
 FROM po FULL OUTER JOIN lb ON po.project_id IS NOT DISTINCT FROM lb.project_id
 """
 )
+
+DUPLICATE_RECEIPTS_SQL = """
+WITH k AS (SELECT id, po_number, grn_date, grn_value FROM grn_entries WHERE grn_date IS NOT NULL AND grn_value IS NOT NULL),
+f AS (SELECT po_number, grn_date, grn_value, min(id) AS duplicate_of FROM k GROUP BY po_number, grn_date, grn_value)
+SELECT k.id, k.po_number, k.grn_date, k.grn_value, f.duplicate_of
+FROM k JOIN f ON f.po_number = k.po_number AND f.grn_date = k.grn_date AND f.grn_value = k.grn_value
+WHERE k.id <> f.duplicate_of
+"""

@@ -18,6 +18,7 @@ CASES = [
     (plans.deletion_blockers, plans.DELETION_BLOCKERS_SQL),
     (plans.vendor_enrichment, plans.VENDOR_ENRICHMENT_SQL),
     (plans.project_dashboard, plans.PROJECT_DASHBOARD_SQL),
+    (plans.duplicate_receipts, plans.DUPLICATE_RECEIPTS_SQL),
 ]
 
 
