@@ -40,6 +40,28 @@ def normalize_vendors(vendors: DataFrame) -> DataFrame:
     )
 
 
+def insert_missing(
+    target: DataFrame, rows: DataFrame, key: str, order: str | None = None, only_if_empty: bool = False
+) -> DataFrame:
+    """Repeatable load: existing keys win, then the first incoming row per key.
+
+    ``order`` picks the first incoming row of a repeated key (lowest value
+    wins; without it, an arbitrary but single row). With ``only_if_empty``
+    nothing is loaded into a table that already has rows, as for a seed
+    catalogue. Loading the result again adds nothing.
+    """
+    incoming = rows.join(target.select(key), key, "left_anti")
+    if order is not None:
+        first = incoming.groupBy(key).agg(F.min(F.struct(order, *[c for c in incoming.columns if c not in (key, order)])).alias("_r"))
+        incoming = first.select(key, "_r.*").select(*rows.columns)
+    else:
+        incoming = incoming.dropDuplicates([key])
+    if only_if_empty:
+        has_rows = target.select(F.lit(1).alias("_x")).limit(1).agg(F.count(F.lit(1))).scalar()
+        incoming = incoming.filter(has_rows == 0)
+    return target.unionByName(incoming, allowMissingColumns=True)
+
+
 def seed_missing(master: DataFrame, names: DataFrame) -> DataFrame:
     """Repeatable load: existing names win; each missing name is added once.
 
@@ -47,13 +69,15 @@ def seed_missing(master: DataFrame, names: DataFrame) -> DataFrame:
     the current greatest id, in name order. Loading the result again adds
     nothing.
     """
-    incoming = names.select("name").distinct()
-    fresh = incoming.join(master.select("name"), "name", "left_anti")
+    incoming = names.select("name").distinct().join(master.select("name"), "name", "left_anti")
     top = master.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
-    loaded = with_position(fresh, [F.col("name")], name="id", start=top + 1)
-    return master.select("name", F.lit("existing").alias("origin"), "id").unionByName(
-        loaded.select("name", F.lit("loaded").alias("origin"), "id")
+    loaded = with_position(incoming, [F.col("name")], name="id", start=top + 1)
+    merged = insert_missing(
+        master.select("name", "id", F.lit("existing").alias("origin")),
+        loaded.select("name", "id", F.lit("loaded").alias("origin")),
+        "name",
     )
+    return merged.select("name", "origin", "id")
 
 
 def orphan_records(

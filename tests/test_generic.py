@@ -57,3 +57,18 @@ def test_conform_adds_missing_columns_with_defaults(spark):
     got = conform_columns(old, {"sl": "string", "remarks": "string", "credit_note_val": "decimal(18,2)", "is_new": "boolean"})
     row = got.collect()[0]
     assert (row.remarks, float(row.credit_note_val), row.is_new) == ("", 0.0, False)
+
+
+def test_insert_missing_is_repeatable(spark):
+    from ledgerloom.operators.masters import insert_missing
+
+    target = spark.createDataFrame([("A", 1)], "code string, v int")
+    rows = spark.createDataFrame([("A", 9, 1), ("B", 2, 2), ("B", 3, 1)], "code string, v int, seq int")
+    once = insert_missing(target, rows.drop("seq"), "code")
+    assert {r.code for r in once.collect()} == {"A", "B"} and once.filter("code = 'A'").first().v == 1
+    ordered = insert_missing(target, rows, "code", order="seq").filter("code = 'B'").first()
+    assert ordered.v == 3
+    again = insert_missing(once, rows.drop("seq"), "code")
+    assert again.count() == once.count()
+    seeded = insert_missing(target, rows.drop("seq"), "code", only_if_empty=True)
+    assert seeded.count() == 1
