@@ -25,6 +25,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from decimal import Decimal
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -132,17 +133,21 @@ def prepare_movements(
 
 
 def _fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Apply movements per item in order; rows arrive sorted by (code, _o, seq)."""
+    """Apply movements per item in order; rows arrive sorted by (code, _o, seq).
+
+    All amounts are Python integers (quantities x 10^4, values x 10^2, rates
+    x 10^8), so every step is exact; rounding is half away from zero.
+    """
     cur = None
     Q = V = R = 0
     exists = created = False
     applied = 0
     out: list[tuple] = []
+    cents = 10**10  # quantity x rate carries 10^12; values keep 10^2
 
     def close() -> None:
         if cur is not None and exists:
-            out.append(("close", None, cur, None, None, None, None, None, None, None, None,
-                        Q, V, R, None, applied, created))
+            out.append(("close", 0, cur, None, None, None, 0, 0, 0, 0, 0, Q, V, R, None, applied, created))
 
     for pdf in batches:
         cols = [pdf[c].tolist() for c in ("code", "seq", "kind", "inward", "q", "has_p", "p", "v0", "txn_date", "indent_no")]
@@ -150,52 +155,53 @@ def _fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if code != cur:
                 close()
                 cur, Q, V, R, exists, created, applied = code, 0, 0, 0, False, False, 0
-            if kind == "open":
-                Q, V, R, exists = int(q), int(v0), int(p), True
-                continue
-            q = int(q)
-            if kind in ("bill", "receipt"):
-                p = int(p)
+            if kind == "issue":
+                if not exists:
+                    out.append(("skip", seq, code, kind, None, None, 0, 0, 0, 0, 0, 0, 0, 0, "absent_item", 0, False))
+                    continue
+                take = q if q < Q else Q
+                if take <= 0:
+                    out.append(("skip", seq, code, kind, None, None, 0, 0, 0, 0, 0, 0, 0, 0, "no_stock", 0, False))
+                    continue
+                n = take * R
+                value = (2 * n + cents) // (2 * cents) if n >= 0 else -((-2 * n + cents) // (2 * cents))
+                Q -= take
+                V = V - value if V > value else 0
+                applied += 1
+                out.append(("ledger", seq, code, kind, txn_date, indent_no, 0, take, R, 0, value, Q, V, R, None, 0, False))
+            elif kind == "bill" or kind == "receipt":
                 if not exists:
                     exists = created = True
-                value = _rdiv(q * p, 10**10)
+                n = q * p
+                value = (2 * n + cents) // (2 * cents) if n >= 0 else -((-2 * n + cents) // (2 * cents))
                 Q += q
                 V += value
                 if Q > 0:
-                    R = _rdiv(V * 10**6, Q) * 10**4 if kind == "bill" else _rdiv(V * 10**10, Q)
+                    R = _rdiv(V * 10**6, Q) * 10**4 if kind == "bill" else _rdiv(V * cents, Q)
                 else:
                     R = p
-                qin, qout, vin, vout = q, 0, value, 0
+                applied += 1
+                out.append(("ledger", seq, code, kind, txn_date, indent_no, q, 0, p, value, 0, Q, V, R, None, 0, False))
+            elif kind == "open":
+                Q, V, R, exists = q, v0, p, True
             elif not exists:
-                out.append(("skip", int(seq), code, kind, None, None, None, None, None, None, None,
-                            None, None, None, "absent_item", None, None))
-                continue
-            elif kind == "adjustment":
-                p = int(p) if has_p else R
-                value = _rdiv(q * p, 10**10)
+                out.append(("skip", seq, code, kind, None, None, 0, 0, 0, 0, 0, 0, 0, 0, "absent_item", 0, False))
+            else:  # adjustment
+                rate = p if has_p else R
+                n = q * rate
+                value = (2 * n + cents) // (2 * cents) if n >= 0 else -((-2 * n + cents) // (2 * cents))
                 if inward:
                     Q += q
-                    V = max(0, V + value)
-                    qin, qout, vin, vout = q, 0, value, 0
+                    V = V + value if V + value > 0 else 0
+                    row = (q, 0, value, 0)
                 else:
                     Q -= q
-                    V = max(0, V - value)
-                    qin, qout, vin, vout = 0, q, 0, value
-                R = _rdiv(V * 10**10, Q) if Q > 0 else p
-            else:  # issue
-                take = min(q, Q)
-                if take <= 0:
-                    out.append(("skip", int(seq), code, kind, None, None, None, None, None, None, None,
-                                None, None, None, "no_stock", None, None))
-                    continue
-                p = R
-                value = _rdiv(take * p, 10**10)
-                Q -= take
-                V = max(0, V - value)
-                qin, qout, vin, vout = 0, take, 0, value
-            applied += 1
-            out.append(("ledger", int(seq), code, kind, txn_date, indent_no,
-                        qin, qout, p, vin, vout, Q, V, R, None, None, None))
+                    V = V - value if V - value > 0 else 0
+                    row = (0, q, 0, value)
+                R = _rdiv(V * cents, Q) if Q > 0 else rate
+                applied += 1
+                out.append(("ledger", seq, code, kind, txn_date, indent_no, row[0], row[1], rate, row[2], row[3],
+                            Q, V, R, None, 0, False))
         if out:
             yield _frame(out)
             out = []
@@ -208,19 +214,36 @@ _FOLD_COLUMNS = [f.split(" ")[0] for f in FOLD_OUTPUT.split(", ")]
 
 
 def _frame(rows: list[tuple]) -> pd.DataFrame:
-    """Rows to a frame, keeping integer columns exact (nullable, never float)."""
+    """Rows to a frame; integer columns are plain int64 (fields that do not apply are 0)."""
     cols = list(zip(*rows))
     return pd.DataFrame(
         {
-            name: pd.array(values, dtype="Int64") if name in _FOLD_INT else list(values)
+            name: np.array(values, dtype=np.int64) if name in _FOLD_INT else list(values)
             for name, values in zip(_FOLD_COLUMNS, cols)
         }
     )
 
 
+# Which record types carry each field; elsewhere the field is NULL.
+_FIELD_RECORDS = {
+    "seq": ("ledger", "skip"),
+    "qty_in": ("ledger",), "qty_out": ("ledger",), "rate": ("ledger",),
+    "value_in": ("ledger",), "value_out": ("ledger",),
+    "balance_qty": ("ledger", "close"), "balance_value": ("ledger", "close"), "balance_rate": ("ledger", "close"),
+    "applied": ("close",), "created": ("close",),
+}
+
+
+def _field(c: str) -> Column:
+    value = _unscale(c) if c in _FOLD_SCALE else F.col(c)
+    if c in _FIELD_RECORDS:
+        value = F.when(F.col("record").isin(*_FIELD_RECORDS[c]), value)
+    return value.alias(c)
+
+
 def _unscale(c: str) -> Column:
     places, dtype = _FOLD_SCALE[c]
-    return (F.col(c).cast("decimal(19,0)") * F.lit(Decimal(1).scaleb(-places))).cast(dtype).alias(c)
+    return (F.col(c).cast("decimal(19,0)") * F.lit(Decimal(1).scaleb(-places))).cast(dtype)
 
 
 def busy_items(moves: DataFrame, n: int) -> list[str]:
@@ -275,9 +298,7 @@ def stock_fold(
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     fold_input, rejected = prepare_movements(opening, moves, seen_receipts)
     ordered = isolate_busy_items(fold_input, n, busy_items(moves, n)).sortWithinPartitions("code", "_o", "seq")
-    folded = ordered.mapInPandas(_fold, FOLD_OUTPUT).select(
-        *[_unscale(c) if c in _FOLD_SCALE else F.col(c) for c in _FOLD_COLUMNS]
-    )
+    folded = ordered.mapInPandas(_fold, FOLD_OUTPUT).select(*[_field(c) for c in _FOLD_COLUMNS])
     pre = rejected.select(
         F.lit("skip").alias("record"), "seq", "item_code", "kind",
         *[F.lit(None).cast(t).alias(c) for c, t in (
