@@ -6,6 +6,8 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from ledgerloom.plans import sync
 from tests.oracle import assert_same
@@ -85,3 +87,59 @@ def test_invoice_sync_equals_replay(spark, sf001):
     assert set(got) == set(want)
     bad = [k for k in want if got[k] != want[k]]
     assert not bad, [(got[k], want[k]) for k in bad[:3]]
+
+
+INVOICE_FIELDS = [
+    "id", "poId", "poNumber", "grnId", "vendorName", "material", "amount", "basicAmount", "gstAmount",
+    "totalAmount", "cgstPct", "cgstAmt", "sgstPct", "sgstAmt", "igstPct", "igstAmt", "invNumber", "invDate",
+    "projectName", "status", "notes", "remarks", "trackerType", "createdAt",
+]
+
+
+def _event(seq, inv_id, vendor, po, amount, basic, status, notes, project):
+    """A feed row; the invoices are made up for the test."""
+    invoice = dict.fromkeys(INVOICE_FIELDS)
+    invoice.update(id=inv_id, vendorName=vendor, poNumber=po, amount=amount, basicAmount=basic,
+                   status=status, notes=notes, projectName=project, material="Cement", invNumber=None)
+    return {"seq": seq, "event_time": None, "kind": "invoice", "source_id": inv_id, "invoice": invoice, "receipt": None}
+
+
+feed_event = st.tuples(
+    st.sampled_from(["INV-A", "INV-B", "INV-C"]),
+    st.sampled_from([None, "", "Acme", "Bolt"]),
+    st.sampled_from([None, "", "PO/1"]),
+    st.sampled_from([None, 0.0, 100.0, 250.5]),
+    st.sampled_from([None, 0.0, 80.0]),
+    st.sampled_from([None, "Pending", "Paid"]),
+    st.sampled_from([None, "", "late"]),
+    st.sampled_from([None, "", "Tower", "zz"]),
+)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(feed_event, min_size=1, max_size=12), st.booleans())
+def test_random_feeds_match_replay(spark, events, carried):
+    from ledgerloom.operators import sync as ops
+    from ledgerloom.streaming.feed import FEED_SCHEMA
+
+    rows = [_event(i * 2, *e) for i, e in enumerate(events, 1)]
+    rows += rows[:2]  # replayed deliveries repeat whole rows
+    bill_schema = ("sl string, vendor string, po_number string, inv_number string, basic_amount decimal(18,2), "
+                   "total_amount decimal(18,2), remarks string, project_id long, is_deleted boolean, source_ref string, "
+                   "cgst_pct decimal(7,4), cgst_amt decimal(18,2), sgst_pct decimal(7,4), sgst_amt decimal(18,2), "
+                   "igst_pct decimal(7,4), igst_amt decimal(18,2)")
+    z = Decimal(0)
+    bills = [("7", "Old", "PO/0", "X1", Decimal("5.00"), Decimal("6.00"), "", 2, False, "INV-A" if carried else "", z, z, z, z, z, z),
+             ("3", "Gone", "", "X2", z, z, "", 2, True, "INV-B", z, z, z, z, z, z)]
+    sites = [(1, "HO", "Head Office", True), (2, "S02", "Tower Park", True)]
+    got_df = ops.invoice_sync(
+        spark.createDataFrame(rows, FEED_SCHEMA), spark.createDataFrame(bills, bill_schema),
+        spark.createDataFrame(sites, "id long, code string, name string, is_active boolean"),
+    )
+    got = {r.source_ref: (r.sl, r.action, r.vendor, r.po_number, r.inv_number, r.basic_amount, r.total_amount,
+                          r.remarks, r.project_id) for r in got_df.collect()}
+    bill_dicts = [dict(zip(["sl", "vendor", "po_number", "inv_number", "basic_amount", "total_amount", "remarks",
+                            "project_id", "is_deleted", "source_ref"], b[:10])) for b in bills]
+    site_dicts = [{"id": s[0], "code": s[1], "name": s[2], "is_active": s[3]} for s in sites]
+    want = replay_sync(bill_dicts, rows, site_dicts)
+    assert got == want
