@@ -124,10 +124,14 @@ def indent_intake(log: DataFrame) -> DataFrame:
     )
 
 
-def indent_lines_with_approval(log: DataFrame) -> DataFrame:
-    """Requested lines with the quantity approved by the last stores check (NULL if none)."""
+def indent_lines_with_approval(log: DataFrame, state: DataFrame | None = None) -> DataFrame:
+    """Requested lines with the quantity approved by the last stores check (NULL if none).
+
+    ``state`` may pass an already computed :func:`approval_state`.
+    """
     lines = indent_intake(log)
-    checked = approval_state(log).select("indent_no", F.posexplode("checked_items").alias("_pos", "c"))
+    state = approval_state(log) if state is None else state
+    checked = state.select("indent_no", F.posexplode("checked_items").alias("_pos", "c"))
     approved = checked.groupBy("indent_no", F.col("c.line_id").alias("line_id")).agg(
         F.min(F.struct("_pos", F.col("c.qty").alias("qty")))["qty"].alias("qty_approved")
     )

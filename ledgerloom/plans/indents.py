@@ -17,13 +17,16 @@ def key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 def indent_approvals(spark: SparkSession, folder: str) -> DataFrame:
     """Approval state per indent, published with the approved lines and the rejected actions."""
     log = Tables(spark, folder).indent_log
+    root = new_work_dir(spark, "indent-approvals")
+    first, _ = publish({"state": ops.approval_state(log)}, root)
+    state = read_published(spark, first, "state")
     version, _ = publish(
         {
-            "approvals": ops.indent_approvals(log),
-            "lines": ops.indent_lines_with_approval(log),
+            "approvals": state.drop("checked_items"),
+            "lines": ops.indent_lines_with_approval(log, state),
             "rejected": ops.rejected_actions(log),
         },
-        new_work_dir(spark, "indent-approvals"),
+        root,
     )
     return read_published(spark, version, "approvals")
 
