@@ -372,42 +372,18 @@ def lifecycle_status(events: DataFrame) -> DataFrame:
 
 
 def record_validation(events: DataFrame) -> DataFrame:
-    """Check each feed record's required fields and value rules.
+    """Check each feed record (one per seq) against its kind's required fields and value rules.
 
-    Text is missing when NULL or blank after trimming; a number when NULL
-    (zero is present). All missing fields are listed; otherwise the first
-    failed value rule is the reason.
+    Invoices and receipts follow :data:`ledgerloom.operators.quality.RULES`;
+    records of any other kind have nothing to check.
     """
-    e = events.dropDuplicates(["seq"])
+    from ledgerloom.operators.quality import RULES, check_records
 
-    def missing_text(c: Column) -> Column:
-        return c.isNull() | (strip(c) == "")
-
-    inv = {
-        "vendorName": missing_text(F.col("invoice.vendorName")),
-        "material": missing_text(F.col("invoice.material")),
-        "amount": F.col("invoice.amount").isNull(),
-    }
-    rec = {
-        "poId": missing_text(F.col("receipt.poId")),
-        "vendorName": missing_text(F.col("receipt.vendorName")),
-        "material": missing_text(F.col("receipt.material")),
-        "receivedQty": F.col("receipt.receivedQty").isNull(),
-        "unit": missing_text(F.col("receipt.unit")),
-    }
-
-    def listing(rules: dict[str, Column]) -> Column:
-        return F.filter(F.array(*[F.when(c, F.lit(n)) for n, c in rules.items()]), lambda x: x.isNotNull())
-
-    is_inv = F.col("kind") == INVOICE
-    missing = F.when(is_inv, listing(inv)).when(F.col("kind") == RECEIPT, listing(rec)).otherwise(
-        F.array().cast("array<string>")
-    )
-    out = e.select("seq", F.col("kind").alias("entity"), missing.alias("missing"), "invoice", "receipt")
-    reason = (
-        F.when(F.size("missing") > 0, F.lit("missing"))
-        .when((F.col("entity") == INVOICE) & ~(F.col("invoice.amount") > 0), F.lit("amount_not_positive"))
-        .when((F.col("entity") == RECEIPT) & (F.col("receipt.receivedQty") < 0), F.lit("quantity_negative"))
-    )
-    out = out.withColumn("reason", reason)
+    e = events.dropDuplicates(["seq"])
+    inv_missing, inv_reason = check_records(e, RULES["invoice"], "invoice.")
+    rec_missing, rec_reason = check_records(e, RULES["receipt"], "receipt.")
+    is_inv, is_rec = F.col("kind") == INVOICE, F.col("kind") == RECEIPT
+    missing = F.when(is_inv, inv_missing).when(is_rec, rec_missing).otherwise(F.array().cast("array<string>"))
+    reason = F.when(is_inv, inv_reason).when(is_rec, rec_reason)
+    out = e.select("seq", F.col("kind").alias("entity"), missing.alias("missing"), reason.alias("reason"))
     return out.select("seq", "entity", F.col("reason").isNull().alias("valid"), "missing", "reason")

@@ -72,3 +72,24 @@ def test_insert_missing_is_repeatable(spark):
     assert again.count() == once.count()
     seeded = insert_missing(target, rows.drop("seq"), "code", only_if_empty=True)
     assert seeded.count() == 1
+
+
+def test_indent_rules_list_missing_then_first_failed_check(spark):
+    from ledgerloom.operators.quality import validate_records
+
+    # made-up purchasing indents for the test
+    rows = [
+        (1, "Cement", "Civil", 10.0, "Bags", "2026-01-05", "ana", "High", "Tower"),
+        (2, "", "Civil", 0.0, "Bags", "2026-01-05", "ana", "High", "Tower"),
+        (3, "Sand", "Civil", 0.0, "Cum", "05-01-2026", "ana", "Urgent", "Tower"),
+        (4, "Sand", "Civil", 5.0, "Cum", "05-01-2026", "ana", "Low", None),
+        (5, "Sand", "Civil", 5.0, "Cum", "05-01-2026", "ana", "Low", "Tower"),
+    ]
+    schema = ("seq long, material string, category string, qty double, unit string, date string, "
+              "raisedBy string, priority string, project string")
+    got = {r.seq: (r.valid, r.missing, r.reason) for r in validate_records(spark.createDataFrame(rows, schema), "indent").collect()}
+    assert got[1] == (True, [], None)
+    assert got[2] == (False, ["material"], "missing")
+    assert got[3] == (False, [], "priority_unknown")
+    assert got[4] == (False, ["project"], "missing")
+    assert got[5] == (False, [], "date_not_yyyy_mm_dd")
