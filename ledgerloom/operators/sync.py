@@ -195,6 +195,9 @@ def finalize_sync(summary: DataFrame, bills: DataFrame, sites: DataFrame, defaul
         F.coalesce(last("total_amount"), F.col("_b.total_amount")).cast(MONEY).alias("total_amount"),
         last("remarks").alias("remarks"),
         F.col("_b.project_id").alias("project_id"),
+        F.lit(None).cast("string").alias("tracker_type"),
+        F.lit(None).cast("string").alias("inv_date"),
+        F.lit(None).cast(MONEY).alias("gst_amount"),
     )
     projects = resolve_projects(
         inserted.select(F.col("first.project_name").alias("project_name")), sites, default_code
@@ -218,12 +221,25 @@ def finalize_sync(summary: DataFrame, bills: DataFrame, sites: DataFrame, defaul
         F.coalesce(last("total_amount"), F.col("first.total_amount")).cast(MONEY).alias("total_amount"),
         last("remarks").alias("remarks"),
         F.col("project_id"),
+        F.col("first.tracker_type").alias("tracker_type"),
+        F.col("first.inv_date").alias("inv_date"),
+        F.col("first.gst_amount").cast(MONEY).alias("gst_amount"),
     )
     return upd.unionByName(ins)
 
 
+SYNC_RESULT_COLUMNS = [
+    "source_ref", "sl", "action", "vendor", "po_number", "inv_number", "basic_amount", "total_amount",
+    "remarks", "project_id",
+]
+
+
 def invoice_sync(events: DataFrame, bills: DataFrame, sites: DataFrame, tag: str = "Sync", default_code: str = "HO") -> DataFrame:
-    """Final state and action of every invoice id named by the feed."""
+    """Final state and action of every invoice id named by the feed.
+
+    Besides the bill fields, inserted bills carry the type, invoice date and
+    tax amount of their first event (NULL on updated bills, which keep theirs).
+    """
     return finalize_sync(summarize_invoices(events, tag), bills, sites, default_code)
 
 
@@ -241,9 +257,10 @@ def apply_sync(bills: DataFrame, synced: DataFrame, updates: DataFrame | None =
     kept = kept.withColumns({f: F.coalesce(F.col(f"_s_{f}"), F.col(f)) for f in fields}).drop(
         *[f"_s_{f}" for f in fields]
     )
-    new = s.filter(F.col("action") == "inserted").select(
-        "sl", "source_ref", *[F.col(f"_s_{f}").alias(f) for f in fields]
-    ).withColumns({"is_new": F.lit(True), "is_deleted": F.lit(False), "tracker_type": F.lit("po")})
+    extra = [c for c in ("tracker_type", "inv_date", "gst_amount") if c in synced.columns]
+    new = synced.filter(F.col("action") == "inserted").select(
+        "sl", "source_ref", *fields, *extra
+    ).withColumns({"is_new": F.lit(True), "is_deleted": F.lit(False)})
     next_bills = kept.unionByName(new, allowMissingColumns=True)
     next_updates = None
     if updates is not None:
