@@ -22,6 +22,15 @@ def master_listings(vendors: DataFrame, sites: DataFrame) -> DataFrame:
     )
 
 
+def stock_listing(stock: DataFrame) -> DataFrame:
+    """The stock catalogue ordered by category, then name, then code, with positions."""
+    ordered = with_position(
+        stock.select("item_code", "item_name", "category", "unit", "current_qty", "reorder_qty"),
+        [F.col("category").asc_nulls_first(), F.col("item_name").asc_nulls_first(), F.col("item_code")],
+    )
+    return ordered.select("item_code", "item_name", "category", "unit", "current_qty", "reorder_qty", "position")
+
+
 def normalize_vendors(vendors: DataFrame) -> DataFrame:
     """Trim vendor text (NULL becomes ''); trade name defaults to the name."""
 

@@ -15,6 +15,10 @@ def master_listings(spark: SparkSession, folder: str) -> DataFrame:
     return ops.master_listings(t.vendor_master, t.sites)
 
 
+def stock_listing(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.stock_listing(Tables(spark, folder).stock_items)
+
+
 def feed_normalisation(spark: SparkSession, folder: str) -> DataFrame:
     return ops.normalize_vendors(Tables(spark, folder).vendor_master)
 
@@ -74,3 +78,9 @@ TABLE_COUNTS_SQL = (
     " UNION ALL ".join(f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in TRACKER_TABLES)
     + " UNION ALL SELECT 'bills_live', count(*) FROM bills WHERE is_deleted = false"
 )
+
+STOCK_LISTING_SQL = """
+SELECT item_code, item_name, category, unit, current_qty, reorder_qty,
+  row_number() OVER (ORDER BY category COLLATE "binary" NULLS FIRST, item_name COLLATE "binary" NULLS FIRST, item_code COLLATE "binary") AS position
+FROM stock_items
+"""

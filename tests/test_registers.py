@@ -17,6 +17,7 @@ CASES = [
     (trackers.tracker_summary, trackers.TRACKER_SUMMARY_SQL),
     (trackers.tracker_search, trackers.TRACKER_SEARCH_SQL),
     (masters.master_listings, masters.MASTER_LISTINGS_SQL),
+    (masters.stock_listing, masters.STOCK_LISTING_SQL),
     (masters.feed_normalisation, masters.FEED_NORMALISATION_SQL),
     (masters.orphan_records, masters.ORPHAN_RECORDS_SQL),
     (masters.table_counts, masters.TABLE_COUNTS_SQL),
