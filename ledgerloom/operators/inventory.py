@@ -328,9 +328,13 @@ def stock_ledger(opening: DataFrame, moves: DataFrame) -> DataFrame:
     return ledger_rows(stock_fold(opening, moves)).select(*LEDGER_COLUMNS)
 
 
-def stock_positions(opening: DataFrame, moves: DataFrame, seen_receipts: DataFrame | None = None) -> DataFrame:
+def stock_positions(
+    opening: DataFrame, moves: DataFrame, seen_receipts: DataFrame | None = None, folded: DataFrame | None = None
+) -> DataFrame:
     """Closing quantity, value and rate of every catalogue or created item."""
-    c = stock_fold(opening, moves, seen_receipts=seen_receipts).filter(F.col("record") == "close")
+    if folded is None:
+        folded = stock_fold(opening, moves, seen_receipts=seen_receipts)
+    c = folded.filter(F.col("record") == "close")
     return c.select(
         "item_code",
         F.col("balance_qty").alias("closing_qty"),
@@ -361,13 +365,14 @@ def closing_as_opening(positions: DataFrame, catalogue: DataFrame | None = None)
     return opening.join(catalogue.select(*rest), "item_code", "left")
 
 
-def stock_card(opening: DataFrame, moves: DataFrame, k: int = 100) -> DataFrame:
+def stock_card(opening: DataFrame, moves: DataFrame, k: int = 100, folded: DataFrame | None = None) -> DataFrame:
     """The latest k ledger movements per item by movement date, with the item record.
 
     Top-k per item is a window with a row-number limit, which Spark trims
     per partition before the shuffle, so a busy item sends only k rows.
+    ``folded`` may pass an already computed :func:`stock_fold` of the same input.
     """
-    led = ledger_rows(stock_fold(opening, moves))
+    led = ledger_rows(stock_fold(opening, moves) if folded is None else folded)
     w = Window.partitionBy("item_code").orderBy(F.col("txn_date").desc_nulls_last(), F.col("seq").desc())
     top = led.withColumn("position", F.row_number().over(w)).filter(F.col("position") <= k)
     items = opening.select("item_code", "item_name", "category")
@@ -377,9 +382,11 @@ def stock_card(opening: DataFrame, moves: DataFrame, k: int = 100) -> DataFrame:
     )
 
 
-def indent_issues(opening: DataFrame, moves: DataFrame, indent_log: DataFrame) -> DataFrame:
+def indent_issues(
+    opening: DataFrame, moves: DataFrame, indent_log: DataFrame, folded: DataFrame | None = None
+) -> DataFrame:
     """Quantity and value issued per (indent, item), with the quantity requested."""
-    led = ledger_rows(stock_fold(opening, moves)).filter(F.col("kind") == "issue")
+    led = ledger_rows(stock_fold(opening, moves) if folded is None else folded).filter(F.col("kind") == "issue")
     issued = led.groupBy("indent_no", "item_code").agg(
         F.sum("qty_out").cast(QTY).alias("qty_issued"),
         F.sum("value_out").cast(MONEY).alias("value_issued"),
@@ -396,9 +403,9 @@ def indent_issues(opening: DataFrame, moves: DataFrame, indent_log: DataFrame) -
     )
 
 
-def stock_valuation_close(opening: DataFrame, moves: DataFrame) -> DataFrame:
+def stock_valuation_close(opening: DataFrame, moves: DataFrame, folded: DataFrame | None = None) -> DataFrame:
     """Per category: items, closing value, negative items, items at reorder level."""
-    pos = stock_positions(opening, moves)
+    pos = stock_positions(opening, moves, folded=folded)
     cat = opening.select("item_code", "category", "is_active", "reorder_qty")
     j = pos.join(cat, "item_code", "left")
     below = (

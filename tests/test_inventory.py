@@ -187,3 +187,15 @@ def test_card_issues_and_valuation_follow_the_replay(spark, sf001, replayed):
         want_value[cat] = want_value.get(cat, Decimal(0)) + v
     got_value = {r.category: r.closing_value for r in stock.stock_valuation_close(spark, sf001).collect()}
     assert got_value == want_value
+
+
+def test_reports_from_one_published_fold(spark, sf001):
+    """Reports built on a fold computed once equal those that fold on their own."""
+    items = spark.read.parquet(f"{sf001}/stock_items.parquet")
+    moves = spark.read.parquet(f"{sf001}/stock_moves.parquet")
+    folded = ops.stock_fold(items, moves).checkpoint(eager=True)
+    for own, shared in (
+        (ops.stock_valuation_close(items, moves), ops.stock_valuation_close(items, moves, folded=folded)),
+        (ops.stock_card(items, moves), ops.stock_card(items, moves, folded=folded)),
+    ):
+        assert sorted(map(tuple, own.collect()), key=repr) == sorted(map(tuple, shared.collect()), key=repr)
