@@ -21,8 +21,11 @@ GROWTH = 16
 
 
 def counted(rows: DataFrame, key: list[str], *more: Column) -> DataFrame:
-    """Rows with the size ``n`` of their part, NULL for the only member."""
-    parts = rows.groupBy(*key).agg(F.count("*").alias("n"), *more).where("n > 1")
+    """Rows with the size ``n`` of their part, NULL for the only member.
+
+    The parts are written first: a join that shuffles both of its sides can split a busy key.
+    """
+    parts = saved(rows.groupBy(*key).agg(F.count("*").alias("n"), *more).where("n > 1"), "copies")
     return rows.join(parts, key, "left")
 
 
