@@ -115,36 +115,50 @@ def fit(docs: list[tuple[str, int]]) -> Model:
     return Model({p: float(slope * s + step) for p, s in found.items()}, float(base), links, tuple(weights.tolist()))
 
 
+def word_odds(model: Model, many: list[str]) -> list[np.ndarray]:
+    """Log-odds of being toxic for the words of each text."""
+    table = Words(model.weights, model.base)
+    emits = [list(map(table.__getitem__, t.split())) for t in many]
+    ends = np.cumsum([len(e) for e in emits])
+    emit = np.fromiter((x for e in emits for x in e), float, int(ends[-1]))
+    starts = np.concatenate([[0], ends[:-1]])
+    first = np.zeros(len(emit), bool)
+    first[starts[starts < ends]] = True
+    return np.split(crf.log_odds(emit, first, model.links), ends[:-1])
+
+
 def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
     """(doc_id, score, spans) of every whole text.
 
     ``spans`` holds the start, end and probability of each word that is likelier toxic than not, in
-    characters; ``score`` is the probability that the text is toxic, from its surest word and the
-    number of toxic words.
+    characters, for texts that score 1/2 or more; ``score`` is the probability that the text is
+    toxic, from its surest word and the number of toxic words. A NULL text counts as empty.
     """
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-        table = Words(model.weights, model.base)
         many = batch.column("text").to_pylist()
-        emits = [list(map(table.__getitem__, t.split())) for t in many]
-        ends = np.cumsum([len(e) for e in emits])
-        emit = np.fromiter((x for e in emits for x in e), float, int(ends[-1]))
-        first = np.zeros(len(emit), bool)
-        starts = np.concatenate([[0], ends[:-1]])
-        first[starts[starts < ends]] = True
-        odds = crf.log_odds(emit, first, model.links)
         scores, spans = [], []
-        for text, a, b in zip(many, starts.tolist(), ends.tolist(), strict=True):
-            scores.append(model.score(odds[a:b]))
-            own = 1 / (1 + np.exp(-odds[a:b]))
+        for text, odds in zip(many, word_odds(model, many), strict=True):
+            scores.append(model.score(odds))
             places = [m.span() for m in re.finditer(r"\S+", text)] if scores[-1] >= 0.5 else []
-            spans.append([{"start": s, "end": e, "p": float(x)} for (s, e), x in zip(places, own, strict=False) if x >= 0.5])
+            p = 1 / (1 + np.exp(-odds))
+            spans.append([{"start": s, "end": e, "p": float(x)} for (s, e), x in zip(places, p, strict=False) if x >= 0.5])
         kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("p", pa.float64())]))
         return pa.record_batch([batch.column("doc_id"), pa.array(scores), pa.array(spans, kind)], ["doc_id", "score", "spans"])
 
     return per_slice(texts(docs), work, "doc_id long, score double, spans array<struct<start: long, end: long, p: double>>")
 
 
+def without_toxic(docs: DataFrame, model: Model) -> DataFrame:
+    """The rows of ``docs`` whose texts score under 1/2, with all their columns."""
+
+    def work(batch: pa.RecordBatch) -> pa.RecordBatch:
+        odds = word_odds(model, [t or "" for t in batch.column("text").to_pylist()])
+        return batch.filter(pa.array([model.score(o) < 0.5 for o in odds], pa.bool_()))
+
+    return per_slice(docs, work, docs.schema)
+
+
 def fit_labelled(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
     """Fit on at most ``sample`` labelled documents of each class, none of them held out.
 
