@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.session import new_work_dir
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 
 def saved(df: DataFrame, purpose: str) -> DataFrame:

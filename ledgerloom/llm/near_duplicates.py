@@ -9,8 +9,8 @@ meet in one of two ways:
   share, the first quarter of a set and one more always hold a shingle of every similar set. The
   shingles that most texts have come last in that order, which keeps the lists short.
 
-The class with the smallest set of each list is compared with the others first. Most lists are then
-one component; only pairs of a list whose components still differ are compared after that.
+Each list's classes are compared with one of them first, in a few rounds with other leaders. Most
+lists are then one component; only pairs whose components still differ are compared after that.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ from ledgerloom.llm.shingles import SPREAD, mix, shingle_sets
 
 FREQUENT = 1 << 17  # entries of the table of frequent shingles: 1 MB, whatever the corpus
 FILTER_WORDS = 1 << 18  # of 64 bits: 2 MB, whatever the corpus
+LEADER_ROUNDS = 3
 LIST_COST = 8  # subsets that cost as much as one entry of an inverted list and its comparison
 
 
@@ -96,8 +97,8 @@ def classify(docs: DataFrame) -> DataFrame:
 
 
 def list_entries(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """(key, class, size, sure, uneven): where each class can meet similar ones. ``sure`` keys are
-    subsets; ``uneven`` ones are for sets of two sizes."""
+    """(key, class, size, place, sure, uneven): where each class can meet similar ones. ``sure`` keys
+    are subsets, ``uneven`` ones for sets of two sizes; others have their place in the set's order."""
     table = docs.sparkSession.sparkContext.broadcast(np.sort(frequent))
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -121,18 +122,21 @@ def list_entries(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
             uneven.append(np.array([u for _, u in found], bool))
             at.append(np.full(len(found), i))
         sure = np.arange(sum(map(len, keys))) >= len(keys[0])
+        places = np.zeros(len(sure), np.int64)
+        places[: len(keys[0])] = place[first]
         at = np.concatenate(at)
         return pa.record_batch(
             {
                 "key": np.concatenate(keys).view(np.int64),
                 "class": ids[at],
                 "size": sizes[at],
+                "place": places,
                 "sure": sure,
                 "uneven": np.concatenate(uneven),
             }
         )
 
-    return per_slice(docs, work, "key long, class long, size long, sure boolean, uneven boolean")
+    return per_slice(docs, work, "key long, class long, size long, place long, sure boolean, uneven boolean")
 
 
 def sets_of(docs: DataFrame, classes: DataFrame) -> DataFrame:
@@ -177,6 +181,33 @@ def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return per_slice(pairs.join(one, "a").join(two, "b").select("a", "b", "x", "y"), work, "a long, b long", "x")
 
 
+# Similar sets share a shingle that stands this early in both, as each lacks few of the other's.
+EARLY = "x.place <= x.size - ceil(3 * (x.size + y.size) / 7) AND y.place <= y.size - ceil(3 * (x.size + y.size) / 7)"
+MEET = f"x.key = y.key AND x.label < y.label AND {EARLY}"
+
+
+def still_apart(lists: DataFrame, labels: DataFrame) -> DataFrame:
+    """The lists whose classes are of several components, with the label of each class."""
+    whole = lists.drop("label").join(labels, F.col("class") == F.col("node"), "left")
+    whole = saved(
+        whole.select("key", "class", "size", "place", F.coalesce(labels["label"], "class").alias("label")), "near-duplicates"
+    )
+    mixed = whole.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+    return saved(whole.join(saved(mixed.select("key"), "near-duplicates"), "key", "left_semi"), "near-duplicates")
+
+
+def with_leader(lists: DataFrame, turn: int) -> DataFrame:
+    """Pairs (x, y) of each list's leader and its classes of other components.
+
+    The first leader has the smallest set, so that many lists have the same; later ones are drawn by
+    a hash for each list.
+    """
+    rank = F.col("size") if turn == 0 else F.xxhash64("key", "class", F.lit(turn))
+    columns = ["class", "size", "place", "label"]
+    leader = F.min(F.struct(rank.alias("rank"), *columns)).over(Window.partitionBy("key"))
+    return lists.select(leader.alias("x"), F.struct(*columns).alias("y")).where(f"x.label <> y.label AND {EARLY}")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of ``docs``.
 
@@ -189,31 +220,25 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     counts = marked.select(F.explode("repeats").alias("r")).groupBy("r.key").agg(F.sum("r.n").alias("n"))
     frequent = counts.orderBy(F.desc("n"), "key").limit(FREQUENT).select("key").toArrow()["key"].to_numpy()
 
-    # Each list with its first class; lists of a single class are of no use.
+    # Lists of a single class are of no use.
     same = Window.partitionBy("key", "sure")
     lists = list_entries(docs, frequent.view(np.uint64)).withColumns(
-        {"lead": F.min(F.struct("size", "class")).over(same), "last": F.max("class").over(same), "low": F.min("class").over(same)}
+        {"low": F.min(F.struct("size", "class")).over(same), "last": F.max("class").over(same), "least": F.min("class").over(same)}
     )
-    lists = saved(lists.where("low < last").drop("last", "low"), "near-duplicates")
-    stars = lists.where("class <> lead.class AND 3 * size <= 4 * lead.size AND (NOT uneven OR lead.size < size)")
-    stars = saved(stars.select(F.col("lead.class").alias("a"), F.col("class").alias("b"), "sure").distinct(), "near-duplicates")
-    sets = sets_of(docs, lists.where("NOT sure").select("class").distinct())
-    links = saved(stars.where("sure").select("a", "b").union(similar(stars.where("NOT sure"), sets)), "near-duplicates")
+    lists = saved(lists.where("least < last").drop("last", "least"), "near-duplicates")
+    light = lists.where("sure AND class <> low.class AND (NOT uneven OR low.size < size)")
+    links = light.select(F.col("low.class").alias("a"), F.col("class").alias("b")).distinct()
+    lists = lists.where("NOT sure").select("key", "class", "size", "place")
+    sets = sets_of(docs, lists.select("class").distinct())
     labels = components(links)
-
-    # Pairs of a list that are still apart.
-    whole = lists.where("NOT sure").join(labels, F.col("class") == F.col("node"), "left")
-    whole = whole.select("key", "class", "size", F.coalesce("label", "class").alias("label"))
-    mixed = whole.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    whole = saved(whole.join(mixed.select("key"), "key", "left_semi"), "near-duplicates")
-    x, y = whole.alias("x"), whole.alias("y")
-    apart = x.join(y, F.expr("x.key = y.key AND x.label < y.label AND 3 * x.size <= 4 * y.size AND 3 * y.size <= 4 * x.size"))
-    apart = apart.select(F.col("x.class").alias("a"), F.col("y.class").alias("b")).distinct()
-    tried = stars.where("NOT sure").select("a", "b")
-    apart = apart.join(tried.union(tried.select("b", "a")), ["a", "b"], "left_anti")
-    more = saved(similar(apart, sets), "near-duplicates")
-    if not more.isEmpty():
-        labels = components(links.union(more))
+    for turn in range(LEADER_ROUNDS + 1):
+        lists = still_apart(lists, labels)
+        pairs = lists.alias("x").join(lists.alias("y"), F.expr(MEET)) if turn == LEADER_ROUNDS else with_leader(lists, turn)
+        pairs = pairs.select(F.col("x.class").alias("a"), F.col("y.class").alias("b")).distinct()
+        more = saved(similar(pairs, sets), "near-duplicates")
+        if not more.isEmpty():
+            links = links.union(more)
+            labels = components(links)
 
     whole = marked.join(labels, F.col("class") == F.col("node"), "left")
     whole = whole.withColumn("label", F.when(F.col("n_shingles") > 0, F.coalesce("label", "class")))

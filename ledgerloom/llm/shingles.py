@@ -7,6 +7,7 @@ from functools import lru_cache
 import numpy as np
 
 WIDTH = 5
+STEP = 1 << 20
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
@@ -34,7 +35,7 @@ def word_hashes(many: list[str]) -> tuple[np.ndarray, np.ndarray]:
     end at ASCII white space."""
     raw = [t.encode().lower() for t in many]
     data = np.frombuffer(b" " + b" ".join(raw) + b" ", np.uint8)
-    up, down = powers(1 << len(data).bit_length())
+    up, down = powers(-(-len(data) // STEP) * STEP)
     sums = np.concatenate([[np.uint64(0)], np.cumsum(BYTES[data] * up[: len(data)])])
     space = SPACE[data]
     edges = np.diff(space.astype(np.int8))
