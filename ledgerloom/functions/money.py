@@ -57,11 +57,9 @@ def money_from_double(c: Column) -> Column:
 
 
 def cents_of_double(c: Column) -> Column:
-    """A computed double rounded half away from zero to cents, on its binary value.
+    """A computed double in cents: multiplied by 100 as a double, then rounded half away from zero.
 
-    Spark's round() on a double rounds its shortest printed form, so a
-    product such as 4892.564999... printed as 4892.565 would round up. Money
-    computed in doubles is rounded on the value itself instead.
+    Spark's round() on a double rounds its shortest printed form instead.
     """
     cents = F.floor(F.abs(c) * 100 + 0.5).cast("decimal(20,0)")
     return (F.signum(c).cast("decimal(1,0)") * cents / 100).cast(MONEY)
@@ -69,6 +67,16 @@ def cents_of_double(c: Column) -> Column:
 
 def pct_of(part: Column, base: Column) -> Column:
     """``part / base x 100`` rounded half up to 1 place; 0 unless base > 0."""
-    return F.when(
-        base > 0, F.round(part.cast(DecimalType(38, 2)) * 100 / base.cast(DecimalType(38, 2)), 1)
-    ).otherwise(zero()).cast(RATIO)
+    tenths = rounded_ratio(cents(part) * 1000, cents(base))
+    return F.when(base > 0, tenths / 10).otherwise(zero()).cast(RATIO)
+
+
+def cents(c: Column) -> Column:
+    """A money amount as a whole number of cents."""
+    return (c.cast(MONEY) * 100).cast(DecimalType(18, 0))
+
+
+def rounded_ratio(part: Column, base: Column) -> Column:
+    """``part / base`` of whole numbers, rounded once, half away from zero; NULL unless base > 0."""
+    up = F.call_function("div", F.abs(part) * 2 + base, F.when(base > 0, base * 2))
+    return F.when(part < 0, -up).otherwise(up).cast(DecimalType(20, 0))

@@ -93,7 +93,11 @@ def patch_bills(
     skipped = skipped.unionByName(
         known.filter(~F.col("field").isin(*allowed)).withColumn("reason", F.lit("field_not_allowed"))
     )
+    present = [f for f in BILL_CORE_FIELDS if f in bills.columns] + [f for f in BILL_DEPT_FIELDS if f in updates.columns]
     known = known.filter(F.col("field").isin(*allowed))
+    skipped = skipped.unionByName(
+        known.filter(~F.col("field").isin(*present)).withColumn("reason", F.lit("field_not_in_table"))
+    )
     next_bills, core = apply_field_patches(bills, "sl", known, BILL_CORE_FIELDS)
     dept_patches = known.filter(F.col("field").isin(*BILL_DEPT_FIELDS))
     missing = dept_patches.select("sl").distinct().join(updates.select("sl"), "sl", "left_anti")
@@ -133,7 +137,7 @@ def change_log(
     ).select("sl", "s.field", F.col("s.v").alias("stored"))
     j = p.join(stored, ["sl", "field"], "left")
     w = Window.partitionBy("sl", "field").orderBy("seq")
-    old = F.coalesce(F.lag("value").over(w), F.col("stored"))
+    old = F.when(F.lag("seq").over(w).isNull(), F.col("stored")).otherwise(F.lag("value").over(w))
     diffs = j.withColumn("old_value", old).withColumnRenamed("value", "new_value")
     diffs = diffs.filter(_text_of(F.col("old_value")) != _text_of(F.col("new_value")))
     rank = F.create_map(*[x for f, i in order.items() for x in (F.lit(f), F.lit(i))])

@@ -90,7 +90,10 @@ def prepare_movements(
             )
         )
     first = firsts.groupBy("ref_id").agg(F.min("seq").alias("_first_seq"))
-    m = m.join(first, "ref_id", "left")
+    # Only receipts with an id can be replays; all other movements stay out of the join.
+    named = (F.col("kind") == "receipt") & ~is_blank(F.col("ref_id"))
+    others = m.filter(~F.coalesce(named, F.lit(False))).withColumn("_first_seq", F.lit(None).cast("long"))
+    m = m.filter(named).join(first, "ref_id", "left").unionByName(others)
     q = nz(F.col("qty"))
     reason = (
         F.when(~kind.isin("bill", "receipt", "adjustment", "issue"), F.lit("unknown_kind"))

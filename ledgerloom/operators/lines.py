@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from ledgerloom.functions.money import MONEY, PCT, dec, nz, pick, round2, zero
+from ledgerloom.functions.money import MONEY, PCT, cents, dec, nz, pick, round2, rounded_ratio, zero
 from ledgerloom.functions.text import filled, strip
 
 WIDE = DecimalType(30, 8)
@@ -182,7 +182,8 @@ def allocate_discount(orders: DataFrame, discounts: DataFrame) -> DataFrame:
     )
     gross = F.aggregate(r, zero().cast(SUM), lambda acc, x: (acc + x["amount"]).cast(SUM))
     x = j.select("po_number", "discount", gross.alias("gross"), F.explode(r).alias("l")).filter(F.col("gross") > 0)
-    net = round2(F.col("l.amount") * (F.col("gross") - F.col("discount")) / F.col("gross"))
+    left = cents(F.col("gross") - F.col("discount"))
+    net = (rounded_ratio(cents(F.col("l.amount")) * left, cents(F.col("gross"))) / 100).cast(MONEY)
     tax = pct_amount(net, nz(F.col("l.gst_pct")))
     return x.select(
         "po_number",

@@ -13,10 +13,12 @@ or on late arrival. The batch job and the streaming job share it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.money import MONEY, cents_of_double, money_from_double
+from ledgerloom.functions.money import MONEY, PCT, cents_of_double, money_from_double
 from ledgerloom.functions.text import serial_number, strip
 from ledgerloom.operators.orders import live
 from ledgerloom.operators.positions import with_position
@@ -24,6 +26,14 @@ from ledgerloom.operators.positions import with_position
 INVOICE, RECEIPT = "invoice", "receipt"
 INVOICE_STATUSES = ("Pending", "Approved", "Paid", "On Hold")
 SPLIT_FIELDS = ("cgstPct", "cgstAmt", "sgstPct", "sgstAmt", "igstPct", "igstAmt")
+SPLIT_COLUMNS = {
+    "cgst_pct": "cgstPct",
+    "cgst_amt": "cgstAmt",
+    "sgst_pct": "sgstPct",
+    "sgst_amt": "sgstAmt",
+    "igst_pct": "igstPct",
+    "igst_amt": "igstAmt",
+}
 
 
 def given(c: Column) -> Column:
@@ -173,8 +183,7 @@ def finalize_sync(summary: DataFrame, bills: DataFrame, sites: DataFrame, defaul
         F.col("sl").alias("target_sl"),
         F.struct(
             "vendor", "po_number", "inv_number", "basic_amount", "total_amount", "remarks", "project_id",
-            *[F.col(c).alias(f) for c, f in zip(
-                ("cgst_pct", "cgst_amt", "sgst_pct", "sgst_amt", "igst_pct", "igst_amt"), SPLIT_FIELDS)],
+            *SPLIT_COLUMNS,
         ).alias("_b"),
     )
     j = summary.join(targets, "source_ref", "left").join(stored, "target_sl", "left")
@@ -184,6 +193,14 @@ def finalize_sync(summary: DataFrame, bills: DataFrame, sites: DataFrame, defaul
     def last(name: str) -> Column:
         return F.col(f"last_{name}.v")
 
+    def split(old: Callable[[str], Column]) -> list[Column]:
+        """Each field of the tax split: the latest positive value of the feed, else the old one."""
+        kinds = {c: PCT if c.endswith("pct") else MONEY for c in SPLIT_COLUMNS}
+        return [
+            F.coalesce(F.round(last(f), kinds[c].scale).cast(kinds[c]), old(c)).cast(kinds[c]).alias(c)
+            for c, f in SPLIT_COLUMNS.items()
+        ]
+
     upd = updated.select(
         "source_ref",
         F.col("target_sl").alias("sl"),
@@ -198,6 +215,7 @@ def finalize_sync(summary: DataFrame, bills: DataFrame, sites: DataFrame, defaul
         F.lit(None).cast("string").alias("tracker_type"),
         F.lit(None).cast("string").alias("inv_date"),
         F.lit(None).cast(MONEY).alias("gst_amount"),
+        *split(lambda c: F.col(f"_b.{c}")),
     )
     projects = resolve_projects(
         inserted.select(F.col("first.project_name").alias("project_name")), sites, default_code
@@ -224,6 +242,7 @@ def finalize_sync(summary: DataFrame, bills: DataFrame, sites: DataFrame, defaul
         F.col("first.tracker_type").alias("tracker_type"),
         F.col("first.inv_date").alias("inv_date"),
         F.col("first.gst_amount").cast(MONEY).alias("gst_amount"),
+        *split(lambda c: F.lit(0)),
     )
     return upd.unionByName(ins)
 
@@ -250,7 +269,9 @@ def apply_sync(bills: DataFrame, synced: DataFrame, updates: DataFrame | None =
     live rows with ``is_new`` true; each inserted bill gets an empty
     department record.
     """
-    fields = ["vendor", "po_number", "inv_number", "basic_amount", "total_amount", "remarks", "project_id"]
+    fields = [
+        "vendor", "po_number", "inv_number", "basic_amount", "total_amount", "remarks", "project_id", *SPLIT_COLUMNS,
+    ]
     s = synced.select("sl", "action", "source_ref", *[F.col(f).alias(f"_s_{f}") for f in fields])
     upd = s.filter(F.col("action") == "updated")
     kept = bills.join(upd.select("sl", *[f"_s_{f}" for f in fields]), "sl", "left")

@@ -184,10 +184,10 @@ def apply_department_edits(trackers: DataFrame, edits: DataFrame) -> tuple[DataF
     )
     ok = ok.join(known, "id", "left_semi")
     touched = sorted({f for _, f in rights})
-    latest = ok.groupBy("id").pivot("field", touched).agg(F.max(F.struct("seq", "value"))["value"])
+    latest = ok.groupBy("id").pivot("field", touched).agg(F.max(F.struct("seq", "value")))
     j = trackers.join(latest.select("id", *[F.col(f).alias(f"_e_{f}") for f in touched]), "id", "left")
     types = dict(trackers.dtypes)
     j = j.withColumns(
-        {f: F.when(F.col(f"_e_{f}").isNotNull(), F.col(f"_e_{f}").try_cast(types[f])).otherwise(F.col(f)) for f in touched}
+        {f: F.when(F.col(f"_e_{f}").isNotNull(), F.col(f"_e_{f}.value").try_cast(types[f])).otherwise(F.col(f)) for f in touched}
     ).drop(*[f"_e_{f}" for f in touched])
     return j.withColumn("workflow_status", stage_of(j)), rejected

@@ -14,14 +14,13 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.text import is_blank
 
-SAFE_NAME_LENGTH = 200
 UNSAFE_CHARACTERS = r"[^a-zA-Z0-9._\-() ]"
 
 
 def safe_name(name) -> F.Column:
     """Base name with characters outside a-zA-Z0-9._-() and space replaced by _."""
     base = F.regexp_extract(name, r"([^/\\]*)$", 1)
-    return F.substring(F.regexp_replace(base, UNSAFE_CHARACTERS, "_"), 1, SAFE_NAME_LENGTH)
+    return F.regexp_replace(base, UNSAFE_CHARACTERS, "_")
 
 
 def ingest_attachments(uploads: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from collections import Counter
 from decimal import Decimal
 from pathlib import Path
 
@@ -68,6 +69,6 @@ def assert_same(df, folder: str, sql: str) -> None:
     got = spark_rows(df)
     want = duck_rows(folder, sql)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
-    missing = [r for r in want if r not in set(got)]
-    extra = [r for r in got if r not in set(want)]
+    missing = list((Counter(want) - Counter(got)).elements())
+    extra = list((Counter(got) - Counter(want)).elements())
     assert not missing and not extra, f"differ: missing {missing[:3]} extra {extra[:3]}"
