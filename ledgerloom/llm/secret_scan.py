@@ -122,5 +122,5 @@ def document_secrets(spark, folder: str) -> DataFrame:
     found = find_secrets(spark.read.parquet(f"{folder}/documents.parquet"))
     text = lambda rows: F.array_join(F.transform(rows, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
     base = F.filter("secrets", lambda s: s.kind.isin(*BASE))
-    counts = [F.size(F.filter("secrets", lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{k}") for k in BASE]
-    return found.select("doc_id", *counts, F.sha2(text(base), 256).alias("base_sha256"), text("secrets").alias("spans"))
+    number = lambda kind: F.size(F.filter("secrets", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(number, BASE), F.sha2(text(base), 256).alias("base_sha256"), text("secrets").alias("spans"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
@@ -56,3 +57,15 @@ def test_masking_keeps_rows_and_columns(spark, odd_docs, no_docs):
     assert masked[2].text == "é漢😀 [secret] token=short"
     assert masked[0].text == "[secret]' [secret]"
     assert secret_scan.find_secrets(no_docs).count() == 0
+
+
+def test_document_report_has_counts_and_digest(spark, tmp_path):
+    rows = [(i, t) for i, t in enumerate([*ODD, None, ""])]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    for r in secret_scan.document_secrets(spark, str(tmp_path)).collect():
+        spans = expected(rows[r.doc_id][1] or "")
+        text = lambda some: ",".join(f"{k}:{a}:{b}" for k, a, b in some)
+        base = [s for s in spans if s[0] in secret_scan.BASE]
+        assert r.spans == text(spans)
+        assert r.base_sha256 == hashlib.sha256(text(base).encode()).hexdigest()
+        assert [r.n_assign, r.n_access, r.n_hex] == [sum(s[0] == k for s in base) for k in secret_scan.BASE]
