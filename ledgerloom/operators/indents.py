@@ -9,10 +9,11 @@ max over ``(seq, value)`` structs inside one aggregation per indent.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.text import is_blank
+from ledgerloom.functions.money import QTY, nz
+from ledgerloom.functions.text import is_blank, strip
 from ledgerloom.operators.positions import with_position
 
 ACTION_STATUS = {
@@ -206,10 +207,6 @@ def indent_note_log(
     rows rather than one array per indent, so a very busy indent is never
     gathered into a single value.
     """
-    from pyspark.sql import Window
-
-    from ledgerloom.functions.text import strip
-
     known = indents.select("indent_no").distinct()
     valid = notes.join(known, "indent_no", "left_semi")
     rejected = notes.join(known, "indent_no", "left_anti").withColumn("reason", F.lit("unknown_indent"))
@@ -230,3 +227,94 @@ def indent_note_log(
     w = Window.partitionBy("indent_no").orderBy("_tier", "_order")
     log = fresh.withColumn("position", F.row_number().over(w)).select("indent_no", "position", *cols[1:])
     return log, rejected
+
+
+def line_approvals(log: DataFrame) -> DataFrame:
+    """Every requested line with the quantity that the last stores check naming it approved.
+
+    A later check that leaves a line out does not undo its approval. When one
+    check names a line twice, its last entry counts. Lines without an id can't
+    be named, so they stay unchecked.
+    """
+    checks = log.filter(F.col("action") == "stores_check").select(
+        "indent_no", "seq", "actor", "action_date", F.posexplode("items").alias("_pos", "c")
+    )
+    last = checks.filter(F.col("c.line_id").isNotNull()).groupBy("indent_no", F.col("c.line_id").alias("line_id")).agg(
+        F.max(F.struct("seq", "_pos", F.col("c.qty").alias("qty"), "actor", "action_date")).alias("_c")
+    )
+    lines = indent_intake(log).select("indent_no", "line_no", "line_id", "item_code", F.col("qty").alias("requested_qty"))
+    return lines.join(last, ["indent_no", "line_id"], "left").select(
+        "indent_no", "line_no", "line_id", "item_code", "requested_qty",
+        F.coalesce("_c.qty", F.lit(0.0)).alias("approved_qty"),
+        F.col("_c").isNotNull().alias("checked"),
+        F.col("_c.actor").alias("checked_by"),
+        F.col("_c.action_date").alias("checked_date"),
+    )
+
+
+def fulfilment(approvals: DataFrame, issues: DataFrame, state: DataFrame) -> DataFrame:
+    """Requested, approved and issued quantity per indent and item, and what is still to be issued.
+
+    Takes :func:`line_approvals`, the quantities issued (indent_no, item_code,
+    qty_issued) and :func:`approval_state`. Requests and issues are stacked and
+    summed together, so items without a code need no special join. Issues
+    that name no indent are left out.
+    """
+    none = F.lit(0).cast(QTY)
+
+    def qty(c: str) -> Column:
+        return nz(F.round(F.col(c), 4).cast(QTY)).cast(QTY)
+
+    rows = approvals.select(
+        "indent_no", "item_code", qty("requested_qty").alias("requested"), qty("approved_qty").alias("approved"), none.alias("issued")
+    ).unionByName(
+        issues.filter(F.col("indent_no") != "").select(
+            "indent_no", "item_code", none.alias("requested"), none.alias("approved"), nz(F.col("qty_issued")).cast(QTY).alias("issued")
+        )
+    )
+    totals = rows.groupBy("indent_no", "item_code").agg(*[F.sum(c).cast(QTY).alias(c) for c in ("requested", "approved", "issued")])
+    left = F.col("approved") - F.col("issued")
+    return totals.join(state.select("indent_no", "status", "po_number"), "indent_no", "left").select(
+        "indent_no", "item_code", "requested", "approved", "issued",
+        F.greatest(left, none).cast(QTY).alias("to_issue"),
+        F.greatest(-left, none).cast(QTY).alias("unapproved_issue"),
+        "status", "po_number",
+    )
+
+
+DECISIONS = {"pm_approve": "Escalated", "md_approve": "Approved", "reject": "Rejected", "raise_po": "PO Raised"}
+
+
+def decision_state(log: DataFrame, decisions: dict[str, str] = DECISIONS) -> DataFrame:
+    """Purchasing's decision on every raised indent.
+
+    ``decisions`` maps log actions to Escalated, Approved, Rejected and PO
+    Raised; other actions are ignored. An approval clears an earlier rejection
+    and the other way round, so only the later of the two is shown.
+    """
+    named = F.create_map(*[F.lit(x) for pair in decisions.items() for x in pair])
+    actor = F.when(is_blank(F.col("actor")), F.lit("Administrator")).otherwise(strip(F.col("actor")))
+    reason = F.when(
+        F.col("remarks").isNull() | (F.col("remarks") == ""), F.lit("Rejected by purchase manager.")
+    ).otherwise(strip(F.col("remarks")))
+    made = log.filter(F.col("action").isin(*decisions)).select(
+        "indent_no", named[F.col("action")].alias("decision"),
+        F.struct("seq", actor.alias("by"), F.col("created_at").alias("on"), reason.alias("reason")).alias("d"),
+    )
+
+    def latest(decision: str) -> Column:
+        return F.max(F.when(F.col("decision") == decision, F.col("d")))
+
+    state = made.groupBy("indent_no").agg(
+        F.max(F.struct("d.seq", "decision"))["decision"].alias("status"),
+        latest("Approved").alias("a"), latest("Rejected").alias("r"), latest("Escalated").alias("e"), latest("PO Raised").alias("p"),
+    )
+    approved = F.col("r").isNull() | (F.col("a.seq") > F.col("r.seq"))
+    rejected = F.col("a").isNull() | (F.col("r.seq") > F.col("a.seq"))
+    return raises(log).select("indent_no").distinct().join(state, "indent_no", "left").select(
+        "indent_no", F.coalesce("status", F.lit("Pending")).alias("status"),
+        F.when(approved, F.col("a.by")).alias("approved_by"), F.when(approved, F.col("a.on")).alias("approved_on"),
+        F.when(rejected, F.col("r.by")).alias("rejected_by"), F.when(rejected, F.col("r.on")).alias("rejected_on"),
+        F.when(rejected, F.col("r.reason")).alias("reject_reason"),
+        F.col("e.by").alias("escalated_by"), F.col("e.on").alias("escalated_on"), F.col("p.on").alias("po_on"),
+    )

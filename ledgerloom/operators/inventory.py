@@ -30,7 +30,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.money import MONEY, QTY, RATE, nz, round2
+from ledgerloom.functions.money import MONEY, PCT, QTY, RATE, nz, round2
 from ledgerloom.functions.text import is_blank, strip
 from ledgerloom.operators.running import running_totals
 
@@ -437,25 +437,73 @@ def reorder_alerts(stock: DataFrame) -> DataFrame:
     return ranked.select("item_code", "item_name", "current_qty", "reorder_qty", "ratio", "position")
 
 
-def bill_receipt_costing(
-    bills: DataFrame, lines: DataFrame, stock: DataFrame, serials_per_chunk: int = 100_000
-) -> DataFrame:
-    """Post goods-bill lines to stock with running quantity, value and average.
-
-    Only receipts, so balances are running sums: computed exactly in
-    parallel with chunked running totals, however busy an item is.
-    """
+def goods_lines(bills: DataFrame, lines: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Lines of goods bills that move stock: those with an item code and a quantity."""
     po_bills = bills.filter(F.col("tracker_type") == "po").select("sl", F.col("sl").try_cast("decimal(38,0)").alias("_n"))
-    code = strip(F.col("item_code"))
-    posted = (
+    return (
         lines.join(po_bills, "sl")
         .filter(~is_blank(F.col("item_code")) & (nz(F.col("quantity")) != 0))
         .select(
-            "id", "sl", "_n", code.alias("item_code"),
+            "id", "sl", "_n", strip(F.col("item_code")).alias("item_code"),
             nz(F.col("quantity")).alias("q"), nz(F.col("rate")).alias("rate"),
             round2(nz(F.col("quantity")) * nz(F.col("rate"))).alias("value_in"),
+            *extra,
         )
     )
+
+
+def refresh_catalogue(bills: DataFrame, lines: DataFrame, stock: DataFrame) -> DataFrame:
+    """The stock catalogue after goods bills are posted, with ``action``: created, updated or kept.
+
+    Name, category, unit and tax rate are those of the latest line that gives
+    them, else the stored ones. Receipts only add, so closing balances are
+    sums per item; partial aggregation absorbs a busy item.
+    """
+    posted = goods_lines(bills, lines, ("item_name", "category", "unit", "gst_pct"))
+
+    def latest(value: Column, given: Column, name: str) -> Column:
+        return F.max(F.when(given, F.struct("_n", "id", value.alias("v"))))["v"].alias(name)
+
+    name = strip(F.col("item_name"))
+    per_item = posted.groupBy(F.col("item_code").alias("_code")).agg(
+        F.sum("q").alias("_q"), F.sum("value_in").alias("_v"),
+        latest(F.col("rate"), F.lit(True), "_rate"),
+        latest(name, name != "", "_name"),
+        latest(F.col("category"), F.col("category") != "", "_category"),
+        latest(F.col("unit"), F.col("unit") != "", "_unit"),
+        latest(F.col("gst_pct"), F.col("gst_pct") != 0, "_gst"),
+    )
+    j = stock.join(per_item, F.col("item_code") == F.col("_code"), "full")
+    moved = F.col("_code").isNotNull()
+    q = (nz(F.col("current_qty")) + F.col("_q")).cast(QTY)
+    v = (nz(F.col("current_value")) + F.col("_v")).cast(MONEY)
+    rate = F.when(q > 0, F.round(v / q, 4)).otherwise(F.col("_rate")).cast(RATE)
+    stored_name = F.when(F.col("item_name") != "", F.col("item_name"))
+    columns = {
+        "item_name": F.coalesce("_name", stored_name, "_code"),
+        "category": F.coalesce("_category", "category", F.lit("")),
+        "unit": F.coalesce("_unit", "unit", F.lit("")),
+        "gst_pct": F.coalesce("_gst", "gst_pct", F.lit(0)).cast(PCT),
+        "current_qty": q,
+        "current_value": v,
+        "last_rate": rate,
+    }
+    return j.select(
+        F.coalesce("item_code", "_code").alias("item_code"),
+        *[F.when(moved, new).otherwise(F.col(c)).alias(c) for c, new in columns.items()],
+        F.when(F.col("item_code").isNull(), F.lit("created")).when(moved, F.lit("updated")).otherwise(F.lit("kept")).alias("action"),
+    )
+
+
+def bill_receipt_costing(
+    bills: DataFrame, lines: DataFrame, stock: DataFrame, serials_per_chunk: int = 100_000
+) -> DataFrame:
+    """Post goods-bill lines to stock with running quantity, value and average.
+
+    Only receipts, so balances are running sums: computed exactly in
+    parallel with chunked running totals, however busy an item is.
+    """
+    posted = goods_lines(bills, lines)
     run = running_totals(
         posted,
         "item_code",

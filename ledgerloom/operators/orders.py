@@ -164,6 +164,28 @@ def match_exceptions(
     )
 
 
+def regrade(
+    orders: DataFrame, bills: DataFrame, next_bills: DataFrame, grns: DataFrame, tol: Decimal | float | int = 2
+) -> DataFrame:
+    """Grade every order with the bills before and after a change, and say whether the grade moved.
+
+    Receipts and order values are the same both times, so they are rolled up once.
+    """
+    before = with_match(order_rollup(orders, bills, grns), tol).select(
+        "po_number", "value", "received",
+        F.col("billed").alias("billed_before"),
+        F.col("invoice_count").alias("invoices_before"),
+        F.col("overall").alias("overall_before"),
+    )
+    after = before.join(billed_by_order(next_bills), "po_number", "left").withColumn("billed", nz(F.col("billed")).cast(MONEY))
+    return with_match(after, tol).select(
+        "po_number", "billed_before", F.col("billed").alias("billed_after"),
+        "invoices_before", F.coalesce("invoice_count", F.lit(0)).cast("bigint").alias("invoices_after"),
+        "overall_before", F.col("overall").alias("overall_after"),
+        (F.col("overall_before") != F.col("overall")).alias("changed"),
+    )
+
+
 def po_utilisation(orders: DataFrame, bills: DataFrame, updates: DataFrame) -> DataFrame:
     """Per order: billed and certified to date, invoice count, balance, % used."""
     r = order_rollup(orders, bills, updates=updates, order_columns=("project_id", "tracker_type"))
@@ -296,3 +318,47 @@ def duplicate_receipts(grns: DataFrame) -> DataFrame:
         .filter(F.col("id") != F.col("duplicate_of"))
         .select("id", "po_number", "grn_date", "grn_value", "duplicate_of")
     )
+
+
+def order_trace(
+    orders: DataFrame, requests: DataFrame, grns: DataFrame, bills: DataFrame, updates: DataFrame
+) -> DataFrame:
+    """Every order from requisition to payment: dates, amounts, lead times and the furthest stage.
+
+    ``requests`` has one row per requisition: (po_number, requested_date).
+    Each source is reduced to one row per order before the joins. Stages may
+    be skipped: an order paid without a receipt counts as paid.
+    """
+    asked = requests.groupBy("po_number").agg(
+        F.count(F.lit(1)).alias("indents"), F.min("requested_date").alias("requested_date")
+    )
+    received = grns.groupBy("po_number").agg(
+        F.sum(nz(F.col("grn_value"))).alias("received"), F.min("grn_date").alias("first_receipt"), F.lit(True).alias("_received")
+    )
+    records = updates.select("sl", "certified_net", "paid_amount", "qs_certified_date", "payment_date")
+    billed = live(bills).select("sl", "po_number", "total_amount").join(records, "sl", "left").groupBy("po_number").agg(
+        F.sum(nz(F.col("total_amount"))).alias("billed"),
+        F.sum(nz(F.col("certified_net"))).alias("certified"),
+        F.sum(nz(F.col("paid_amount"))).alias("paid"),
+        F.max("qs_certified_date").alias("certified_date"),
+        F.max("payment_date").alias("paid_date"),
+        F.lit(True).alias("_billed"),
+    )
+    j = orders.select("po_number", "po_date")
+    for part in (asked, received, billed):
+        j = j.join(part, "po_number", "left")
+    stage = (
+        F.when(F.col("paid_date").isNotNull(), F.lit("Paid"))
+        .when(F.col("certified_date").isNotNull(), F.lit("Certified"))
+        .when(F.col("_billed"), F.lit("Billed"))
+        .when(F.col("_received"), F.lit("Received"))
+        .otherwise(F.lit("Ordered"))
+    )
+    return j.select(
+        "po_number", F.coalesce("indents", F.lit(0)).cast("bigint").alias("indents"),
+        "requested_date", "po_date", "first_receipt", "certified_date", "paid_date",
+        *[nz(F.col(c)).cast(MONEY).alias(c) for c in ("received", "billed", "certified", "paid")],
+        stage.alias("stage"),
+        F.date_diff("po_date", "requested_date").alias("order_days"),
+        F.date_diff("first_receipt", "po_date").alias("receipt_days"),
+    )

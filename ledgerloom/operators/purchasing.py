@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.money import MONEY, QTY, RATE
+from ledgerloom.functions.money import MONEY, QTY, RATE, rounded_ratio
+from ledgerloom.functions.text import fold_key, is_blank, serial_number, strip
+from ledgerloom.operators.orders import live
 
 
 def award_quotations(
@@ -53,3 +55,31 @@ def award_quotations(
         "first_selected",
     )
     return marked, next_indents, orders
+
+
+def vendor_prices(bills: DataFrame, lines: DataFrame) -> DataFrame:
+    """What each vendor has charged for each item, ranked from the lowest average rate.
+
+    Case and padding don't split a vendor. The average weighs each rate by its
+    quantity and is rounded once: sums are kept in whole ten-thousandths.
+    Vendors with equal averages share a rank.
+    """
+    bought = lines.filter((F.col("quantity") > 0) & (F.col("rate") > 0) & ~is_blank(F.col("item_code")))
+    vendors = live(bills).select("sl", fold_key(F.col("vendor")).alias("vendor"), serial_number(F.col("sl")).alias("_n"))
+
+    def whole(c: str) -> Column:
+        return (F.col(c) * 10_000).cast("decimal(18,0)")
+
+    priced = bought.join(vendors, "sl").groupBy(strip(F.col("item_code")).alias("item_code"), "vendor").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("quantity").cast(QTY).alias("quantity"),
+        F.sum(whole("quantity") * whole("rate")).alias("_spent"),
+        F.sum(whole("quantity")).alias("_bought"),
+        F.max(F.struct("_n", "id", "rate"))["rate"].alias("last_rate"),
+    )
+    average = (rounded_ratio(F.col("_spent"), F.col("_bought")) / 10_000).cast(QTY)
+    cheapest = Window.partitionBy("item_code").orderBy("avg_rate")
+    return priced.withColumn("avg_rate", average).select(
+        "item_code", "vendor", "lines", "quantity", "avg_rate", "last_rate",
+        F.rank().over(cheapest).cast("bigint").alias("price_rank"),
+    )

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import MONEY, PCT, cents_of_double, money_from_double
@@ -110,7 +110,7 @@ def event_summaries(mapped: DataFrame) -> DataFrame:
     first = F.struct(
         F.col("seq").alias("seq"),
         *[F.col(c) for c in ("vendor", "po_number", "inv_number", "inv_date", "basic_amount",
-                             "gst_amount", "total_amount", "tracker_type", "remarks", "project_name")],
+                             "gst_amount", "total_amount", "tracker_type", "remarks", "project_name", *SPLIT_FIELDS)],
     )
     cols = [F.col("source_ref"), first.alias("first")]
     for name, (field, cond) in _LASTS.items():
@@ -197,7 +197,7 @@ def finalize_sync(summary: DataFrame, bills: DataFrame, sites: DataFrame, defaul
         """Each field of the tax split: the latest positive value of the feed, else the old one."""
         kinds = {c: PCT if c.endswith("pct") else MONEY for c in SPLIT_COLUMNS}
         return [
-            F.coalesce(F.round(last(f), kinds[c].scale).cast(kinds[c]), old(c)).cast(kinds[c]).alias(c)
+            F.coalesce(F.round(last(f), kinds[c].scale).cast(kinds[c]), F.round(old(c), kinds[c].scale).cast(kinds[c])).alias(c)
             for c, f in SPLIT_COLUMNS.items()
         ]
 
@@ -242,7 +242,7 @@ def finalize_sync(summary: DataFrame, bills: DataFrame, sites: DataFrame, defaul
         F.col("first.tracker_type").alias("tracker_type"),
         F.col("first.inv_date").alias("inv_date"),
         F.col("first.gst_amount").cast(MONEY).alias("gst_amount"),
-        *split(lambda c: F.lit(0)),
+        *split(lambda c: F.col(f"first.{SPLIT_COLUMNS[c]}")),
     )
     return upd.unionByName(ins)
 
@@ -262,32 +262,119 @@ def invoice_sync(events: DataFrame, bills: DataFrame, sites: DataFrame, tag: str
     return finalize_sync(summarize_invoices(events, tag), bills, sites, default_code)
 
 
-def apply_sync(bills: DataFrame, synced: DataFrame, updates: DataFrame | None = None) -> tuple[DataFrame, DataFrame | None]:
-    """The next bills table (and department records) after a sync.
+INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
+
+
+def synced_bills(bills: DataFrame, synced: DataFrame) -> DataFrame:
+    """The complete next bills table, with ``change``: inserted, updated or kept.
 
     Updated bills take the synced fields; inserted bills are added as new,
-    live rows with ``is_new`` true; each inserted bill gets an empty
-    department record.
+    live rows with ``is_new`` true; all others keep every stored value.
     """
     fields = [
         "vendor", "po_number", "inv_number", "basic_amount", "total_amount", "remarks", "project_id", *SPLIT_COLUMNS,
     ]
-    s = synced.select("sl", "action", "source_ref", *[F.col(f).alias(f"_s_{f}") for f in fields])
-    upd = s.filter(F.col("action") == "updated")
-    kept = bills.join(upd.select("sl", *[f"_s_{f}" for f in fields]), "sl", "left")
-    kept = kept.withColumns({f: F.coalesce(F.col(f"_s_{f}"), F.col(f)) for f in fields}).drop(
-        *[f"_s_{f}" for f in fields]
+    upd = synced.filter(F.col("action") == UPDATED).select(
+        "sl", F.lit(UPDATED).alias("change"), *[F.col(f).alias(f"_s_{f}") for f in fields]
     )
+    kept = bills.join(upd, "sl", "left")
+    kept = kept.withColumns({f: F.coalesce(F.col(f"_s_{f}"), F.col(f)) for f in fields}).drop(*[f"_s_{f}" for f in fields])
+    kept = kept.withColumn("change", F.coalesce(F.col("change"), F.lit(KEPT)))
     extra = [c for c in ("tracker_type", "inv_date", "gst_amount") if c in synced.columns]
-    new = synced.filter(F.col("action") == "inserted").select(
-        "sl", "source_ref", *fields, *extra
-    ).withColumns({"is_new": F.lit(True), "is_deleted": F.lit(False)})
-    next_bills = kept.unionByName(new, allowMissingColumns=True)
+    new = synced.filter(F.col("action") == INSERTED).select("sl", "source_ref", *fields, *extra)
+    new = new.withColumns({"is_new": F.lit(True), "is_deleted": F.lit(False), "change": F.lit(INSERTED)})
+    return kept.unionByName(new, allowMissingColumns=True)
+
+
+def apply_sync(bills: DataFrame, synced: DataFrame, updates: DataFrame | None = None) -> tuple[DataFrame, DataFrame | None]:
+    """The next bills table (see :func:`synced_bills`) and department records after a sync.
+
+    Each inserted bill gets an empty department record.
+    """
     next_updates = None
     if updates is not None:
-        empty = new.select("sl")
+        empty = synced.filter(F.col("action") == INSERTED).select("sl")
         next_updates = updates.unionByName(empty, allowMissingColumns=True)
-    return next_bills, next_updates
+    return synced_bills(bills, synced).drop("change"), next_updates
+
+
+def reconcile_invoices(events: DataFrame, bills: DataFrame, tag: str = "Sync") -> DataFrame:
+    """Upstream invoices against the live bills that carry their ids, one row per id on either side.
+
+    An invoice stands as its latest event has it. ``differences`` names the
+    fields that this event would change in the bill; outcome is 'missing' (no
+    live bill), 'unknown' (the feed never names the bill's id), 'differs' or
+    'matched'. Both sides are reduced to one row per id before they meet.
+    """
+    fields = ["vendor", "po_number", "inv_number", "basic_amount", "total_amount"]
+    mapped = identified(map_invoices(events.filter(F.col("kind") == INVOICE), tag))
+    latest = mapped.groupBy("source_ref").agg(
+        F.max(F.struct("seq", *fields, "vendor_given", "po_given")).alias("up")
+    )
+    serial = serial_number(F.col("sl"))
+    held = live(bills).filter(given(F.col("source_ref"))).groupBy("source_ref").agg(
+        F.min(F.struct(serial.isNull().alias("text"), serial.alias("n"), "sl", *fields)).alias("bill"),
+        F.count(F.lit(1)).alias("live_bills"),
+    )
+    sets = {
+        "vendor": F.col("up.vendor_given"),
+        "po_number": F.col("up.po_given"),
+        "inv_number": F.lit(True),
+        "basic_amount": F.col("up.basic_amount") > 0,
+        "total_amount": F.col("up.total_amount") > 0,
+    }
+    changed = [F.when(sets[f] & ~F.col(f"up.{f}").eqNullSafe(F.col(f"bill.{f}")), F.lit(f)) for f in fields]
+    both = F.col("up").isNotNull() & F.col("bill").isNotNull()
+    j = latest.join(held, "source_ref", "full").withColumn(
+        "differences",
+        F.when(both, F.array_compact(F.array(*changed))).otherwise(F.array().cast("array<string>")),
+    )
+    outcome = (
+        F.when(F.col("bill").isNull(), F.lit("missing"))
+        .when(F.col("up").isNull(), F.lit("unknown"))
+        .when(F.size("differences") > 0, F.lit("differs"))
+        .otherwise(F.lit("matched"))
+    )
+    return j.select(
+        "source_ref", F.col("bill.sl").alias("sl"), outcome.alias("outcome"), "differences",
+        F.coalesce("live_bills", F.lit(0)).cast("bigint").alias("live_bills"),
+        F.col("up.total_amount").alias("upstream_total"),
+        F.col("bill.total_amount").alias("bill_total"),
+    )
+
+
+def hold_requests(events: DataFrame, opens: str = "On Hold", resolves: tuple[str, ...] = ("Approved", "Paid")) -> DataFrame:
+    """Current state of the query that each held invoice raises.
+
+    The first hold opens the query; a later ``resolves`` status resolves it, a
+    later hold opens it again and clears who resolved it and when. Any other
+    status is refused and changes nothing. Rows before the first hold belong
+    to no query.
+    """
+    e = distinct_events(events, INVOICE).select("source_id", "seq", "event_time", F.col("invoice.status").alias("_to"))
+    order = Window.partitionBy("source_id").orderBy("seq")
+    opened = F.max(F.coalesce(F.col("_to") == opens, F.lit(False))).over(order)
+    e = e.withColumn("_open", opened)
+    e = e.withColumn("_valid", F.when(F.col("_open") & F.col("_to").isin(opens, *resolves), F.col("_to")))
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    e = e.withColumn("_from", F.last("_valid", ignorenulls=True).over(before)).filter("_open")
+    last = F.max(F.when(F.col("_valid").isNotNull(), F.struct("seq", "_valid", "event_time")))
+    state = e.groupBy("source_id").agg(
+        last.alias("_last"),
+        F.min(F.struct("seq", "event_time"))["event_time"].alias("opened_at"),
+        F.count_if((F.col("_valid") == opens) & F.col("_from").isin(*resolves)).alias("reopened"),
+        F.count_if(F.col("_valid").isNull()).alias("refused"),
+    )
+    resolved = F.col("_last._valid") != opens
+    return state.select(
+        "source_id",
+        F.when(resolved, F.lit("resolved")).otherwise(F.lit("open")).alias("status"),
+        "opened_at",
+        F.when(resolved, F.col("_last._valid")).alias("resolved_by"),
+        F.when(resolved, F.col("_last.event_time")).alias("resolved_at"),
+        "reopened",
+        "refused",
+    )
 
 
 def new_invoice_serials(events: DataFrame, bills: DataFrame) -> DataFrame:
@@ -353,8 +440,6 @@ def receipt_status(events: DataFrame, cumulative: bool = False) -> DataFrame:
         F.col("receipt.qualityStatus").alias("_quality"),
     )
     if cumulative:
-        from pyspark.sql import Window
-
         w = Window.partitionBy("po_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
         r = r.withColumn("_q", F.sum("_q").over(w))
     r = r.withColumn(

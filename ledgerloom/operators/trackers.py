@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import MONEY, nz
-from ledgerloom.functions.text import filled
+from ledgerloom.functions.text import filled, strip
 from ledgerloom.operators.positions import with_position
 
 # Stage ladder, first match wins: (stage, fields whose filling reaches it).
@@ -79,6 +79,32 @@ def tracker_stage(trackers: DataFrame) -> DataFrame:
     )
 
 
+def normalize_trackers(trackers: DataFrame) -> DataFrame:
+    """Clean requisition rows: trimmed text, numbers filled with 0, the stage derived.
+
+    An empty description takes that of the first line. Rows are never
+    dropped: ``accepted`` is false for one with neither lines nor a
+    requisition number, which requests nothing.
+    """
+    first = F.coalesce(F.get("lines", F.lit(0))["description"], F.lit(""))
+    described = F.when(F.coalesce("description", F.lit("")) == "", first).otherwise(F.col("description"))
+
+    def text(*names: str) -> list[Column]:
+        return [strip(F.coalesce(n, F.lit(""))).alias(n) for n in names]
+
+    def number(*names: str) -> list[Column]:
+        return [nz(F.col(n)).cast(trackers.schema[n].dataType).alias(n) for n in names]
+
+    lines = F.coalesce(F.size("lines"), F.lit(0))
+    return trackers.select(
+        "id", *text("team_name", "head_name"), strip(described).alias("description"), *text("mr_no", "vendor_name", "po_no"),
+        *number("po_value_with_tax"), *text("invoice_number"),
+        *number("invoice_qty", "material_received_qty", "basic_amount", "total_amount_certified_by_qs"),
+        stage_of(trackers).alias("workflow_status"),
+        ((lines > 0) | filled(F.col("mr_no"))).alias("accepted"),
+    )
+
+
 def live_trackers(trackers: DataFrame) -> DataFrame:
     return trackers.filter(F.col("is_deleted") == F.lit(False))
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators import indents as ops
+from ledgerloom.operators.inventory import indent_issues
+from ledgerloom.plans.sqltext import strip_sql
 from ledgerloom.session import new_work_dir
 from ledgerloom.sources.publish import publish, read_published
 from ledgerloom.sources.tables import Tables
@@ -43,6 +45,21 @@ def partial_approval_split(spark: SparkSession, folder: str) -> DataFrame:
     return ops.split_partial_approvals(Tables(spark, folder).indent_log)
 
 
+def indent_line_approvals(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.line_approvals(Tables(spark, folder).indent_log)
+
+
+def indent_decisions(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.decision_state(Tables(spark, folder).indent_log)
+
+
+def requisition_fulfilment(spark: SparkSession, folder: str) -> DataFrame:
+    """Requested, approved and issued quantity of every requisitioned item."""
+    t = Tables(spark, folder)
+    log = t.indent_log
+    return ops.fulfilment(ops.line_approvals(log), indent_issues(t.stock_items, t.stock_moves, log), ops.approval_state(log))
+
+
 KEY_CONFLICTS_SQL = """
 WITH r AS (SELECT seq, indent_no FROM indent_log WHERE action = 'raise')
 SELECT seq, indent_no, seq = min(seq) OVER (PARTITION BY indent_no) AS accepted,
@@ -136,3 +153,47 @@ SELECT indent_no, line_id, 'balance', requested - approved, NULL, 'Pending', '[B
 FROM j WHERE approved > 0 AND approved < requested
 """
 )
+
+INDENT_LINE_APPROVALS_SQL = (
+    "WITH"
+    + _FIRST_RAISE
+    + """,
+r AS (SELECT indent_no, unnest(items) AS i, generate_subscripts(items, 1) AS n FROM f),
+c AS (
+  SELECT indent_no, seq, actor, action_date, unnest(items) AS i, generate_subscripts(items, 1) AS n
+  FROM indent_log WHERE action = 'stores_check'),
+l AS (
+  SELECT indent_no, i.line_id AS line_id, actor, action_date, i.qty AS qty,
+    row_number() OVER (PARTITION BY indent_no, i.line_id ORDER BY seq DESC, n DESC) AS k
+  FROM c WHERE i.line_id IS NOT NULL)
+SELECT r.indent_no, CAST(r.n AS INTEGER) AS line_no, r.i.line_id AS line_id, r.i.item_code AS item_code, r.i.qty AS requested_qty,
+  coalesce(l.qty, 0) AS approved_qty, l.k IS NOT NULL AS checked, l.actor AS checked_by, l.action_date AS checked_date
+FROM r LEFT JOIN l ON l.k = 1 AND l.indent_no = r.indent_no AND l.line_id = r.i.line_id
+"""
+)
+
+INDENT_DECISIONS_SQL = f"""
+WITH k AS (SELECT DISTINCT indent_no FROM indent_log WHERE action = 'raise'),
+d AS (
+  SELECT indent_no, seq, action, created_at AS t,
+    CASE WHEN coalesce({strip_sql('actor')}, '') = '' THEN 'Administrator' ELSE {strip_sql('actor')} END AS who,
+    {strip_sql("coalesce(nullif(remarks, ''), 'Rejected by purchase manager.')")} AS why
+  FROM indent_log WHERE action IN ('pm_approve', 'md_approve', 'reject', 'raise_po')),
+v AS (
+  SELECT indent_no, arg_max(action, seq) AS last,
+    arg_max(action, seq) FILTER (WHERE action IN ('md_approve', 'reject')) AS verdict,
+    arg_max_null(who, seq) FILTER (WHERE action IN ('md_approve', 'reject')) AS who,
+    arg_max_null(t, seq) FILTER (WHERE action IN ('md_approve', 'reject')) AS t,
+    arg_max_null(why, seq) FILTER (WHERE action = 'reject') AS why,
+    arg_max_null(who, seq) FILTER (WHERE action = 'pm_approve') AS escalated_by,
+    arg_max_null(t, seq) FILTER (WHERE action = 'pm_approve') AS escalated_on,
+    arg_max_null(t, seq) FILTER (WHERE action = 'raise_po') AS po_on
+  FROM d GROUP BY indent_no)
+SELECT k.indent_no,
+  CASE last WHEN 'pm_approve' THEN 'Escalated' WHEN 'md_approve' THEN 'Approved' WHEN 'reject' THEN 'Rejected'
+    WHEN 'raise_po' THEN 'PO Raised' ELSE 'Pending' END AS status,
+  CASE WHEN verdict = 'md_approve' THEN who END AS approved_by, CASE WHEN verdict = 'md_approve' THEN t END AS approved_on,
+  CASE WHEN verdict = 'reject' THEN who END AS rejected_by, CASE WHEN verdict = 'reject' THEN t END AS rejected_on,
+  CASE WHEN verdict = 'reject' THEN why END AS reject_reason, escalated_by, escalated_on, po_on
+FROM k LEFT JOIN v USING (indent_no)
+"""

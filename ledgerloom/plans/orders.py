@@ -8,8 +8,16 @@ after the tables; the test suite runs them in DuckDB and compares.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerloom.operators import indents
 from ledgerloom.operators import orders as ops
+from ledgerloom.operators.intake import post_orders
+from ledgerloom.operators.purchasing import vendor_prices
+from ledgerloom.plans.lines import PO_TOTALS_SQL
+from ledgerloom.plans.sqltext import strip_sql
+from ledgerloom.session import new_work_dir
+from ledgerloom.sources.publish import publish, read_published
 from ledgerloom.sources.tables import Tables
 
 MATCH_TOLERANCE = 2
@@ -56,6 +64,28 @@ def duplicate_receipts(spark: SparkSession, folder: str) -> DataFrame:
     return ops.duplicate_receipts(Tables(spark, folder).grn_entries)
 
 
+def procure_to_pay_trace(spark: SparkSession, folder: str) -> DataFrame:
+    """Every order followed from its requisitions to payment."""
+    t = Tables(spark, folder)
+    raised = indents.first_raises(t.indent_log).select("indent_no", F.col("action_date").alias("requested_date"))
+    requests = indents.approval_state(t.indent_log).join(raised, "indent_no").select("po_number", "requested_date")
+    return ops.order_trace(t.purchase_orders, requests, t.grn_entries, t.bills, t.bill_updates)
+
+
+def order_intake(spark: SparkSession, folder: str) -> DataFrame:
+    """Post every order into an empty register; accepted and rejected orders are published apart."""
+    outcomes, accepted, rejected = post_orders(Tables(spark, folder).purchase_orders)
+    tables = {"outcomes": outcomes, "orders": accepted, "rejected": rejected}
+    version, _ = publish(tables, new_work_dir(spark, "order-intake"))
+    return read_published(spark, version, "outcomes")
+
+
+def vendor_price_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """What each vendor has charged for each stock item, cheapest first."""
+    t = Tables(spark, folder)
+    return vendor_prices(t.bills, t.bill_lines)
+
+
 _ROLLUP_CTES = """
 billed AS (
   SELECT po_number, sum(coalesce(total_amount, 0)) AS billed, count(*) AS invoice_count
@@ -208,3 +238,46 @@ SELECT k.id, k.po_number, k.grn_date, k.grn_value, f.duplicate_of
 FROM k JOIN f ON f.po_number = k.po_number AND f.grn_date = k.grn_date AND f.grn_value = k.grn_value
 WHERE k.id <> f.duplicate_of
 """
+
+PROCURE_TO_PAY_TRACE_SQL = """
+WITH k AS (SELECT indent_no, arg_min_null(action_date, seq) AS d FROM indent_log WHERE action = 'raise' GROUP BY indent_no),
+p AS (
+  SELECT indent_no, arg_max_null(po_number, seq) AS po_number FROM indent_log WHERE action = 'raise_po' GROUP BY indent_no),
+i AS (SELECT po_number, count(*) AS indents, min(d) AS requested_date FROM k JOIN p USING (indent_no) GROUP BY po_number),
+g AS (SELECT po_number, min(grn_date) AS first_receipt, sum(grn_value) AS received FROM grn_entries GROUP BY po_number),
+b AS (
+  SELECT po_number, sum(total_amount) AS billed, sum(certified_net) AS certified, sum(paid_amount) AS paid,
+    max(qs_certified_date) AS certified_date, max(payment_date) AS paid_date
+  FROM bills LEFT JOIN bill_updates USING (sl) WHERE is_deleted = false GROUP BY po_number)
+SELECT o.po_number, coalesce(indents, 0) AS indents, requested_date, po_date, first_receipt, certified_date, paid_date,
+  CAST(coalesce(received, 0) AS DECIMAL(18,2)) AS received, CAST(coalesce(billed, 0) AS DECIMAL(18,2)) AS billed,
+  CAST(coalesce(certified, 0) AS DECIMAL(18,2)) AS certified, CAST(coalesce(paid, 0) AS DECIMAL(18,2)) AS paid,
+  CASE WHEN paid_date IS NOT NULL THEN 'Paid' WHEN certified_date IS NOT NULL THEN 'Certified'
+    WHEN b.po_number IS NOT NULL THEN 'Billed' WHEN g.po_number IS NOT NULL THEN 'Received' ELSE 'Ordered' END AS stage,
+  po_date - requested_date AS order_days, first_receipt - po_date AS receipt_days
+FROM purchase_orders o LEFT JOIN i USING (po_number) LEFT JOIN g ON g.po_number = o.po_number LEFT JOIN b ON b.po_number = o.po_number
+"""
+
+VENDOR_PRICE_COMPARISON_SQL = f"""
+WITH l AS (
+  SELECT {strip_sql('l.item_code')} AS item_code, lower({strip_sql('b.vendor')}) AS vendor, l.quantity AS q, l.rate AS r,
+    (TRY_CAST(b.sl AS DECIMAL(38,0)), l.id) AS place
+  FROM bill_lines l JOIN bills b ON b.sl = l.sl
+  WHERE b.is_deleted = false AND l.quantity > 0 AND l.rate > 0),
+g AS (
+  SELECT item_code, vendor, count(*) AS lines, CAST(sum(q) AS DECIMAL(18,4)) AS quantity,
+    sum(CAST(q * 10000 AS HUGEINT) * CAST(r * 10000 AS HUGEINT)) AS s, sum(CAST(q * 10000 AS HUGEINT)) AS n, arg_max(r, place) AS last_rate
+  FROM l WHERE item_code <> '' GROUP BY item_code, vendor),
+a AS (SELECT *, CAST((2 * s + n) // (2 * n) AS DECIMAL(38,4)) / 10000 AS avg_rate FROM g)
+SELECT item_code, vendor, lines, quantity, CAST(avg_rate AS DECIMAL(18,4)) AS avg_rate, last_rate,
+  rank() OVER (PARTITION BY item_code ORDER BY avg_rate) AS price_rank
+FROM a
+"""
+
+ORDER_INTAKE_SQL = f"""
+SELECT o.po_number, coalesce(o.po_number, '') <> '' AND coalesce(o.vendor, '') <> '' AS accepted, o.vendor,
+  CASE WHEN tracker_type = 'wo' THEN 'wo' ELSE 'po' END AS tracker_type, coalesce(nullif(status, ''), 'Active') AS status,
+  coalesce(description, '') AS description, coalesce(site_code, '') AS site_code,
+  coalesce(t.line_count, 0) AS line_count, coalesce(t.creation_value, 0) AS po_value
+FROM purchase_orders o JOIN ({PO_TOTALS_SQL}) t ON t.po_number = o.po_number
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.operators import trackers as ops
 from ledgerloom.plans.sqltext import strip_sql
 from ledgerloom.session import new_work_dir
+from ledgerloom.sources.publish import publish, read_published
 from ledgerloom.sources.tables import Tables
 
 SEARCH_TEXT = "cement"
@@ -32,6 +33,14 @@ def requisition_print_records(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(records.schema).json(out)
 
 
+def tracker_normalisation(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean tracker rows; accepted and rejected ones are published apart."""
+    rows = ops.normalize_trackers(Tables(spark, folder).material_trackers)
+    tables = {"accepted": rows.filter("accepted"), "rejected": rows.filter("NOT accepted")}
+    version, _ = publish(tables, new_work_dir(spark, "tracker-normalisation"))
+    return read_published(spark, version, "accepted").unionByName(read_published(spark, version, "rejected"))
+
+
 def _filled(expr: str) -> str:
     return f"coalesce({strip_sql(expr)}, '') <> ''"
 
@@ -74,3 +83,21 @@ WITH m AS (
     OR len(list_filter(lines, lambda l: lower(l.description) LIKE '%cement%')) > 0))
 SELECT id, tracker_no, row_number() OVER (ORDER BY id DESC) AS position FROM m
 """
+
+
+def _clean(column: str) -> str:
+    text = f"coalesce({column}, '')"
+    return f"{strip_sql(text)} AS {column}"
+
+
+TRACKER_NORMALISATION_SQL = f"""
+WITH t AS (
+  SELECT * REPLACE (CASE WHEN coalesce(description, '') = '' THEN coalesce(lines[1].description, '') ELSE description END AS description)
+  FROM material_trackers)
+SELECT id, {_clean('team_name')}, {_clean('head_name')}, {_clean('description')}, {_clean('mr_no')}, {_clean('vendor_name')},
+  {_clean('po_no')}, coalesce(po_value_with_tax, 0) AS po_value_with_tax, {_clean('invoice_number')},
+  coalesce(invoice_qty, 0) AS invoice_qty, coalesce(material_received_qty, 0) AS material_received_qty,
+  coalesce(basic_amount, 0) AS basic_amount, coalesce(total_amount_certified_by_qs, 0) AS total_amount_certified_by_qs,
+  s.stage AS workflow_status, coalesce(len(lines), 0) > 0 OR {_filled('mr_no')} AS accepted
+FROM t JOIN ({TRACKER_STAGE_SQL}) s USING (id)
+"""

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerloom.plans import indents, masters, text, trackers
+from ledgerloom.operators import indents as operators
+from ledgerloom.plans import indents, masters, orders, stock, text, trackers
 from tests.oracle import assert_same
 
 CASES = [
@@ -13,6 +14,13 @@ CASES = [
     (indents.indent_intake, indents.INDENT_INTAKE_SQL),
     (indents.indent_register, indents.INDENT_REGISTER_SQL),
     (indents.partial_approval_split, indents.PARTIAL_APPROVAL_SPLIT_SQL),
+    (indents.indent_line_approvals, indents.INDENT_LINE_APPROVALS_SQL),
+    (indents.indent_decisions, indents.INDENT_DECISIONS_SQL),
+    (orders.procure_to_pay_trace, orders.PROCURE_TO_PAY_TRACE_SQL),
+    (orders.order_intake, orders.ORDER_INTAKE_SQL),
+    (orders.vendor_price_comparison, orders.VENDOR_PRICE_COMPARISON_SQL),
+    (stock.stock_master_refresh, stock.STOCK_MASTER_REFRESH_SQL),
+    (trackers.tracker_normalisation, trackers.TRACKER_NORMALISATION_SQL),
     (trackers.tracker_stage, trackers.TRACKER_STAGE_SQL),
     (trackers.tracker_summary, trackers.TRACKER_SUMMARY_SQL),
     (trackers.tracker_search, trackers.TRACKER_SEARCH_SQL),
@@ -29,3 +37,25 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sf001, sql)
+
+
+def test_fulfilment_balances(spark):
+    """One indent: a line approved and partly issued, an issue never approved, an item without a code."""
+    approvals = spark.createDataFrame(
+        [("I1", "A", 10.0, 8.0), ("I1", None, 3.0, 0.0), ("I1", None, 1.0, 1.0)],
+        "indent_no string, item_code string, requested_qty double, approved_qty double",
+    )
+    issues = spark.createDataFrame(
+        [("I1", "A", 5), ("I1", "B", 2), ("", "A", 9), (None, "A", 9)], "indent_no string, item_code string, qty_issued int"
+    )
+    state = spark.createDataFrame([("I1", "PO Raised", "P1")], "indent_no string, status string, po_number string")
+    rows = operators.fulfilment(approvals, issues, state).collect()
+    got = {r.item_code: tuple(int(x) for x in r[2:7]) for r in rows}
+    assert got == {"A": (10, 8, 5, 3, 0), "B": (0, 0, 2, 0, 2), None: (4, 1, 0, 1, 0)}
+    assert {(r.status, r.po_number) for r in rows} == {("PO Raised", "P1")}
+
+
+def test_fulfilment_conserves_quantity(spark, sf0001):
+    rows = indents.requisition_fulfilment(spark, sf0001).collect()
+    assert sum(r.approved + r.unapproved_issue for r in rows) == sum(r.issued + r.to_issue for r in rows)
+    assert sum(r.issued for r in rows) > 0

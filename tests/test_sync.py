@@ -20,6 +20,8 @@ CASES = [
     (sync.receipt_status, sync.RECEIPT_STATUS_SQL),
     (sync.lifecycle_status, sync.LIFECYCLE_STATUS_SQL),
     (sync.record_validation, sync.RECORD_VALIDATION_SQL),
+    (sync.invoice_feed_reconcile, sync.INVOICE_FEED_RECONCILE_SQL),
+    (sync.invoice_request_states, sync.INVOICE_REQUEST_STATES_SQL),
 ]
 
 
@@ -32,8 +34,12 @@ def money(x) -> Decimal:
     return Decimal(repr(x)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
 
 
-def replay_sync(bills: list[dict], events: list[dict], sites: list[dict]) -> dict:
-    """Apply invoice events one at a time, as the tracker does on each push."""
+SPLIT = {"cgst_pct": "cgstPct", "cgst_amt": "cgstAmt", "sgst_pct": "sgstPct", "sgst_amt": "sgstAmt",
+         "igst_pct": "igstPct", "igst_amt": "igstAmt"}
+
+
+def replay_sync(bills: list[dict], events: list[dict], sites: list[dict], after: dict | None = None) -> dict:
+    """Apply invoice events one at a time, as the tracker does on each push; ``after`` receives the next bills."""
     bills = {b["sl"]: dict(b) for b in bills}
     seen: set = set()
     out = {}
@@ -65,14 +71,18 @@ def replay_sync(bills: list[dict], events: list[dict], sites: list[dict]) -> dic
             b["basic_amount"] = basic if basic > 0 else b["basic_amount"]
             b["total_amount"] = total if total > 0 else b["total_amount"]
             b["remarks"] = remarks
+            b.update({c: money(d[f]) for c, f in SPLIT.items() if (d[f] or 0) > 0})
             out[d["id"]] = (b["sl"], out.get(d["id"], (None, "updated"))[1], b)
         else:
             sl = str(max(int(s) for s in bills) + 1)
             b = {"sl": sl, "vendor": d["vendorName"] or "Unknown", "po_number": d["poNumber"] or d["poId"] or "",
                  "inv_number": d["invNumber"] or d["id"], "basic_amount": basic, "total_amount": total,
-                 "remarks": remarks, "project_id": project(d["projectName"]), "is_deleted": False, "source_ref": d["id"]}
+                 "remarks": remarks, "project_id": project(d["projectName"]), "is_deleted": False, "source_ref": d["id"],
+                 **{c: money(d[f] or 0) for c, f in SPLIT.items()}}
             bills[sl] = b
             out[d["id"]] = (sl, "inserted", b)
+    if after is not None:
+        after.update(bills)
     return {k: (sl, action, b["vendor"], b["po_number"], b["inv_number"], b["basic_amount"], b["total_amount"],
                 b["remarks"], b["project_id"]) for k, (sl, action, b) in out.items()}
 
@@ -89,6 +99,34 @@ def test_invoice_sync_equals_replay(spark, sf001):
     assert not bad, [(got[k], want[k]) for k in bad[:3]]
 
 
+def test_next_bills_equal_replay(spark, sf001):
+    tables = [pq.read_table(f"{sf001}/{t}.parquet").to_pylist() for t in ("bills", "sync_events", "sites")]
+    want: dict = {}
+    synced = replay_sync(*tables, after=want)
+    columns = ["source_ref", "vendor", "po_number", "inv_number", "basic_amount", "total_amount", "remarks", "project_id",
+               "is_deleted", *SPLIT]
+    rows = sync.invoice_sync_changes(spark, sf001).collect()
+    assert {r.sl: [r[c] for c in columns] for r in rows} == {sl: [b[c] for c in columns] for sl, b in want.items()}
+    changes = {sl: action for sl, action, *_ in synced.values()}
+    assert all(r.change == changes.get(r.sl, "kept") for r in rows)
+
+
+def test_grades_before_and_after_the_sync(spark, sf001):
+    """Before equals the match over the stored bills, after the match over the synced ones."""
+    from ledgerloom.operators.orders import three_way_match
+    from ledgerloom.sources.tables import Tables
+
+    t = Tables(spark, sf001)
+    before, after = (
+        {r.po_number: (r.billed, r.overall) for r in three_way_match(t.purchase_orders, b, t.grn_entries).collect()}
+        for b in (t.bills, sync.next_bills(spark, sf001))
+    )
+    rows = sync.sync_and_match(spark, sf001).collect()
+    assert {r.po_number: (r.billed_before, r.overall_before) for r in rows} == before
+    assert {r.po_number: (r.billed_after, r.overall_after) for r in rows} == after
+    assert any(r.invoices_after > r.invoices_before for r in rows)
+
+
 INVOICE_FIELDS = [
     "id", "poId", "poNumber", "grnId", "vendorName", "material", "amount", "basicAmount", "gstAmount",
     "totalAmount", "cgstPct", "cgstAmt", "sgstPct", "sgstAmt", "igstPct", "igstAmt", "invNumber", "invDate",
