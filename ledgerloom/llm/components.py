@@ -12,9 +12,10 @@ def components(links: DataFrame) -> DataFrame:
     """(node, label) for every node of ``links`` (a, b); the label is the smallest node it reaches.
 
     Each round takes the smallest label among a node's neighbours and then the label of that label,
-    so the number of rounds grows with the logarithm of the longest path.
+    so the number of rounds grows with the logarithm of the longest path. Every round reads ``links``:
+    pass a saved table rather than one that is still to be computed.
     """
-    both = saved(links.select("a", "b").union(links.select("b", "a")).where("a <> b").distinct(), "components")
+    both = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).where("a <> b")
     labels = saved(both.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("label")), "components")
     while True:
         near = both.join(labels, F.col("b") == F.col("node")).groupBy("a").agg(F.min("label").alias("near"))

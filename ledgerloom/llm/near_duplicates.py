@@ -227,7 +227,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
     lists = saved(lists.where("least < last").drop("last", "least"), "near-duplicates")
     light = lists.where("sure AND class <> low.class AND (NOT uneven OR low.size < size)")
-    links = light.select(F.col("low.class").alias("a"), F.col("class").alias("b")).distinct()
+    links = saved(light.select(F.col("low.class").alias("a"), F.col("class").alias("b")).distinct(), "near-duplicates")
     lists = lists.where("NOT sure").select("key", "class", "size", "place")
     sets = sets_of(docs, lists.select("class").distinct())
     labels = components(links)
