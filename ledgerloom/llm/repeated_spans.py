@@ -5,7 +5,9 @@ sort takes the digits of a window in an order of its own. The first digit is the
 the GRAM bytes in it with the lowest hash. It is the same wherever the window stands, and some
 seventeen neighbouring windows share it, so one row stands for all of them. Anchors that a single
 document has leave after this first pass. The second pass tells the windows around the others apart
-by their remaining bytes and finds the first document of each.
+by their remaining bytes and finds the first document of each. Rows of one anchor meet in one task
+for that, unless the anchor is busy, as in a phrase that many documents have: its windows are then
+dealt out one by one, by all their bytes.
 """
 
 from __future__ import annotations
@@ -26,6 +28,9 @@ SPOTS = DEPTH - GRAM + 1  # places of an anchor in a window
 PLACE_BITS = np.uint64(28)
 FILTER_WORDS = 1 << 20  # of 64 bits: 8 MB, whatever the corpus
 MOST_ROWS = 200_000
+BUSY_ROWS = 20_000  # an anchor that stands in more places is busy
+ONE_WINDOW = -1  # in place of an anchor's spot: the row asks for a single window
+FOUND = "gram long, doc_id long, row long, start long, bits long, anchor long, around binary"
 
 
 def rolling(data: np.ndarray, size: int) -> np.ndarray:
@@ -76,8 +81,22 @@ def anchors(raw: list[bytes]) -> tuple[np.ndarray, ...]:
     return grams[chosen[at]], owner[at], chosen[at], starts[at], starts[last]
 
 
-def shared_anchors(docs: DataFrame) -> np.ndarray:
-    """A filter of fixed size that holds the anchors of two or more documents."""
+def has(bits: np.ndarray, key: np.ndarray) -> np.ndarray:
+    """Which hashes a filter lets pass."""
+    return bits[(key >> 6) % FILTER_WORDS] >> (key & 63) & 1 == 1
+
+
+def earliest(code: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """For each place the smallest id among those with the same code."""
+    order = np.lexsort((ids, code))
+    new = np.concatenate([[True], code[order][1:] != code[order][:-1]])
+    out = np.empty(len(ids), np.int64)
+    out[order] = ids[order][np.flatnonzero(new)[np.cumsum(new) - 1]]
+    return out
+
+
+def shared_anchors(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Two filters of fixed size: the anchors of two or more documents, and the busy ones among them."""
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         grams, owner, *_ = anchors([t.encode() for t in batch.column("text").to_pylist()])
@@ -85,85 +104,117 @@ def shared_anchors(docs: DataFrame) -> np.ndarray:
         order = np.lexsort((ids, grams))
         grams, ids = grams[order], ids[order]
         first = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]])) if len(grams) else np.zeros(0, int)
-        last = np.concatenate([first[1:], [len(grams)]])[: len(first)] - 1
-        return pa.record_batch([pa.array(x) for x in (grams[first].view(np.int64), ids[first], ids[last])], ["gram", "low", "high"])
+        after = np.concatenate([first[1:], [len(grams)]])[: len(first)]
+        columns = grams[first].view(np.int64), ids[first], ids[after - 1], after - first
+        return pa.record_batch([pa.array(x) for x in columns], ["gram", "low", "high", "places"])
 
-    found = per_slice(docs, work, "gram long, low long, high long")
-    shared = found.groupBy("gram").agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low < high")
+    found = per_slice(docs, work, "gram long, low long, high long, places long")
+    ends = F.min("low").alias("low"), F.max("high").alias("high"), F.sum("places").alias("places")
+    shared = found.groupBy("gram").agg(*ends).where("low < high")
     word = F.pmod(F.shiftright("gram", 6), F.lit(FILTER_WORDS)).alias("word")
-    filled = shared.groupBy(word).agg(F.bit_or(F.expr("shiftleft(1L, cast(gram & 63 as int))")).alias("bits")).toArrow()
-    bits = np.zeros(FILTER_WORDS, np.int64)
-    bits[filled["word"].to_numpy()] = filled["bits"].to_numpy()
-    return bits
-
-
-def surroundings(docs: DataFrame, shared: np.ndarray) -> DataFrame:
-    """(gram, doc_id, row, place, first, last, around) of every anchor that passes the filter.
-
-    ``around`` has the bytes of all windows with this anchor; first and last say where the windows
-    begin in it. Where an earlier text of the same slice has the same bytes around, the answer is
-    known: ``around`` is then NULL and the anchor goes to any task.
+    bit = F.expr("shiftleft(1L, cast(gram & 63 as int))")
+    busy = F.when(F.col("places") > BUSY_ROWS, bit).otherwise(F.lit(0).cast("long"))
+    filled = shared.groupBy(word).agg(F.bit_or(bit).alias("shared"), F.bit_or(busy).alias("busy")).toArrow()
+    filters = np.zeros((2, FILTER_WORDS), np.int64)
+    for bits, name in zip(filters, ("shared", "busy"), strict=True):
+        bits[filled["word"].to_numpy()] = filled[name].to_numpy()
+    return filters[0], filters[1]
+
+
+def surroundings(docs: DataFrame, filters: tuple[np.ndarray, np.ndarray]) -> DataFrame:
+    """(gram, doc_id, row, start, bits, anchor, around) for the windows of every shared anchor.
+
+    ``bits`` says which windows from ``start`` on a row is about. There are three kinds of rows:
+    all windows of an anchor, with the bytes ``around`` it; one window of a busy anchor, with the
+    window's hash as ``gram``; and windows that an earlier text of the same slice has. The last
+    need no comparison and go to any task.
     """
-    passing = docs.sparkSession.sparkContext.broadcast(shared)
+    passing = docs.sparkSession.sparkContext.broadcast(filters)
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
+        shared, often = passing.value
         raw = [t.encode() for t in batch.column("text").to_pylist()]
         grams, owner, place, first, last = anchors(raw)
         key = grams.view(np.int64)
-        hit = passing.value[(key >> 6) % FILTER_WORDS] >> (key & 63) & 1 == 1
+        hit = has(shared, key)
         key, owner, place, first, last = (x[hit] for x in (key, owner, place, first, last))
         data, ids = b"".join(raw), batch.column("doc_id").to_numpy()[owner]
-        begins = np.cumsum([0, *map(len, raw)])[owner]
-        around = [data[a : b + DEPTH] for a, b in zip(first.tolist(), last.tolist(), strict=True)]
-        earliest: dict[bytes, int] = {}
-        for text, i in zip(around, ids.tolist(), strict=True):
-            earliest[text] = min(i, earliest.get(text, i))
-        known = np.array([earliest[t] < i for t, i in zip(around, ids.tolist(), strict=True)], bool)
-        return pa.record_batch(
-            {
-                "gram": np.where(known, mix(np.arange(len(key), dtype=np.uint64)).view(np.int64), key),
-                "doc_id": ids,
-                "row": batch.column("row").to_numpy()[owner],
-                "start": first - begins,
-                "windows": last - first + 1,
-                "anchor": place - first,
-                "around": pa.array([None if k else t for t, k in zip(around, known, strict=True)], pa.binary()),
-            }
-        )
-
-    return per_slice(docs, work, "gram long, doc_id long, row long, start long, windows long, anchor long, around binary")
-
-
-def repeated(rows: pa.Table) -> pa.RecordBatch:
+        rows, starts = batch.column("row").to_numpy()[owner], first - np.cumsum([0, *map(len, raw)])[owner]
+        anywhere = mix((rows + starts).view(np.uint64)).view(np.int64)
+        busy = has(often, key)
+
+        def part(at: np.ndarray, gram: np.ndarray, bits: np.ndarray, anchor: np.ndarray, around: pa.Array) -> pa.RecordBatch:
+            columns = [*map(pa.array, (gram, ids[at], rows[at], starts[at], bits, anchor)), around]
+            return pa.record_batch(columns, ["gram", "doc_id", "row", "start", "bits", "anchor", "around"])
+
+        at = np.flatnonzero(~busy)
+        around = [data[a : b + DEPTH] for a, b in zip(first[at].tolist(), last[at].tolist(), strict=True)]
+        lowest_id: dict[bytes, int] = {}
+        for text, i in zip(around, ids[at].tolist(), strict=True):
+            lowest_id[text] = min(i, lowest_id.get(text, i))
+        known = np.array([lowest_id[t] < i for t, i in zip(around, ids[at].tolist(), strict=True)], bool)
+        asked = pa.array([None if k else t for t, k in zip(around, known, strict=True)], pa.binary())
+        bits = (np.int64(1) << (last - first + 1)[at]) - 1
+        parts = [part(at, np.where(known, anywhere[at], key[at]), bits, (place - first)[at], asked)]
+
+        at = np.flatnonzero(busy)
+        if len(at):
+            count = (last - first + 1)[at]
+            begins = np.cumsum(count) - count
+            which = np.repeat(at, count)
+            window = np.arange(len(which)) - np.repeat(begins, count)
+            code = mix(rolling(np.frombuffer(data, np.uint8), DEPTH)[first[which] + window]).view(np.int64)
+            known, bits = earliest(code, ids[which]) < ids[which], np.int64(1) << window
+            settled = np.add.reduceat(np.where(known, bits, 0), begins)
+            at, settled = at[settled != 0], settled[settled != 0]
+            parts.append(part(at, anywhere[at], settled, np.zeros(len(at), np.int64), pa.nulls(len(at), pa.binary())))
+            which, code, bits = which[~known], code[~known], bits[~known]
+            parts.append(part(which, code, bits, np.full(len(which), ONE_WINDOW), pa.nulls(len(which), pa.binary())))
+        return pa.concat_batches(parts)
+
+    return per_slice(docs, work, FOUND)
+
+
+def repeated(rows: pa.Table) -> pa.Table:
     """Which windows of whole groups of one anchor stand in an earlier document, as bits."""
-    gram, doc_id = rows["gram"].to_numpy(), rows["doc_id"].to_numpy()
-    windows, anchor = rows["windows"].to_numpy(), rows["anchor"].to_numpy()
-    bits = (np.int64(1) << windows) - 1  # a NULL stands for windows that are all known to repeat
-    asked = np.flatnonzero(rows["around"].is_valid().to_numpy())
-    if len(asked):
-        width = SPOTS - 1 + DEPTH
-        text = b"".join(t.ljust(width, b"\0") for t in rows["around"].take(pa.array(asked)).to_pylist())
-        codes = rolling(np.frombuffer(text, np.uint8).reshape(-1, width), DEPTH)
-        which, window = np.nonzero(np.arange(codes.shape[1]) < windows[asked][:, None])
-        # Equal windows have the same anchor at the same spot and the same bytes.
-        spot = (anchor[asked][which] - window).astype(np.uint64)
-        code = mix(codes[which, window] + mix(gram[asked][which].view(np.uint64) + spot))
-        ids = doc_id[asked][which]
-        order = np.lexsort((ids, code))
-        new = np.concatenate([[True], code[order][1:] != code[order][:-1]])
-        earliest = np.empty(len(ids), np.int64)
-        earliest[order] = ids[order][np.flatnonzero(new)[np.cumsum(new) - 1]]
-        bits[asked] = 0
-        np.bitwise_or.at(bits, asked[which], (earliest < ids).astype(np.int64) << window)
+    gram, doc_id, anchor = (rows[k].to_numpy() for k in ("gram", "doc_id", "anchor"))
+    width = SPOTS - 1 + DEPTH
+    text = b"".join(t.ljust(width, b"\0") for t in rows["around"].to_pylist())
+    codes = rolling(np.frombuffer(text, np.uint8).reshape(-1, width), DEPTH)
+    which, window = np.nonzero(rows["bits"].to_numpy()[:, None] >> np.arange(SPOTS) & 1)
+    # Equal windows have the same anchor at the same spot and the same bytes.
+    spot = (anchor[which] - window).astype(np.uint64)
+    code = mix(codes[which, window] + mix(gram[which].view(np.uint64) + spot))
+    ids = doc_id[which]
+    bits = np.zeros(len(gram), np.int64)
+    np.bitwise_or.at(bits, which, (earliest(code, ids) < ids).astype(np.int64) << window)
     out = rows.select(["doc_id", "row", "start"]).append_column("bits", pa.array(bits))
     return out.filter(pa.array(bits != 0)).combine_chunks()
 
 
 def resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``repeated`` over rows sorted by anchor, without cutting a group."""
-    held = None
+    """The windows that stand in an earlier document, from rows sorted by ``gram`` and ``doc_id``.
+
+    Groups of one anchor are kept whole, and have BUSY_ROWS rows at most. Of a single window only
+    the first row is remembered, which has the smallest id.
+    """
+    held, code, first = None, None, 0
     for batch in batches:
-        part = pa.Table.from_batches([batch])
+        single = batch.column("anchor").to_numpy() == ONE_WINDOW
+        compared = batch.column("around").is_valid().to_numpy(zero_copy_only=False)
+        gone = ~single & ~compared
+        at = np.flatnonzero(single)
+        if len(at):
+            gram, ids = batch.column("gram").to_numpy()[at], batch.column("doc_id").to_numpy()[at]
+            new = np.concatenate([[gram[0] != code], gram[1:] != gram[:-1]])
+            lowest_id = np.concatenate([[first], ids[new]])[np.cumsum(new)]
+            gone[at] = lowest_id < ids
+            code, first = gram[-1], lowest_id[-1]
+        if gone.any():
+            yield batch.select(["doc_id", "row", "start", "bits"]).filter(pa.array(gone))
+        if not compared.any():
+            continue
+        part = pa.Table.from_batches([batch.filter(pa.array(compared))])
         held = part if held is None else pa.concat_tables([held, part])
         if held.num_rows >= MOST_ROWS:
             gram = held["gram"].to_numpy()
@@ -185,7 +236,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     most = (1 << 63) - 1
     given = texts(docs).withColumn("row", F.xxhash64("text"))
     keyed = given.withColumn("doc_id", F.coalesce("doc_id", F.lit(most)))
-    found = surroundings(keyed, shared_anchors(keyed)).repartition("gram").sortWithinPartitions("gram")
+    found = surroundings(keyed, shared_anchors(keyed)).repartition("gram").sortWithinPartitions("gram", "doc_id")
     found = found.mapInArrow(resolve, "doc_id long, row long, start long, bits long")
     spans = found.groupBy("doc_id", "row").agg(F.collect_set(F.struct("start", "bits")).alias("found"))
 

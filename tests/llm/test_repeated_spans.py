@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 from ledgerloom.llm import repeated_spans
 
 
@@ -41,5 +43,19 @@ def test_removed_bytes_equal_looking_up_every_window(spark, no_docs):
     assert repeated_spans.remove_repeats(no_docs).count() == 0
 
 
+def test_a_common_phrase_is_spread_over_many_groups(spark):
+    """Made-up notices: all share a phrase longer than an anchor, most with other words around it."""
+    notice = "All rights reserved by the publisher"
+    rows = [(i, f"{i * 7919 % 100_003:06d} {notice} {i // 2 * 104_729 % 1_000_003:07d}") for i in range(30_000)]
+    rows += [(30_000 + i, f"{text}{'.' * 30}{i}") for i, text in rows[:3_000:3]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    keyed = docs.withColumn("row", F.xxhash64("text"))
+    found = repeated_spans.surroundings(keyed, repeated_spans.shared_anchors(keyed))
+    assert found.groupBy("gram").count().agg(F.max("count")).first()[0] < 5_000
+    done = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in repeated_spans.remove_repeats(docs).collect()}
+    assert done == slowly(rows)
+    assert sum(r[1] > 0 for r in done.values()) == 1_000
+
+
 def test_odd_rows_all_come_back(odd_docs):
     assert repeated_spans.remove_repeats(odd_docs).count() == odd_docs.count()
