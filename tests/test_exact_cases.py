@@ -10,7 +10,7 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import pct_of
-from ledgerloom.operators import changes, lines, sync, trackers
+from ledgerloom.operators import changes, intake, lines, sync, trackers
 from ledgerloom.operators.running import running_totals
 from ledgerloom.sources.attachments import safe_name
 from ledgerloom.streaming.receipt_stock import run_receipt_stock
@@ -111,3 +111,23 @@ def test_a_late_repeat_moves_a_receipt_to_its_first_item(spark, sf0001, tmp_path
         source.rename(feed / f"{number}.parquet")
         rows = run_receipt_stock(spark, str(feed), stock, str(tmp_path / "work")).collect()
     assert sorted((r.source_id, r.item_code, r.balance_qty) for r in rows) == [("G1", "Gravel", D(5)), ("G2", "Gravel", D(10))]
+
+
+def test_imported_bills_keep_every_value(spark):
+    """Made-up spreadsheet row with another number in each column."""
+    amounts = {c: f"{100 + i}.25" for i, c in enumerate((*intake.HEADER_AMOUNTS, *intake.RECORD_AMOUNTS))}
+    row = dict.fromkeys(intake.WIDE_COLUMNS, "x") | amounts | {"cgst_pct": "0.1255", "sgst_pct": "9", "igst_pct": "none"}
+    row |= {"received_date": "03-04-2025", "qs_certified_date": "2025-04-05", "payment_date": "2025-05-06", "tracker_type": "wo"}
+    raw = spark.createDataFrame([Row(seq=1, **row)])
+    existing = spark.createDataFrame([("7",)], "sl string")
+    bills, records, history = (df.collect() for df in intake.import_bills(raw, existing, project=3, dept="accounts"))
+    found = bills[0].asDict() | records[0].asDict()
+    assert {c: str(found[c]) for c in row} == row | {"cgst_pct": "0.1255", "sgst_pct": "9.0000", "igst_pct": "0.0000"}
+    assert (found["sl"], found["project_id"], history[0].action) == ("8", 3, "Imported")
+
+
+def test_imported_tables_have_the_columns_of_the_stored_ones(spark, sf001):
+    raw = spark.createDataFrame([], ", ".join(["seq long", *(f"{c} string" for c in intake.WIDE_COLUMNS)]))
+    stored = [spark.read.parquet(f"{sf001}/{n}.parquet") for n in ("bills", "bill_updates")]
+    for new, old in zip(intake.import_bills(raw, stored[0], project=1), stored, strict=False):
+        assert dict(new.dtypes) == dict(old.dtypes)
