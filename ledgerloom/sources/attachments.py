@@ -1,18 +1,18 @@
-"""Bill attachments: decoding uploads and listing stored files.
+"""Bill attachments: decoding, storing and listing uploads.
 
 Uploads arrive as base64 text, optionally as a data URL
 (``data:<type>;base64,<payload>``). Ingest decodes them with built-in
 functions, sanitises file names, and stores bytes with their metadata in
-Parquet. The inventory lists files under per-bill folders named
-``SL-<serial>`` with the ``binaryFile`` source, without reading contents.
+one table of all bills. The inventory reads only its metadata columns.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.text import is_blank
+from ledgerloom.sources.publish import publish
 
 UNSAFE_CHARACTERS = r"[^a-zA-Z0-9._\-() ]"
 
@@ -43,36 +43,20 @@ def ingest_attachments(uploads: DataFrame) -> tuple[DataFrame, DataFrame]:
         is_blank(F.col("data")).alias("_empty"),
     )
     ok = decoded.filter(F.col("content").isNotNull() & ~F.col("_empty"))
-    stored = ok.select("sl", "name", "type", F.length("content").cast("long").alias("size"), "content")
+    size, now = F.length("content").cast("long").alias("size"), F.current_timestamp().alias("stored_at")
+    stored = ok.select("sl", "name", "type", size, now, "content")
     rejected = decoded.filter(F.col("content").isNull() | F.col("_empty")).select(
         "sl", "name", F.when(F.col("_empty"), F.lit("empty")).otherwise(F.lit("not_base64")).alias("reason")
     )
     return stored, rejected
 
 
-def write_attachment_files(stored: DataFrame, root: str) -> None:
-    """Store each attachment's bytes under ``root/SL-<serial>/``.
-
-    Spark writes through its binary-capable sinks only, so each file is a
-    one-row Parquet file in its bill folder, holding name, type and bytes.
-    """
-    stored.withColumn("_folder", F.concat(F.lit("SL-"), F.col("sl"))).repartition("_folder").write.partitionBy(
-        "_folder"
-    ).parquet(root)
+def store_attachments(uploads: DataFrame, root: str) -> str:
+    """Publish the tables ``attachments`` and ``rejected`` together under ``root``; returns the version's folder."""
+    stored, rejected = ingest_attachments(uploads)
+    return publish({"attachments": stored, "rejected": rejected}, root)[0]
 
 
-def attachment_inventory(spark: SparkSession, root: str) -> DataFrame:
-    """Per ``SL-<serial>`` folder, each file's name, size and modification time."""
-    files = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(root)
-        .select("path", "length", "modificationTime")
-    )
-    serial = F.regexp_extract(F.col("path"), r"SL-([^/]+)/[^/]+$", 1)
-    return files.filter(serial != "").select(
-        serial.alias("sl"),
-        F.regexp_extract(F.col("path"), r"([^/]+)$", 1).alias("name"),
-        F.col("length").alias("size"),
-        F.col("modificationTime").alias("modified_at"),
-    )
+def attachment_inventory(attachments: DataFrame) -> DataFrame:
+    """Serial of the bill, name, type, size and time of storing of each attachment; contents are not read."""
+    return attachments.select("sl", "name", "type", "size", "stored_at")

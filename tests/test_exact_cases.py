@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.money import pct_of
 from ledgerloom.operators import changes, intake, lines, sync, trackers
 from ledgerloom.operators.running import running_totals
-from ledgerloom.sources.attachments import safe_name
+from ledgerloom.sources.attachments import attachment_inventory, safe_name, store_attachments
+from ledgerloom.sources.publish import read_published
 from ledgerloom.streaming.receipt_stock import run_receipt_stock
 
 LINE = "sl_no int, description string, uom string, quantity decimal(18,4), rate decimal(18,4), amount decimal(18,2), "
@@ -131,3 +132,18 @@ def test_imported_tables_have_the_columns_of_the_stored_ones(spark, sf001):
     stored = [spark.read.parquet(f"{sf001}/{n}.parquet") for n in ("bills", "bill_updates")]
     for new, old in zip(intake.import_bills(raw, stored[0], project=1), stored, strict=False):
         assert dict(new.dtypes) == dict(old.dtypes)
+
+
+def test_attachments_are_stored_and_listed_one_by_one(spark, tmp_path):
+    """Made-up uploads: two files of one bill, one of another, and one that is not base64."""
+    rows = [("1", "a.txt", "text/plain", "aGVsbG8="), ("1", "dir/b?.bin", "", "data:image/png;base64,AAEC"), ("2", "a.txt", "", "aGk=")]
+    uploads = spark.createDataFrame([*rows, ("2", "bad", "", "*")], "sl string, name string, type string, data string").coalesce(1)
+    version = store_attachments(uploads, str(tmp_path))
+    stored, rejected = (read_published(spark, version, n) for n in ("attachments", "rejected"))
+    assert {(r.sl, r.name): bytes(r.content) for r in stored.collect()} == {
+        ("1", "a.txt"): b"hello", ("1", "b_.bin"): b"\0\1\2", ("2", "a.txt"): b"hi",
+    }
+    listed = sorted(attachment_inventory(stored).collect())
+    assert [r[:4] for r in listed] == [("1", "a.txt", "text/plain", 5), ("1", "b_.bin", "image/png", 3), ("2", "a.txt", "", 2)]
+    assert all(r.stored_at for r in listed)
+    assert [(r.name, r.reason) for r in rejected.collect()] == [("bad", "not_base64")]
