@@ -64,10 +64,13 @@ class Model:
 
 
 def summary(odds: np.ndarray) -> tuple[float, float, float]:
-    """What the words say together: a constant, the surest word, and how many words are toxic."""
+    """What the words say together: a constant, the surest word, and how many words are toxic.
+
+    Only words that are likelier toxic than not count: clean ones would add up with the length of the text.
+    """
     if not len(odds):
         return 1.0, -1.0, 0.0
-    return 1.0, float(np.clip(odds.max(), -8, 8)) / 8, float(np.log1p((1 / (1 + np.exp(-odds))).sum()))
+    return 1.0, float(np.clip(odds.max(), -8, 8)) / 8, float(np.log1p((1 / (1 + np.exp(-odds[odds > 0]))).sum()))
 
 
 def evidence(docs: list[tuple[str, int]]) -> dict[str, float]:

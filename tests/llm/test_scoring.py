@@ -82,3 +82,13 @@ def test_toxic_words_are_found_in_new_texts(spark, no_docs):
     by_id = dict(fresh)
     assert {by_id[r.doc_id][s.start : s.end] for r in rows for s in r.spans} == {"zorgface", "blurghead"}
     assert toxicity.score_toxicity(no_docs, model).count() == 0
+
+
+def test_length_alone_does_not_make_a_text_toxic():
+    """Made-up texts of several megabytes, one of them with a few toxic words."""
+    rng = random.Random(6)
+    model = toxicity.fit([(made_up(rng, i % 2 == 0), int(i % 2 == 0)) for i in range(600)])
+    clean = " ".join(made_up(rng, False) for _ in range(20_000))
+    odds = toxicity.word_odds(model, [clean, f"{clean} {made_up(rng, True)}"])
+    assert len(clean) > 3_000_000
+    assert [model.score(o) >= 0.5 for o in odds] == [False, True]
