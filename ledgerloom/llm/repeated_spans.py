@@ -1,13 +1,11 @@
-"""Removing byte spans that an earlier document already has, by a depth-limited radix sort.
-
-Only the first DEPTH bytes of the suffixes matter: equal ones are exactly the repeated windows. The
-sort takes the digits of a window in an order of its own. The first digit is the window's anchor,
-the GRAM bytes in it with the lowest hash. It is the same wherever the window stands, and some
-seventeen neighbouring windows share it, so one row stands for all of them. Anchors that a single
-document has leave after this first pass. The second pass tells the windows around the others apart
-by their remaining bytes and finds the first document of each. Rows of one anchor meet in one task
-for that, unless the anchor is busy, as in a phrase that many documents have: its windows are then
-dealt out one by one, by all their bytes.
+"""Removing byte spans that an earlier document already has, by grouping equal windows of DEPTH bytes.
+
+A window is first known by its anchor, the GRAM bytes in it with the lowest hash. It is the same
+wherever the window stands, and some seventeen neighbouring windows share it, so one row stands for
+all of them. Anchors that a single document has leave after this first pass. The second pass tells
+the windows around the others apart by a hash of all their bytes and finds the first document of
+each. Rows of one anchor meet in one task for that, unless the anchor is busy, as in a phrase that
+many documents have: its windows are then dealt out one by one.
 """
 
 from __future__ import annotations
