@@ -69,14 +69,22 @@ def per_slice(
     return df.mapInArrow(run, schema)
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, sample: int) -> list[tuple[str, int]]:
-    """(text, label) of at most ``sample`` documents of each class, chosen by a hash of their ids.
+def labelled_rows(docs: DataFrame, labels: DataFrame, column: str, sample: int) -> DataFrame:
+    """Distinct (text, label) of at most ``sample`` ids of each class, chosen by a hash of the ids.
 
-    Rows with a NULL id, text or label are left out, and equal rows count once.
+    Rows with a NULL id, text or label are left out.
     """
     usable = labels.select("doc_id", F.col(column).cast("int").alias("label")).distinct()
     order = F.xxhash64("doc_id"), F.col("doc_id")
     some = [usable.where(F.col("label") == k).orderBy(*order).limit(sample) for k in (0, 1)]
     chosen = F.broadcast(some[0].unionByName(some[1]))  # 2 * sample narrow rows at most
     rows = docs.select("doc_id", "text").join(chosen, "doc_id").where("text IS NOT NULL")
-    return sorted({(r.text, r.label) for r in rows.select("text", "label").collect()})
+    return rows.select("text", "label").distinct()
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, sample: int) -> list[tuple[str, int]]:
+    """``labelled_rows`` in order, on the driver.
+
+    With one text per id, they take at most 2 * ``sample`` times the bytes of the longest labelled text.
+    """
+    return sorted((r.text, r.label) for r in labelled_rows(docs, labels, column, sample).collect())

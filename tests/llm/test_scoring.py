@@ -8,7 +8,7 @@ from collections import defaultdict
 
 import numpy as np
 
-from ledgerloom.llm import crf, line_quality, toxicity
+from ledgerloom.llm import common, crf, line_quality, toxicity
 
 
 def test_chain_equals_enumeration():
@@ -84,6 +84,13 @@ def test_toxic_words_are_found_in_new_texts(spark, no_docs):
     assert toxicity.score_toxicity(no_docs, model).count() == 0
 
 
+def test_repeated_documents_are_sampled_once(spark):
+    docs = spark.createDataFrame([(1, "same")] * 500 + [(2, "other"), (3, None)], "doc_id long, text string").repartition(4)
+    labels = spark.createDataFrame([(1, 1), (2, 0), (3, 0)], "doc_id long, toxic int")
+    assert common.labelled_rows(docs, labels, "toxic", 10).count() == 2
+    assert common.labelled_sample(docs, labels, "toxic", 10) == [("other", 0), ("same", 1)]
+
+
 def test_length_alone_does_not_make_a_text_toxic():
     """Made-up texts of several megabytes, one of them with a few toxic words."""
     rng = random.Random(6)
