@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerloom.session import new_work_dir
 
 SLICE_BYTES = 4 << 20
+WHITE = re.compile(rb"[ \t\n\v\f\r]")
 
 
 def saved(df: DataFrame, purpose: str) -> DataFrame:
@@ -88,3 +90,13 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, sample: int
     With one text per id, they take at most 2 * ``sample`` times the bytes of the longest labelled text.
     """
     return sorted((r.text, r.label) for r in labelled_rows(docs, labels, column, sample).collect())
+
+
+def word_blocks(raw: bytes, size: int = 1 << 20) -> Iterator[list[bytes]]:
+    """The words of a text between ASCII white space, in order and some ``size`` bytes at a time."""
+    start, view = 0, memoryview(raw)
+    while start < len(raw):
+        cut = WHITE.search(raw, start + size)
+        end = cut.start() if cut else len(raw)
+        yield bytes(view[start:end]).split()
+        start = end
