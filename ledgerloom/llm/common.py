@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow as pa
@@ -14,17 +15,30 @@ from pyspark.sql import functions as F
 
 from ledgerloom.session import new_work_dir
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 WHITE = re.compile(rb"[ \t\n\v\f\r]")
 
 
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Let Spark delete the shuffle files of each query that runs inside as soon as it has ended."""
+    before = spark.conf.get(CLEAN_UP, "false")
+    spark.conf.set(CLEAN_UP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(CLEAN_UP, before)
+
+
 def saved(df: DataFrame, purpose: str) -> DataFrame:
     """Write a table to the shared work folder and read it back.
 
     Later stages then read one fixed copy that survives lost executors.
     """
     path = new_work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    with shuffles_removed(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -5,17 +5,24 @@ once. Each round splits the groups by their next bytes and counts the parts; a p
 member is unique and leaves. Rounds take 16 times more bytes each, so even very long copies need a
 few rounds. Counts are combined before each shuffle, and the join that hands them back can split a
 busy key, so a text with any number of copies never meets in one task. No digest decides equality.
+
+A filter of fixed size holds the first parts that several texts share. Texts that it doesn't know are
+unique and stay where they are; the filter may let others pass, which later rounds then single out.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.common import saved
+from ledgerloom.llm.common import saved, shuffles_removed
 
+FILTER_WORDS = 1 << 20  # of 64 bits: 8 MB, whatever the corpus
 FIRST_BYTES = 32
 GROWTH = 16
 
@@ -29,16 +36,40 @@ def counted(rows: DataFrame, key: list[str], *more: Column) -> DataFrame:
     return rows.join(parts, key, "left")
 
 
+def known_to(keys: DataFrame) -> Callable[[Column], Column]:
+    """A test whether a key (long) may be among ``keys``; it never denies one that is."""
+    word = F.pmod(F.shiftright("key", 6), F.lit(FILTER_WORDS)).alias("word")
+    bit = F.expr("shiftleft(1L, cast(key & 63 as int))")
+    with shuffles_removed(keys.sparkSession):
+        filled = keys.groupBy(word).agg(F.bit_or(bit).alias("bits")).toArrow()
+    bits = np.zeros(FILTER_WORDS, np.int64)
+    bits[filled["word"].to_numpy()] = filled["bits"].to_numpy()
+    passing = keys.sparkSession.sparkContext.broadcast(bits)
+
+    @F.pandas_udf("boolean")
+    def test(key: pd.Series) -> pd.Series:
+        own = key.to_numpy()
+        return pd.Series(passing.value[(own >> 6) % FILTER_WORDS] >> (own & 63) & 1 == 1)
+
+    return test
+
+
 def resolve(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """(row, number, best, size): each row packed up, and the id and number of the row that stays."""
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
     text = F.coalesce(F.col("row")[text_col].cast("string"), F.lit("")).cast("binary")
     rows = docs.select(row.alias("row")).withColumn("length", F.octet_length(text))
-    rows = counted(rows.withColumn("digit", F.substring(text, 1, FIRST_BYTES)), ["length", "digit"])
+    rows = rows.withColumn("digit", F.substring(text, 1, FIRST_BYTES))
+    parts = saved(rows.groupBy("length", "digit").agg(F.count("*").alias("n")).where("n > 1"), "copies")
+    first = F.xxhash64("length", "digit").alias("key")
+    marked = rows.withColumn("shared", known_to(parts.select(first))(first))
+    alone = marked.where("NOT shared").withColumn("number", F.lit(0).cast("long"))
+    rows = marked.where("shared").drop("shared").join(parts, ["length", "digit"], "left")
     # Numbers tell repeated rows apart; writing the table fixes them.
     state = saved(rows.withColumn("number", F.monotonically_increasing_id()).drop("digit"), "copies")
     own = F.struct(F.col("row")[id_col].alias("id"), "number")
-    done = [state.where("n IS NULL").select("row", "number", own.alias("best"), F.lit(1).cast("long").alias("size"))]
+    single = alone.select("row", "number").unionByName(state.where("n IS NULL").select("row", "number"))
+    done = [single.select("row", "number", own.alias("best"), F.lit(1).cast("long").alias("size"))]
     state = state.where("n > 1").withColumn("part", F.col("length").cast("long"))
     start, depth = 0, FIRST_BYTES * GROWTH
     while not state.isEmpty():
