@@ -149,17 +149,16 @@ def judge_addresses(pages: DataFrame, model: Model, rules: tuple[Rule, ...] = ()
     NULL address, or one without ``://``, has an empty host and path. Columns of ``pages`` named like
     a result column are replaced by it.
     """
-    host, path = host_of(F.col(f"`{url}`")), path_of(F.col(f"`{url}`"))
-    found, score = rule_of(host, path, rules), unwanted_score(host, path, model)
-    results = {
-        "host": host,
-        "path": path,
-        "rule": found["rule"],
-        "score": score,
-        "verdict": F.coalesce(found["verdict"], F.when(score >= 0.5, "block").otherwise("allow")),
-    }
-    columns = [F.col(f"`{c}`") for c in pages.columns if c not in results]
-    return pages.select(*columns, *[v.alias(k) for k, v in results.items()])
+    results = ("host", "path", "rule", "score", "verdict")
+    own = F.struct(*[F.col(f"`{c}`") for c in pages.columns]).alias("row")
+    address = F.col(f"`{url}`")
+    # Step by step, as a column that is used twice in one step would be worked out twice.
+    parts = pages.select(own, host_of(address).alias("host"), path_of(address).alias("path"))
+    host, path = F.col("host"), F.col("path")
+    judged = parts.select("*", rule_of(host, path, rules).alias("found"), unwanted_score(host, path, model).alias("score"))
+    verdict = F.coalesce("found.verdict", F.when(F.col("score") >= 0.5, "block").otherwise("allow"))
+    columns = [F.col("row")[c].alias(c) for c in pages.columns if c not in results]
+    return judged.select(*columns, "host", "path", F.col("found.rule").alias("rule"), "score", verdict.alias("verdict"))
 
 
 def judged_pages(spark, folder: str) -> DataFrame:
