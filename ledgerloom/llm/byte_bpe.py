@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from ledgerloom.llm.common import per_slice, texts, tokenizer_file
 
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-CACHED_WORDS = 1_000_000
+CACHE_BYTES = 192 << 20
+ENTRY_BYTES = 200  # of a cached word, besides its letters and ids
 NEVER = np.int64(1) << 40
 
 
@@ -74,6 +75,7 @@ class ByteBPE:
         self.merge_keys = keys[order]
         self.merge_ranks = np.array(list(self.ranks.values()), np.int64)[order]
         self.cache: dict[str, bytes] = {}
+        self.cached = 0  # bytes
 
     def greedy(self, word: bytes) -> list[int]:
         """Longest vocabulary entry first, from left to right."""
@@ -150,14 +152,16 @@ class ByteBPE:
         for i in np.unique(owner[inside[bad]]).tolist():
             tokens[i] = self.merged(raw[i])
         self.cache.update((w, np.array(ts, "<u4").tobytes()) for w, ts in zip(new, tokens, strict=True))
+        self.cached += sum(map(len, raw)) + 4 * len(flat) + ENTRY_BYTES * len(new)
 
     def encode(self, many: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit numbers."""
         parts = [self.split_added.split(t) if self.split_added else [t] for t in many]
         words = [[w if w in self.added else WORDS.findall(w) for w in p] for p in parts]
         unseen = set().union(*(w for p in words for w in p if isinstance(w, list)))
-        if len(self.cache) > CACHED_WORDS:
+        if self.cached > CACHE_BYTES:
             self.cache.clear()
+            self.cached = 0
         self.learn(unseen)
         get = self.cache.__getitem__
         return [
@@ -204,20 +208,21 @@ def decode_documents(encoded: DataFrame, file: str, folder: str | None = None) -
 
 
 def round_trip(spark, folder: str) -> DataFrame:
-    """Encode and decode every document; digests of its ids and of the decoded text."""
-    file = "byte_bpe_50k.json"
-    decoded = decode_documents(encode_documents(spark.read.parquet(f"{folder}/documents.parquet"), file), file)
-
-    def digests(batch: pa.RecordBatch) -> pa.RecordBatch:
-        ids = [np.frombuffer(x, "<u4").tolist() for x in batch.column("ids").to_pylist()]
-        sha = lambda s: hashlib.sha256(s.encode()).hexdigest()
-        return pa.record_batch(
-            {
-                "doc_id": batch.column("doc_id"),
-                "n_tokens": pa.array(map(len, ids), pa.int64()),
-                "ids_sha256": pa.array([sha(",".join(map(str, x))) for x in ids]),
-                "decoded_sha256": pa.array(map(sha, batch.column("text").to_pylist())),
-            }
-        )
+    """Encode and decode every document; digests of its ids and of the decoded text.
+
+    Both run in one step, so that a task needs a single worker with the vocabulary.
+    """
+    vocabulary = tokenizer_file(spark, "byte_bpe_50k.json")
+    sha = lambda s: hashlib.sha256(s.encode()).hexdigest()
 
-    return per_slice(decoded, digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def work(batch: pa.RecordBatch) -> pa.RecordBatch:
+        model, rows = load(vocabulary.value), []
+        for encoded in model.encode(batch.column("text").to_pylist()):
+            ids = np.frombuffer(encoded, "<u4").tolist()
+            rows.append((len(ids), sha(",".join(map(str, ids))), sha(model.decode(ids))))
+        n, first, second = zip(*rows, strict=True)
+        columns = [batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(first), pa.array(second)]
+        return pa.record_batch(columns, ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    docs = texts(spark.read.parquet(f"{folder}/documents.parquet"))
+    return per_slice(docs, work, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
