@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.common import per_slice, saved, texts
+from ledgerloom.llm.common import per_slice, saved, shuffles_removed, texts
 from ledgerloom.llm.components import components
 from ledgerloom.llm.shingles import SPREAD, mix, shingle_sets
 
@@ -146,7 +146,8 @@ def sets_of(docs: DataFrame, classes: DataFrame) -> DataFrame:
     """
     word = F.pmod(F.shiftright("class", 6), F.lit(FILTER_WORDS)).alias("word")
     bit = F.expr("shiftleft(1L, cast(class & 63 as int))")
-    filled = classes.groupBy(word).agg(F.bit_or(bit).alias("bits")).toArrow()
+    with shuffles_removed(docs.sparkSession):
+        filled = classes.groupBy(word).agg(F.bit_or(bit).alias("bits")).toArrow()
     bits = np.zeros(FILTER_WORDS, np.int64)
     bits[filled["word"].to_numpy()] = filled["bits"].to_numpy()
     asked = docs.sparkSession.sparkContext.broadcast(bits)
@@ -218,7 +219,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     docs = texts(docs)
     marked = saved(classify(docs), "near-duplicates")
     counts = marked.select(F.explode("repeats").alias("r")).groupBy("r.key").agg(F.sum("r.n").alias("n"))
-    frequent = counts.orderBy(F.desc("n"), "key").limit(FREQUENT).select("key").toArrow()["key"].to_numpy()
+    with shuffles_removed(docs.sparkSession):
+        frequent = counts.orderBy(F.desc("n"), "key").limit(FREQUENT).select("key").toArrow()["key"].to_numpy()
 
     # Lists of a single class are of no use.
     same = Window.partitionBy("key", "sure")

@@ -7,6 +7,7 @@ last of them or a round no longer saves anything. No task ever holds more than M
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterator
 from functools import lru_cache
@@ -18,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.byte_bpe import WORDS, load
+from ledgerloom.llm.byte_bpe import WORDS, byte_letters, load
 from ledgerloom.llm.common import per_slice, saved, texts, tokenizer_file
 
 MOST_ITEMS = 200_000
@@ -28,10 +29,13 @@ NEARLY_FULL = 63 / 64
 @lru_cache(2)
 def fast_encoder(file: bytes) -> tiktoken.Encoding:
     """The vocabulary for tiktoken, which needs ids in the order of the merges."""
-    model = load(file)
-    if any(a >= b for a, b in zip(model.makes, model.makes[1:], strict=False)):
+    spec, letters = json.loads(file), byte_letters()
+    vocab, added = spec["model"]["vocab"], {t["content"]: t["id"] for t in spec["added_tokens"]}
+    made = [vocab["".join(m.split(" ") if isinstance(m, str) else m)] for m in spec["model"]["merges"]]
+    if any(a >= b for a, b in zip(made, made[1:], strict=False)):
         raise ValueError("the ids of this vocabulary don't follow the order of its merges")
-    return tiktoken.Encoding("own", pat_str=WORDS.pattern, mergeable_ranks=model.ids, special_tokens=model.added)
+    ranks = {bytes(map(letters.__getitem__, t)): i for t, i in vocab.items() if t not in added}
+    return tiktoken.Encoding("own", pat_str=WORDS.pattern, mergeable_ranks=ranks, special_tokens=added)
 
 
 def token_ids(file: bytes, text: str) -> np.ndarray:

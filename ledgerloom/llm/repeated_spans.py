@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.common import per_slice, saved, texts
+from ledgerloom.llm.common import per_slice, saved, shuffles_removed, texts
 from ledgerloom.llm.shingles import BYTES, SPREAD, mix
 
 DEPTH = 50
@@ -25,7 +25,7 @@ GRAM = 16
 SPOTS = DEPTH - GRAM + 1  # places of an anchor in a window
 PLACE_BITS = np.uint64(28)
 FILTER_WORDS = 1 << 20  # of 64 bits: 8 MB, whatever the corpus
-MOST_ROWS = 200_000
+MOST_ROWS = 20_000
 BUSY_ROWS = 20_000  # an anchor that stands in more places is busy
 ONE_WINDOW = -1  # in place of an anchor's spot: the row asks for a single window
 FOUND = "gram long, doc_id long, row long, start long, bits long, anchor long, around binary"
@@ -112,7 +112,8 @@ def shared_anchors(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     word = F.pmod(F.shiftright("gram", 6), F.lit(FILTER_WORDS)).alias("word")
     bit = F.expr("shiftleft(1L, cast(gram & 63 as int))")
     busy = F.when(F.col("places") > BUSY_ROWS, bit).otherwise(F.lit(0).cast("long"))
-    filled = shared.groupBy(word).agg(F.bit_or(bit).alias("shared"), F.bit_or(busy).alias("busy")).toArrow()
+    with shuffles_removed(docs.sparkSession):
+        filled = shared.groupBy(word).agg(F.bit_or(bit).alias("shared"), F.bit_or(busy).alias("busy")).toArrow()
     filters = np.zeros((2, FILTER_WORDS), np.int64)
     for bits, name in zip(filters, ("shared", "busy"), strict=True):
         bits[filled["word"].to_numpy()] = filled[name].to_numpy()

@@ -7,7 +7,7 @@ from functools import lru_cache
 import numpy as np
 
 WIDTH = 5
-STEP = 1 << 20
+STEP = 3 << 20  # bytes for which powers stay in memory; longer texts work out their own
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
@@ -21,7 +21,6 @@ def mix(x: np.ndarray) -> np.ndarray:
 BYTES = mix(np.arange(1, 257, dtype=np.uint64) * SPREAD)
 
 
-@lru_cache(2)
 def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """SPREAD ** i and its inverse modulo 2 ** 64."""
     inverse = np.uint64(pow(int(SPREAD), -1, 1 << 64))
@@ -30,12 +29,15 @@ def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.cumprod(up), np.cumprod(down)
 
 
+usual_powers = lru_cache(1)(powers)
+
+
 def word_hashes(many: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Hash of each word and the number of words of each text; A to Z count as lower case, and words
     end at ASCII white space."""
     raw = [t.encode().lower() for t in many]
     data = np.frombuffer(b" " + b" ".join(raw) + b" ", np.uint8)
-    up, down = powers(-(-len(data) // STEP) * STEP)
+    up, down = usual_powers(STEP) if len(data) <= STEP else powers(len(data))
     sums = np.concatenate([[np.uint64(0)], np.cumsum(BYTES[data] * up[: len(data)])])
     space = SPACE[data]
     edges = np.diff(space.astype(np.int8))
