@@ -41,22 +41,56 @@ def request_queue(
 
 
 def project_access(users: DataFrame, grants: DataFrame, projects: DataFrame) -> DataFrame:
-    """The projects each active user may open.
+    """The pairs (user_id, project_id) that may be opened.
 
-    Granted users get one row per active granted project. Active admins may
-    open every active project; they get a single row with ``all_projects``
-    true instead of one row per project, so the result grows with grants,
-    not with users times projects.
+    Both must be active, and the user an admin or granted the project. Projects are a short list, of
+    which every admin gets all.
     """
-    active_users = users.filter(F.col("is_active") == F.lit(True))
-    active_projects = projects.filter(F.col("is_active") == F.lit(True)).select(F.col("id").alias("project_id"))
-    granted = (
-        grants.join(active_users.filter(F.col("dept") != "admin").select(F.col("id").alias("user_id")), "user_id", "left_semi")
-        .join(active_projects, "project_id", "left_semi")
-        .select("user_id", F.col("project_id").cast("bigint"), F.lit(False).alias("all_projects"))
-        .distinct()
+    active = projects.where("is_active").select(F.col("id").alias("project_id"))
+    able = users.where("is_active").select(F.col("id").alias("user_id"), "dept")
+    granted = grants.select("user_id", F.col("project_id").cast("long").alias("project_id"))
+    granted = granted.join(able, "user_id", "left_semi").join(active, "project_id", "left_semi")
+    everything = active.agg(F.collect_set("project_id")).scalar()
+    admins = able.where("dept = 'admin'").select("user_id", F.explode(everything).alias("project_id"))
+    return granted.select("user_id", "project_id").union(admins).distinct()
+
+
+def access_review(users: DataFrame, grants: DataFrame, requests: DataFrame, projects: DataFrame) -> DataFrame:
+    """Per user: projects that open, granted ones that don't exist or are closed, and queries raised outside.
+
+    ``requests``: (user_id, project_id, created_at). Repeated grants count once.
+    """
+    pairs = project_access(users, grants, projects)
+    opened = pairs.groupBy("user_id").agg(F.count("*").alias("open_projects"))
+    active = projects.where("is_active").select(F.col("id").alias("project_id"))
+    dead = grants.where("project_id IS NOT NULL").select("user_id", "project_id").distinct().join(active, "project_id", "left_anti")
+    dead = dead.groupBy("user_id").agg(F.count("*").alias("dead_grants"))
+    asked = requests.join(pairs.withColumn("inside", F.lit(1)), ["user_id", "project_id"], "left").groupBy("user_id").agg(
+        F.count("*").alias("requests"), F.count_if(F.col("inside").isNull()).alias("outside_requests"),
+        F.max("created_at").alias("last_request"),
+    )
+    whole = users.select(F.col("id").alias("user_id"))
+    for part in (opened, dead, asked):
+        whole = whole.join(part, "user_id", "left")
+    counts = ["open_projects", "dead_grants", "requests", "outside_requests"]
+    return whole.fillna(0, counts).select("user_id", *counts, "last_request")
+
+
+def waiting_times(history: DataFrame, bills: DataFrame) -> DataFrame:
+    """How long live bills stay with each department before they move on, in days.
+
+    ``history``: (sl, seq, label, recorded_at), ``label`` being the department. Entries in a row by one
+    department are one stay, which ends when the next one begins; the last stay of a bill is still open.
+    """
+    live_bills = bills.where("NOT is_deleted").select("sl")
+    entries = history.join(live_bills, "sl", "left_semi").select(
+        "sl", "seq", "recorded_at", F.coalesce("label", F.lit("")).alias("dept")
     )
-    admins = active_users.filter(F.col("dept") == "admin").select(
-        F.col("id").alias("user_id"), F.lit(None).cast("bigint").alias("project_id"), F.lit(True).alias("all_projects")
+    in_order = Window.partitionBy("sl").orderBy("recorded_at", "seq")
+    begun = entries.withColumn("before", F.lag("dept").over(in_order)).where("before IS NULL OR before <> dept")
+    left = F.lead("recorded_at").over(in_order)
+    days = (F.unix_micros(left) - F.unix_micros("recorded_at")) / 86_400_000_000
+    return begun.withColumn("days", days).groupBy("dept").agg(
+        F.count_distinct("sl").alias("bills"), F.count("days").alias("ended"), F.count_if(F.col("days").isNull()).alias("waiting"),
+        F.sum("days").alias("total_days"), F.avg("days").alias("mean_days"), F.max("days").alias("longest_days"),
     )
-    return granted.unionByName(admins)

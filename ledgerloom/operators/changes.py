@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import MONEY, QTY, RATE, round2
-from ledgerloom.functions.text import is_blank, strip
+from ledgerloom.functions.text import is_blank, leading_number, strip
 from ledgerloom.operators.orders import live
 
 # Bill header fields a patch may change, in the order audit lines list them.
@@ -42,9 +42,9 @@ HISTORY_ITEMS = 5
 
 
 def _as_type(value: Column, dtype: str) -> Column:
-    """Patch text as the column's type; unreadable numbers become 0."""
+    """Patch text as the column's type; a number counts as far as it can be read, else 0."""
     if dtype.startswith("decimal") or dtype in ("double", "float", "int", "bigint", "smallint"):
-        return F.coalesce(value.try_cast(dtype), F.lit(0).cast(dtype))
+        return F.coalesce(leading_number(value, dtype), F.lit(0).cast(dtype))
     if dtype == "string":
         return F.coalesce(value, F.lit(""))
     return value.try_cast(dtype)
@@ -106,11 +106,13 @@ def patch_bills(
     return next_bills, next_updates, core.unionByName(dept), skipped
 
 
-def _text_of(c: Column) -> Column:
-    """Values compare as text, with NULL, empty and zero alike."""
-    t = F.coalesce(c.cast("string"), F.lit(""))
-    numeric = t.try_cast("double")
-    return F.when(numeric.isNotNull() & (numeric == 0), F.lit("")).otherwise(t)
+def _comparable(c: Column, is_number: Column) -> Column:
+    """What a value says: numbers by their value, text as written, with NULL, empty and zero alike."""
+    text = F.coalesce(c, F.lit(""))
+    number = leading_number(text, "decimal(38,8)")
+    zero = F.coalesce(text.try_cast("double") == 0, F.lit(False))
+    in_numbers = F.when(F.coalesce(number, F.lit(0)) != 0, number.cast("string")).otherwise("")
+    return F.when(is_number, in_numbers).when(zero, "").otherwise(text)
 
 
 def change_log(
@@ -139,7 +141,8 @@ def change_log(
     w = Window.partitionBy("sl", "field").orderBy("seq")
     old = F.when(F.lag("seq").over(w).isNull(), F.col("stored")).otherwise(F.lag("value").over(w))
     diffs = j.withColumn("old_value", old).withColumnRenamed("value", "new_value")
-    diffs = diffs.filter(_text_of(F.col("old_value")) != _text_of(F.col("new_value")))
+    numeric = F.col("field").isin(*[f for f, kind in current.dtypes if f in order and kind.startswith(("decimal", "int", "bigint", "double"))])
+    diffs = diffs.filter(_comparable(F.col("old_value"), numeric) != _comparable(F.col("new_value"), numeric))
     rank = F.create_map(*[x for f, i in order.items() for x in (F.lit(f), F.lit(i))])
     item = F.concat(
         F.col("field"), F.lit(': "'), F.coalesce(F.col("old_value"), F.lit("")), F.lit('" → "'),

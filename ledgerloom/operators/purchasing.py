@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.money import MONEY, QTY, RATE, rounded_ratio
+from ledgerloom.functions.money import MONEY, PCT, QTY, RATE, rounded_ratio
 from ledgerloom.functions.text import fold_key, is_blank, serial_number, strip
+from ledgerloom.operators.lines import WIDE
 from ledgerloom.operators.orders import live
 
 
@@ -83,3 +84,40 @@ def vendor_prices(bills: DataFrame, lines: DataFrame) -> DataFrame:
         "item_code", "vendor", "lines", "quantity", "avg_rate", "last_rate",
         F.rank().over(cheapest).cast("bigint").alias("price_rank"),
     )
+
+
+def requested_lines(log: DataFrame) -> DataFrame:
+    """(indent_no, line_id, qty) of every line in the first raise of an indent; of repeated lines, the first."""
+    first = log.where("action = 'raise'").groupBy("indent_no").agg(F.min_by("items", "seq").alias("items"))
+    rows = first.select("indent_no", F.posexplode("items").alias("place", "item"))
+    chosen = rows.groupBy("indent_no", F.col("item.line_id").alias("line_id")).agg(F.min(F.struct("place", "item.qty")).alias("first"))
+    return chosen.select("indent_no", "line_id", F.coalesce(F.col("first.qty").cast(QTY), F.lit(0)).cast(QTY).alias("qty"))
+
+
+def review_quotations(quotations: DataFrame, picks: DataFrame, log: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each awarded quotation beside the others for its line, and the invalid ones with their reason.
+
+    ``picks``: (seq, quotation_id); of the valid quotations picked for a line, the last one has it.
+    Amounts include tax and are rounded once.
+    """
+    lines = requested_lines(log).withColumn("requested", F.lit(True))
+    reason = (
+        F.when(F.col("requested").isNull(), "unknown_line")
+        .when(~F.coalesce(F.col("unit_rate") > 0, F.lit(False)), "no_rate")
+        .when(~F.coalesce(F.col("gst_pct") >= 0, F.lit(False)), "no_tax_rate")
+        .when(~F.coalesce(F.col("delivery_days") >= 0, F.lit(False)), "no_delivery_time")
+    )
+    judged = quotations.join(lines, ["indent_no", "line_id"], "left").withColumn("reason", reason)
+    # Rounding to whole numbers before the point moves keeps the product exact.
+    amount = F.round((F.col("qty") * F.col("unit_rate")).cast(WIDE) * (100 + F.col("gst_pct")).cast(PCT), 0) / 100
+    valid = judged.where("reason IS NULL").select("indent_no", "line_id", "id", "vendor_id", amount.cast(MONEY).alias("amount"))
+    last = picks.groupBy(F.col("quotation_id").alias("id")).agg(F.max("seq").alias("picked"))
+    award = F.max_by(F.struct("id", "vendor_id", "amount"), "picked")  # NULL where none was picked
+    review = valid.join(last, "id", "left").groupBy("indent_no", "line_id").agg(
+        F.count("*").alias("quotes"), award.alias("award"), F.min("amount").alias("lowest")
+    )
+    extra = (F.col("award.amount") - F.col("lowest")).cast(MONEY)
+    return review.where("award IS NOT NULL").select(
+        "indent_no", "line_id", "quotes", F.col("award.id").alias("quotation_id"), "award.vendor_id",
+        F.col("award.amount").alias("awarded"), "lowest", extra.alias("extra_cost"),
+    ), judged.where("reason IS NOT NULL").select(*quotations.columns, "reason")

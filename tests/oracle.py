@@ -12,7 +12,7 @@ import duckdb
 
 TABLES = (
     "sites vendor_master purchase_orders grn_entries bills bill_lines bill_updates stock_items "
-    "stock_moves sync_events indent_log material_trackers pages"
+    "stock_moves sync_events indent_log material_trackers pages users quotations office_log office_records"
 ).split()
 
 

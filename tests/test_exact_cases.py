@@ -147,3 +147,25 @@ def test_attachments_are_stored_and_listed_one_by_one(spark, tmp_path):
     assert [r[:4] for r in listed] == [("1", "a.txt", "text/plain", 5), ("1", "b_.bin", "image/png", 3), ("2", "a.txt", "", 2)]
     assert all(r.stored_at for r in listed)
     assert [(r.name, r.reason) for r in rejected.collect()] == [("bad", "not_base64")]
+
+
+def test_patched_numbers_are_read_and_compared_as_numbers(spark):
+    """Made-up patches: an amount with its currency, one that only looks different, one read in part."""
+    bills = spark.createDataFrame(
+        [("1", D("500.00"), "0012", False), ("2", D("100.00"), "x", False)],
+        "sl string, total_amount decimal(18,2), inv_number string, is_deleted boolean",
+    )
+    updates = spark.createDataFrame([], "sl string, payment_status string")
+    rows = [("1", 1, "total_amount", "1200 INR"), ("2", 2, "total_amount", "100"), ("1", 3, "inv_number", "12")]
+    patches = spark.createDataFrame([(sl, seq, "qs", "Edit", f, v) for sl, seq, f, v in rows], "sl string, seq long, dept string, action string, field string, value string")
+    after, *_ = changes.patch_bills(bills, updates, patches)
+    assert {r.sl: r.total_amount for r in after.collect()} == {"1": D("1200.00"), "2": D("100.00")}
+    diffs, _ = changes.change_log(bills, updates, patches)
+    assert {(r.sl, r.field) for r in diffs.collect()} == {("1", "total_amount"), ("1", "inv_number")}
+
+
+def test_numbers_read_in_part_are_flagged(spark):
+    names = dict.fromkeys(intake.WIDE_COLUMNS, "")
+    row = names | {"seq": "7", "basic_amount": "1,200", "gst_amount": " 18.5 ", "total_amount": "n/a"}
+    frame = spark.createDataFrame([row], ", ".join(f"{c} string" for c in row))
+    assert [tuple(r) for r in intake.partly_read(frame).collect()] == [("7", ["basic_amount"])]

@@ -84,7 +84,7 @@ def test_random_streams_match_replay(spark, rows, q0, v0):
 
 
 PLAN_MODULES = [bills, indents, lines, masters, orders, stock, sync, text, trackers]
-PYTHON_ALLOWED = {"stock_ledger", "stock_positions", "stock_card", "indent_issues", "stock_valuation_close", "stock_movement_rejects"}
+PYTHON_ALLOWED = {"stock_ledger", "stock_positions", "stock_card", "indent_issues", "stock_valuation_close", "stock_movement_rejects", "requisition_fulfilment"}
 JOBS = [
     (m.__name__.rsplit(".", 1)[-1], name, fn)
     for m in PLAN_MODULES
