@@ -253,14 +253,19 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
-    """``docs`` without the near duplicates of a document with a smaller id.
+    """One row of ``docs`` for each group of near duplicates: the one with the smallest id.
 
-    Rows that share an id are judged together and leave only if each is such a duplicate; a row with
-    a NULL id stays.
+    A NULL id counts as larger than all others; of rows with equal ids, one stays. Rows without words
+    all stay.
     """
-    groups = near_duplicates(docs).where("doc_id IS NOT NULL").groupBy("doc_id")
-    leave = groups.agg(F.bool_and(F.col("component_id") < F.col("doc_id")).alias("leaves")).where("leaves")
-    return docs.join(saved(leave.select("doc_id"), "near-duplicates"), "doc_id", "left_anti").select(docs.columns)
+    own = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    # Groups are found by row numbers, as ids may repeat or be missing; writing the table fixes them.
+    rows = saved(docs.select(own, F.monotonically_increasing_id().alias("number")), "near-duplicates")
+    groups = near_duplicates(rows.select(F.col("number").alias("doc_id"), F.col("row.text").alias("text")))
+    members = groups.select(F.col("doc_id").alias("number"), "component_id").join(rows.select("number", "row.doc_id"), "number")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "number")).alias("first"))
+    stay = saved(first.select("first.number"), "near-duplicates")
+    return rows.join(stay, "number", "left_semi").select("row.*")
 
 
 def near_duplicate_documents(spark, folder: str) -> DataFrame:

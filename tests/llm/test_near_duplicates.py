@@ -51,3 +51,13 @@ def test_groups_equal_comparing_all_pairs(spark):
 def test_empty_table_and_odd_rows(odd_docs, no_docs):
     assert near_duplicates.near_duplicates(no_docs).count() == 0
     assert near_duplicates.near_duplicates(odd_docs).count() == odd_docs.count()
+
+
+def test_one_row_stays_of_near_copies_with_repeated_or_missing_ids(spark):
+    """Made-up near copies that share an id or have none, beside a text of its own and rows without words."""
+    words = [f"w{i}" for i in range(60)]
+    near = [" ".join([*words, end]) for end in ("a", "b", "c", "d")]
+    rows = [(5, near[0], 1), (5, near[1], 2), (None, near[2], 3), (7, near[3], 4), (None, "another text", 5), (9, None, 6), (9, "", 7)]
+    kept = near_duplicates.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string, number int")).collect()
+    assert sorted(r.number for r in kept if r.number > 4) == [5, 6, 7]
+    assert [r.doc_id for r in kept if r.number <= 4] == [5]
