@@ -75,14 +75,18 @@ def summary(odds: np.ndarray) -> tuple[float, float, float]:
 
 def evidence(docs: list[tuple[str, int]]) -> dict[str, float]:
     """Features with far more surroundings in toxic documents than their share of all text."""
-    seen: tuple[set, set] = (set(), set())
+    # Hashes of the surroundings take far less memory than the words themselves.
+    seen: tuple[set[int], set[int]] = (set(), set())
+    found_words: tuple[Counter, Counter] = (Counter(), Counter())
     for text, toxic in docs:
         words = text.split()
-        seen[toxic].update(zip(["", *words], words, [*words[1:], ""], strict=False))
+        for around in zip(["", *words], words, [*words[1:], ""], strict=False):
+            if (code := hash(around)) not in seen[toxic]:
+                seen[toxic].add(code)
+                found_words[toxic][around[1]] += 1
     counts = [Counter(), Counter()]
     for toxic in (0, 1):
-        words = Counter(w for _, w, _ in seen[toxic])
-        for word, n in words.items():
+        for word, n in found_words[toxic].items():
             for part in parts(word):
                 counts[toxic][part] += n
     share = (len(seen[1]) + 1) / (len(seen[0]) + len(seen[1]) + 2)

@@ -9,8 +9,6 @@ from __future__ import annotations
 from collections import Counter
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -108,6 +106,10 @@ def fit(labelled: DataFrame, penalty: float = 0.01, most: int = 100_000) -> Mode
 
     N-grams of a single address are left out, as they say little about others. So are rows with a NULL.
     """
+    # Imported here, as MLlib takes memory in every process that loads it.
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.linalg import Vectors
+
     usable = labelled.where("url IS NOT NULL AND unwanted IS NOT NULL")
     url = F.col("url")
     rows = usable.orderBy(F.xxhash64("url"), "url", "unwanted").limit(most)
