@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+import pickle
 import re
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from typing import Any
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -98,12 +100,19 @@ def labelled_rows(docs: DataFrame, labels: DataFrame, column: str, sample: int)
     return rows.select("text", "label").distinct()
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, sample: int) -> list[tuple[str, int]]:
-    """``labelled_rows`` in order, on the driver.
+def fitted(rows: DataFrame, fit: Callable[[list[tuple[str, int]]], Any]) -> Any:
+    """What ``fit`` makes of the (text, label) rows of a ``labelled_rows`` sample, in order.
 
-    With one text per id, they take at most 2 * ``sample`` times the bytes of the longest labelled text.
+    It runs in one task, so that only the model reaches the driver. With one text per id, the task holds
+    at most 2 * ``sample`` times the bytes of the longest labelled text.
     """
-    return sorted((r.text, r.label) for r in labelled_rows(docs, labels, column, sample).collect())
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = [tuple(row.values()) for batch in batches for row in batch.select(["text", "label"]).to_pylist()]
+        yield pa.record_batch({"model": pa.array([pickle.dumps(fit(sorted(found)))], pa.binary())})
+
+    row = rows.repartition(1).mapInArrow(work, "model binary").first()
+    return pickle.loads(row.model) if row else fit([])  # Spark starts no task for an empty table
 
 
 def word_blocks(raw: bytes, size: int = 1 << 20) -> Iterator[list[bytes]]:

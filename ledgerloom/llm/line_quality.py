@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from ledgerloom.llm import crf
-from ledgerloom.llm.common import labelled_sample, per_slice, texts
+from ledgerloom.llm.common import fitted, labelled_rows, per_slice, texts
 
 SAMPLE = 1_000
 SPACES = " \t\n\v\f\r"
@@ -150,4 +150,4 @@ def document_quality(spark, folder: str) -> DataFrame:
     """Quality of every document, by a field fitted on labelled documents."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    return grade_documents(docs, fit(labelled_sample(docs, labels, "quality", SAMPLE)))
+    return grade_documents(docs, fitted(labelled_rows(docs, labels, "quality", SAMPLE), fit))

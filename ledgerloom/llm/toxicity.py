@@ -1,5 +1,7 @@
 """Toxic spans by a conditional random field over words, and document scores from its marginals.
 
+A document scores by its strongest passage, so that length alone never makes a text toxic.
+
 Labels mark whole documents. A word, or the beginning of words, that stands in more different
 surroundings in toxic documents than chance allows is evidence; the words of toxic documents with
 evidence are the labelled tokens from which the field is fitted. Counting surroundings instead of
@@ -9,7 +11,7 @@ documents keeps a text with thousands of copies from making its own words look t
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, deque
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,11 +20,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import crf
-from ledgerloom.llm.common import labelled_sample, per_slice, texts
+from ledgerloom.llm.common import fitted, labelled_rows, per_slice, texts
 
 SAMPLE = 2_000
 BEGINNINGS = (4, 5, 6, 7)
 SURE = 5.0
+PASSAGE = 50  # words
+MOST = 10.0  # log-odds; stronger passages say no more
 EDGES = re.compile(r"^\W+|\W+$")
 
 
@@ -56,21 +60,31 @@ class Model:
     weights: dict[str, float]
     base: float
     links: crf.Links
-    document: tuple[float, ...] = (-5.0, 0.0, 0.0)
+    document: tuple[float, float] = (-5.0, 0.0)
 
-    def score(self, odds: np.ndarray) -> float:
-        """Probability that a document is toxic, from the log-odds of its words."""
-        return float(1 / (1 + np.exp(-np.dot(self.document, summary(odds)))))
+    def score(self, words: list[str], odds: np.ndarray) -> float:
+        """Probability that a document is toxic, from its words and their log-odds."""
+        start, slope = self.document
+        return float(1 / (1 + np.exp(-start - slope * strongest_passage(words, odds))))
 
 
-def summary(odds: np.ndarray) -> tuple[float, float, float]:
-    """What the words say together: a constant, the surest word, and how many words are toxic.
+def strongest_passage(words: list[str], odds: np.ndarray) -> float:
+    """The highest sum of log-odds over the toxic words of any PASSAGE words in a row, as a share of MOST.
 
-    Only words that are likelier toxic than not count: clean ones would add up with the length of the text.
+    A word that is repeated within a passage counts once. Clean words don't count.
     """
-    if not len(odds):
-        return 1.0, -1.0, 0.0
-    return 1.0, float(np.clip(odds.max(), -8, 8)) / 8, float(np.log1p((1 / (1 + np.exp(-odds[odds > 0]))).sum()))
+    best = total = 0.0
+    inside: deque[tuple[int, float]] = deque()
+    latest: dict[str, int] = {}
+    for at in np.flatnonzero(odds > 0).tolist():
+        new = at - latest.get(words[at], -PASSAGE) >= PASSAGE
+        latest[words[at]] = at
+        while inside and inside[0][0] <= at - PASSAGE:
+            total -= inside.popleft()[1]
+        inside.append((at, float(odds[at]) if new else 0.0))
+        total += inside[-1][1]
+        best = max(best, total)
+    return min(best, MOST) / MOST
 
 
 def evidence(docs: list[tuple[str, int]]) -> dict[str, float]:
@@ -114,12 +128,13 @@ def fit(docs: list[tuple[str, int]]) -> Model:
     features = np.column_stack([np.ones(len(strength)), strength, np.array(strength) > 0])
     (base, slope, step), links = crf.fit(features, np.array(labels), np.array(first))
     odds = crf.log_odds(features @ np.array([base, slope, step]), np.array(first), links)
-    lengths = [len(text.split()) for text, _ in docs]
-    together = np.array([summary(o) for o in np.split(odds, np.cumsum(lengths)[:-1])])
+    split = [text.split() for text, _ in docs]
+    each = np.split(odds, np.cumsum([len(words) for words in split])[:-1])
+    passages = np.array([(1.0, strongest_passage(*own)) for own in zip(split, each, strict=True)])
     # Documents are sequences of one position.
-    weights, alone = crf.fit(together, np.array([int(t) for _, t in docs]), np.ones(len(docs), bool), rounds=400)
-    weights[0] += alone.begin
-    return Model({p: float(slope * s + step) for p, s in found.items()}, float(base), links, tuple(weights.tolist()))
+    weights, alone = crf.fit(passages, np.array([int(t) for _, t in docs]), np.ones(len(docs), bool), rounds=400)
+    document = float(weights[0] + alone.begin), float(weights[1])
+    return Model({p: float(slope * s + step) for p, s in found.items()}, float(base), links, document)
 
 
 def word_odds(model: Model, many: list[str]) -> list[np.ndarray]:
@@ -139,14 +154,14 @@ def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
 
     ``spans`` holds the start, end and probability of each word that is likelier toxic than not, in
     characters, for texts that score 1/2 or more; ``score`` is the probability that the text is
-    toxic, from its surest word and the number of toxic words. A NULL text counts as empty.
+    toxic, from its strongest passage. A NULL text counts as empty.
     """
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         many = batch.column("text").to_pylist()
         scores, spans = [], []
         for text, odds in zip(many, word_odds(model, many), strict=True):
-            scores.append(model.score(odds))
+            scores.append(model.score(text.split(), odds))
             places = [m.span() for m in re.finditer(r"\S+", text)] if scores[-1] >= 0.5 else []
             p = 1 / (1 + np.exp(-odds))
             spans.append([{"start": s, "end": e, "p": float(x)} for (s, e), x in zip(places, p, strict=False) if x >= 0.5])
@@ -160,8 +175,9 @@ def without_toxic(docs: DataFrame, model: Model) -> DataFrame:
     """The rows of ``docs`` whose texts score under 1/2, with all their columns."""
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-        odds = word_odds(model, [t or "" for t in batch.column("text").to_pylist()])
-        return batch.filter(pa.array([model.score(o) < 0.5 for o in odds], pa.bool_()))
+        many = [t or "" for t in batch.column("text").to_pylist()]
+        clean = [model.score(t.split(), odds) < 0.5 for t, odds in zip(many, word_odds(model, many), strict=True)]
+        return batch.filter(pa.array(clean, pa.bool_()))
 
     return per_slice(docs, work, docs.schema)
 
@@ -172,7 +188,7 @@ def fit_labelled(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Mo
     The sample is taken by a hash of the id. Rows with a NULL id, text or label are left out.
     """
     usable = labels.where(~held_out(F.col("doc_id")))
-    return fit(labelled_sample(docs, usable, "toxic", sample))
+    return fitted(labelled_rows(docs, usable, "toxic", sample), fit)
 
 
 def document_toxicity(spark, folder: str) -> DataFrame:

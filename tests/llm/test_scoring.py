@@ -88,7 +88,8 @@ def test_repeated_documents_are_sampled_once(spark):
     docs = spark.createDataFrame([(1, "same")] * 500 + [(2, "other"), (3, None)], "doc_id long, text string").repartition(4)
     labels = spark.createDataFrame([(1, 1), (2, 0), (3, 0)], "doc_id long, toxic int")
     assert common.labelled_rows(docs, labels, "toxic", 10).count() == 2
-    assert common.labelled_sample(docs, labels, "toxic", 10) == [("other", 0), ("same", 1)]
+    assert common.fitted(common.labelled_rows(docs, labels, "toxic", 10), list) == [("other", 0), ("same", 1)]
+    assert common.fitted(common.labelled_rows(docs, labels.limit(0), "toxic", 10), list) == []
 
 
 def test_length_alone_does_not_make_a_text_toxic():
@@ -96,6 +97,30 @@ def test_length_alone_does_not_make_a_text_toxic():
     rng = random.Random(6)
     model = toxicity.fit([(made_up(rng, i % 2 == 0), int(i % 2 == 0)) for i in range(600)])
     clean = " ".join(made_up(rng, False) for _ in range(20_000))
-    odds = toxicity.word_odds(model, [clean, f"{clean} {made_up(rng, True)}"])
+    many = [clean, f"{clean} {made_up(rng, True)}"]
+    odds = toxicity.word_odds(model, many)
     assert len(clean) > 3_000_000
-    assert [model.score(o) >= 0.5 for o in odds] == [False, True]
+    assert [model.score(t.split(), o) >= 0.5 for t, o in zip(many, odds, strict=True)] == [False, True]
+
+
+def test_strongest_passage_equals_all_windows():
+    rng = np.random.default_rng(4)
+    for size in (0, 1, 49, 50, 51, 400):
+        odds = rng.normal(-1, 1, size)
+        windows = [odds[i : i + toxicity.PASSAGE] for i in range(max(1, size))]
+        strongest = max(float(w[w > 0].sum()) for w in windows)
+        found = toxicity.strongest_passage([str(i) for i in range(size)], odds)
+        assert np.isclose(found, min(strongest, toxicity.MOST) / toxicity.MOST)
+    assert toxicity.strongest_passage(["again"] * 60, np.full(60, 1.0)) == 1 / toxicity.MOST
+
+
+def test_joined_clean_documents_stay_clean(spark, sf001):
+    """Real clean texts joined to a long one, with and without one toxic text at the end."""
+    docs, labels = spark.read.parquet(f"{sf001}/documents.parquet"), spark.read.parquet(f"{sf001}/labels.parquet")
+    model = toxicity.fit_labelled(docs, labels)
+    rows = docs.join(labels, "doc_id").where("text IS NOT NULL").orderBy("doc_id").select("text", "toxic").collect()
+    clean = " ".join(r.text for r in rows if not r.toxic)
+    insulting = next(r.text for r in rows if r.toxic and "idiot" in r.text)
+    many = [clean, f"{clean} {insulting}"]
+    scores = [model.score(t.split(), o) for t, o in zip(many, toxicity.word_odds(model, many), strict=True)]
+    assert scores[0] < 0.5 <= scores[1]
