@@ -87,7 +87,12 @@ class Model:
 
 
 def fit(docs: list[tuple[str, int]]) -> Model:
-    """Fit the field on (text, good) rows; the lines of a bad text count as boilerplate."""
+    """Fit the field on (text, good) rows.
+
+    Only whole texts are labelled. Lines are first judged alone, by whether such lines stand in bad texts
+    rather than good ones; the verdicts on the lines of bad texts are the labels for the field. A bad text
+    without such a line counts as boilerplate throughout.
+    """
     shapes, labels, first = [], [], []
     for text, good in docs:
         own = lines_of(text)[0]
@@ -96,7 +101,12 @@ def fit(docs: list[tuple[str, int]]) -> Model:
         first += [True] + [False] * (len(own) - 1) if own else []
     if not shapes:
         return Model((0.0,) * 9, crf.Links(((0.0, 0.0), (0.0, 0.0)), -1.0))
-    weights, links = crf.fit(np.array(shapes), np.array(labels), np.array(first), rounds=200)
+    features, bad = np.array(shapes), np.array(labels)
+    alone, start = crf.fit(features, bad, np.ones(len(bad), bool), rounds=200)
+    boilerplate = (bad == 1) & (features @ alone + start.begin > 0)
+    owner = np.cumsum(first) - 1
+    boilerplate |= (bad == 1) & (np.bincount(owner, boilerplate) == 0)[owner]
+    weights, links = crf.fit(features, boilerplate.astype(int), np.array(first), rounds=200)
     return Model(tuple(weights.tolist()), links)
 
 

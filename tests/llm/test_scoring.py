@@ -63,6 +63,20 @@ def test_quality_counts_equal_plain_loops(odd_docs, no_docs):
     assert line_quality.grade_documents(no_docs, model).count() == 0
 
 
+def test_lines_of_one_text_are_judged_separately(spark):
+    """Made-up prose and menus; the labels mark whole texts, some of which hold both."""
+    rng = random.Random(5)
+    prose = lambda: " ".join(rng.sample("river stone cloud paper green walk open seven light road".split(), 9)) + "."
+    menu = lambda: "HOME | SHOP | HOME !!! $$$"
+    good = [("\n".join(prose() for _ in range(6)), 1) for _ in range(60)]
+    bad = [("\n".join([menu() for _ in range(4)] + [prose() for _ in range(4 * (i % 2))]), 0) for i in range(60)]
+    model = line_quality.fit(good + bad)
+    texts = [(1, good[0][0]), (2, bad[0][0]), (3, "\n".join([prose() for _ in range(5)] + [menu() for _ in range(5)]))]
+    rows = line_quality.grade_documents(spark.createDataFrame(texts, "doc_id long, text string"), model).collect()
+    shares = {r.doc_id: r.content_share for r in rows}
+    assert shares[1] == 1 and shares[2] == 0 and 0.4 < shares[3] < 0.7
+
+
 # Made-up texts: plain words, some with an insult invented for the test.
 def made_up(rng: random.Random, toxic: bool) -> str:
     words = [rng.choice("river stone cloud paper green walk open seven light road".split()) for _ in range(40)]
