@@ -9,13 +9,14 @@ meet in one of two ways:
   share, the first quarter of a set and one more always hold a shingle of every similar set. The
   shingles that most texts have come last in that order, which keeps the lists short.
 
-Each list's classes are compared with one of them first, in a few rounds with other leaders. Most
-lists are then one component; only pairs whose components still differ are compared after that.
+Each list's classes are compared with one of them first, and with other leaders as long as that links
+many. Most lists are then one component. Of the other pairs, only those are compared whose sketches,
+parities of a few hundred parts of the set, differ in no more places than similar sets can.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
+from itertools import combinations, count
 from math import ceil, comb
 
 import numpy as np
@@ -29,7 +30,7 @@ from ledgerloom.llm.shingles import SPREAD, mix, shingle_sets
 
 FREQUENT = 1 << 17  # entries of the table of frequent shingles: 1 MB, whatever the corpus
 FILTER_WORDS = 1 << 18  # of 64 bits: 2 MB, whatever the corpus
-LEADER_ROUNDS = 3
+SKETCH = [f"sketch_{i}" for i in range(8)]  # columns of 64 parities each
 LIST_COST = 8  # subsets that cost as much as one entry of an inverted list and its comparison
 
 
@@ -139,8 +140,20 @@ def list_entries(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
     return per_slice(docs, work, "key long, class long, size long, place long, sure boolean, uneven boolean")
 
 
+def sketches(code: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
+    """For each set, whether the number of its shingles in each of 512 parts of all shingles is odd.
+
+    A shingle that only one of two sets has changes one parity, so two sketches differ in at most as
+    many places as the sets have shingles of their own.
+    """
+    if not len(starts):
+        return [np.zeros(0, np.int64) for _ in SKETCH]
+    part, bit = code >> np.uint64(61), np.uint64(1) << (code >> np.uint64(55) & np.uint64(63))
+    return [np.bitwise_xor.reduceat(np.where(part == i, bit, np.uint64(0)), starts).view(np.int64) for i in range(len(SKETCH))]
+
+
 def sets_of(docs: DataFrame, classes: DataFrame) -> DataFrame:
-    """(class, shingles) of the given classes.
+    """(class, shingles) of the given classes, and their sketches.
 
     A filter of fixed size, built from all classes asked for, keeps most other sets from being sent.
     """
@@ -160,9 +173,15 @@ def sets_of(docs: DataFrame, classes: DataFrame) -> DataFrame:
         some = np.unique(ids, return_index=True)[1]
         some = some[hit[some]]
         rows = [code[ends[i] - sizes[i] : ends[i]].tobytes() for i in some.tolist()]
-        return pa.record_batch([pa.array(ids[some]), pa.array(rows, pa.binary())], ["class", "shingles"])
-
-    found = per_slice(docs, work, "class long, shingles binary")
+        wanted = np.zeros(len(ids), bool)
+        wanted[some] = True
+        # In the order of the texts, as the shingles are.
+        parities = sketches(code[np.repeat(wanted, sizes)], (np.cumsum(sizes[wanted]) - sizes[wanted]).astype(np.int64))
+        at = np.searchsorted(np.flatnonzero(wanted), some)
+        columns = [pa.array(ids[some]), pa.array(rows, pa.binary()), *(pa.array(x[at]) for x in parities)]
+        return pa.record_batch(columns, ["class", "shingles", *SKETCH])
+
+    found = per_slice(docs, work, "class long, shingles binary, " + ", ".join(f"{c} long" for c in SKETCH))
     return saved(found.join(classes, "class", "left_semi").dropDuplicates(["class"]), "near-duplicates")
 
 
@@ -184,7 +203,9 @@ def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 # Similar sets share a shingle that stands this early in both, as each lacks few of the other's.
 EARLY = "x.place <= x.size - ceil(3 * (x.size + y.size) / 7) AND y.place <= y.size - ceil(3 * (x.size + y.size) / 7)"
-MEET = f"x.key = y.key AND x.label < y.label AND {EARLY}"
+# They have at most a seventh of their shingles for themselves.
+CLOSE = " + ".join(f"bit_count(x.{c} ^ y.{c})" for c in SKETCH) + " <= (x.size + y.size) / 7"
+MEET = f"x.key = y.key AND x.label < y.label AND {EARLY} AND {CLOSE}"
 
 
 def still_apart(lists: DataFrame, labels: DataFrame) -> DataFrame:
@@ -233,14 +254,25 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     lists = lists.where("NOT sure").select("key", "class", "size", "place")
     sets = sets_of(docs, lists.select("class").distinct())
     labels = components(links)
-    for turn in range(LEADER_ROUNDS + 1):
-        lists = still_apart(lists, labels)
-        pairs = lists.alias("x").join(lists.alias("y"), F.expr(MEET)) if turn == LEADER_ROUNDS else with_leader(lists, turn)
+
+    def linked(pairs: DataFrame) -> DataFrame:
         pairs = pairs.select(F.col("x.class").alias("a"), F.col("y.class").alias("b")).distinct()
-        more = saved(similar(pairs, sets), "near-duplicates")
-        if not more.isEmpty():
-            links = links.union(more)
-            labels = components(links)
+        return saved(similar(pairs, sets), "near-duplicates")
+
+    found = 0
+    for turn in count():
+        lists = still_apart(lists, labels)
+        more = linked(with_leader(lists, turn))
+        new = more.count()
+        found += new
+        if new:
+            labels = components(more.union(labels))
+        if 10 * new <= found:  # large groups are whole by now
+            break
+    lists = still_apart(lists, labels).join(sets.drop("shingles"), "class")
+    more = linked(lists.alias("x").join(lists.alias("y"), F.expr(MEET)))
+    if not more.isEmpty():
+        labels = components(more.union(labels))
 
     whole = marked.join(labels, F.col("class") == F.col("node"), "left")
     whole = whole.withColumn("label", F.when(F.col("n_shingles") > 0, F.coalesce("label", "class")))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+
 from ledgerloom.llm import near_duplicates
 
 
@@ -61,3 +63,16 @@ def test_one_row_stays_of_near_copies_with_repeated_or_missing_ids(spark):
     kept = near_duplicates.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string, number int")).collect()
     assert sorted(r.number for r in kept if r.number > 4) == [5, 6, 7]
     assert [r.doc_id for r in kept if r.number <= 4] == [5]
+
+
+def test_sketches_differ_in_no_more_places_than_the_sets():
+    rng = np.random.default_rng(5)
+    sets = [np.unique(rng.integers(0, 1 << 64, n, np.uint64)) for n in (1, 3, 40, 900)]
+    sets.append(np.concatenate([sets[3][30:], sets[2]]))
+    sizes = np.array([len(s) for s in sets])
+    found = np.array(near_duplicates.sketches(np.concatenate(sets), np.cumsum(sizes) - sizes)).T
+    for i, x in enumerate(sets):
+        for j, y in enumerate(sets):
+            places = sum(int(v).bit_count() for v in (found[i] ^ found[j]).view(np.uint64))
+            own = len(np.setxor1d(x, y))
+            assert places <= own and places % 2 == own % 2
