@@ -140,6 +140,11 @@ def list_entries(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
     return per_slice(docs, work, "key long, class long, size long, place long, sure boolean, uneven boolean")
 
 
+# Where a class stands in a filter of FILTER_WORDS words.
+WORD = "pmod(shiftright(class, 6), " + str(FILTER_WORDS) + ")"
+BIT = "shiftleft(1L, cast(class & 63 as int))"
+
+
 def sketches(code: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
     """For each set, whether the number of its shingles in each of 512 parts of all shingles is odd.
 
@@ -153,12 +158,11 @@ def sketches(code: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
 
 
 def sets_of(docs: DataFrame, classes: DataFrame) -> DataFrame:
-    """(class, shingles) of the given classes, and their sketches.
+    """(class, size, shingles) of the given classes, and their sketches.
 
     A filter of fixed size, built from all classes asked for, keeps most other sets from being sent.
     """
-    word = F.pmod(F.shiftright("class", 6), F.lit(FILTER_WORDS)).alias("word")
-    bit = F.expr("shiftleft(1L, cast(class & 63 as int))")
+    word, bit = F.expr(WORD).alias("word"), F.expr(BIT)
     with shuffles_removed(docs.sparkSession):
         filled = classes.groupBy(word).agg(F.bit_or(bit).alias("bits")).toArrow()
     bits = np.zeros(FILTER_WORDS, np.int64)
@@ -178,15 +182,28 @@ def sets_of(docs: DataFrame, classes: DataFrame) -> DataFrame:
         # In the order of the texts, as the shingles are.
         parities = sketches(code[np.repeat(wanted, sizes)], (np.cumsum(sizes[wanted]) - sizes[wanted]).astype(np.int64))
         at = np.searchsorted(np.flatnonzero(wanted), some)
-        columns = [pa.array(ids[some]), pa.array(rows, pa.binary()), *(pa.array(x[at]) for x in parities)]
-        return pa.record_batch(columns, ["class", "shingles", *SKETCH])
+        columns = [pa.array(ids[some]), pa.array(sizes[some]), pa.array(rows, pa.binary()), *(pa.array(x[at]) for x in parities)]
+        return pa.record_batch(columns, ["class", "size", "shingles", *SKETCH])
 
-    found = per_slice(docs, work, "class long, shingles binary, " + ", ".join(f"{c} long" for c in SKETCH))
+    found = per_slice(docs, work, "class long, size long, shingles binary, " + ", ".join(f"{c} long" for c in SKETCH))
     return saved(found.join(classes, "class", "left_semi").dropDuplicates(["class"]), "near-duplicates")
 
 
+# Similar sets have at most a seventh of their shingles for themselves.
+CLOSE = " + ".join(f"bit_count(x.{c} ^ y.{c})" for c in SKETCH) + " <= (x.size + y.size) / 7"
+
+
 def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs of classes (a, b) whose sets are similar."""
+    """The pairs of classes (a, b) whose sets are similar.
+
+    Only sets of pairs with close sketches are sent, as far as a filter of fixed size can tell.
+    """
+    x, y = sets.drop("shingles").alias("x"), sets.drop("shingles").alias("y")
+    close = pairs.join(x, F.col("a") == F.col("x.class")).join(y, F.col("b") == F.col("y.class")).where(CLOSE)
+    close = saved(close.select("a", "b"), "near-duplicates")
+    asked = close.select(F.explode(F.array("a", "b")).alias("class")).groupBy(F.expr(WORD).alias("word"))
+    asked = asked.agg(F.bit_or(F.expr(BIT)).alias("bits"))  # FILTER_WORDS rows at most
+    sets = sets.join(F.broadcast(asked), F.expr(f"{WORD} = word")).where(f"bits & {BIT} <> 0")
     one = sets.select(F.col("class").alias("a"), F.col("shingles").alias("x"))
     two = sets.select(F.col("class").alias("b"), F.col("shingles").alias("y"))
 
@@ -198,13 +215,11 @@ def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             keep.append(np.count_nonzero(both[1:] == both[:-1]) >= needed(len(p), len(q)))
         return batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    return per_slice(pairs.join(one, "a").join(two, "b").select("a", "b", "x", "y"), work, "a long, b long", "x")
+    return per_slice(close.join(one, "a").join(two, "b").select("a", "b", "x", "y"), work, "a long, b long", "x")
 
 
 # Similar sets share a shingle that stands this early in both, as each lacks few of the other's.
 EARLY = "x.place <= x.size - ceil(3 * (x.size + y.size) / 7) AND y.place <= y.size - ceil(3 * (x.size + y.size) / 7)"
-# They have at most a seventh of their shingles for themselves.
-CLOSE = " + ".join(f"bit_count(x.{c} ^ y.{c})" for c in SKETCH) + " <= (x.size + y.size) / 7"
 MEET = f"x.key = y.key AND x.label < y.label AND {EARLY} AND {CLOSE}"
 
 
@@ -269,7 +284,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             labels = components(more.union(labels))
         if 10 * new <= found:  # large groups are whole by now
             break
-    lists = still_apart(lists, labels).join(sets.drop("shingles"), "class")
+    lists = still_apart(lists, labels).join(sets.select("class", *SKETCH), "class")
     more = linked(lists.alias("x").join(lists.alias("y"), F.expr(MEET)))
     if not more.isEmpty():
         labels = components(more.union(labels))
