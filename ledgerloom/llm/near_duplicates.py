@@ -220,29 +220,31 @@ def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 # Similar sets share a shingle that stands this early in both, as each lacks few of the other's.
 EARLY = "x.place <= x.size - ceil(3 * (x.size + y.size) / 7) AND y.place <= y.size - ceil(3 * (x.size + y.size) / 7)"
-MEET = f"x.key = y.key AND x.label < y.label AND {EARLY} AND {CLOSE}"
+# A quarter of the sketch, which travels with the lists: each parity is that of four others together.
+SHORT = {f"short_{i}": " ^ ".join(SKETCH[4 * i : 4 * i + 4]) for i in range(2)}
+NOT_FAR = " + ".join(f"bit_count(x.{c} ^ y.{c})" for c in SHORT) + " <= (x.size + y.size) / 7"
+MEET = f"x.key = y.key AND x.label < y.label AND {EARLY} AND {NOT_FAR}"
+PLACED = ["class", "size", "place", "label"]
 
 
-def still_apart(lists: DataFrame, labels: DataFrame) -> DataFrame:
-    """The lists whose classes are of several components, with the label of each class."""
-    whole = lists.drop("label").join(labels, F.col("class") == F.col("node"), "left")
-    whole = saved(
-        whole.select("key", "class", "size", "place", F.coalesce(labels["label"], "class").alias("label")), "near-duplicates"
-    )
-    mixed = whole.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    return saved(whole.join(saved(mixed.select("key"), "near-duplicates"), "key", "left_semi"), "near-duplicates")
-
-
-def with_leader(lists: DataFrame, turn: int) -> DataFrame:
-    """Pairs (x, y) of each list's leader and its classes of other components.
+def still_apart(lists: DataFrame, labels: DataFrame, turn: int) -> DataFrame:
+    """The lists whose classes are of several components, with the label of each class and a leader.
 
     The first leader has the smallest set, so that many lists have the same; later ones are drawn by
     a hash for each list.
     """
+    whole = lists.select("key", "class", "size", "place").join(labels, F.col("class") == F.col("node"), "left")
+    whole = whole.select("key", *PLACED[:-1], F.coalesce("label", "class").alias("label"))
     rank = F.col("size") if turn == 0 else F.xxhash64("key", "class", F.lit(turn))
-    columns = ["class", "size", "place", "label"]
-    leader = F.min(F.struct(rank.alias("rank"), *columns)).over(Window.partitionBy("key"))
-    return lists.select(leader.alias("x"), F.struct(*columns).alias("y")).where(f"x.label <> y.label AND {EARLY}")
+    found = {"low": F.min("label"), "high": F.max("label"), "leader": F.min(F.struct(rank.alias("rank"), *PLACED))}
+    whole = whole.withColumns({k: v.over(Window.partitionBy("key")) for k, v in found.items()})
+    return saved(whole.where("low < high").drop("low", "high"), "near-duplicates")
+
+
+def with_leader(lists: DataFrame) -> DataFrame:
+    """Pairs (x, y) of each list's leader and its classes of other components."""
+    pairs = lists.select(F.col("leader").alias("x"), F.struct(*PLACED).alias("y"))
+    return pairs.where(f"x.label <> y.label AND {EARLY}")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -276,15 +278,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     found = 0
     for turn in count():
-        lists = still_apart(lists, labels)
-        more = linked(with_leader(lists, turn))
+        lists = still_apart(lists, labels, turn)
+        more = linked(with_leader(lists))
         new = more.count()
         found += new
         if new:
             labels = components(more.union(labels))
         if 10 * new <= found:  # large groups are whole by now
             break
-    lists = still_apart(lists, labels).join(sets.select("class", *SKETCH), "class")
+    short = sets.select("class", *(F.expr(e).alias(c) for c, e in SHORT.items()))
+    lists = still_apart(lists, labels, turn + 1).drop("leader").join(short, "class")
     more = linked(lists.alias("x").join(lists.alias("y"), F.expr(MEET)))
     if not more.isEmpty():
         labels = components(more.union(labels))
