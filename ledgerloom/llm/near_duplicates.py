@@ -11,11 +11,13 @@ meet in one of two ways:
 
 Each list's classes are compared with one of them first, and with other leaders as long as that links
 many. Most lists are then one component. Of the other pairs, only those are compared whose sketches,
-parities of a few hundred parts of the set, differ in no more places than similar sets can.
+parities of the parts of a set, differ in no more places than similar sets can. The sets of these pairs
+are worked out from the texts again, so that no table ever holds all sets.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import combinations, count
 from math import ceil, comb
 
@@ -31,6 +33,7 @@ from ledgerloom.llm.shingles import SPREAD, mix, shingle_sets
 FREQUENT = 1 << 17  # entries of the table of frequent shingles: 1 MB, whatever the corpus
 FILTER_WORDS = 1 << 18  # of 64 bits: 2 MB, whatever the corpus
 SKETCH = [f"sketch_{i}" for i in range(8)]  # columns of 64 parities each
+COARSE = 256  # shingles up to which these columns tell sets apart well
 LIST_COST = 8  # subsets that cost as much as one entry of an inverted list and its comparison
 
 
@@ -76,25 +79,69 @@ def subset_keys(own: np.ndarray) -> list[tuple[int, int]]:
     return found
 
 
+def sketches(code: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
+    """For each set, whether the number of its shingles in each of 512 parts of all shingles is odd.
+
+    A shingle that only one of two sets has changes one parity, so two sketches differ in at most as
+    many places as the sets have shingles of their own.
+    """
+    if not len(starts):
+        return [np.zeros(0, np.int64) for _ in SKETCH]
+    part, bit = code >> np.uint64(61), np.uint64(1) << (code >> np.uint64(55) & np.uint64(63))
+    return [np.bitwise_xor.reduceat(np.where(part == i, bit, np.uint64(0)), starts).view(np.int64) for i in range(len(SKETCH))]
+
+
+def fine_sketch(own: np.ndarray) -> bytes:
+    """Parities like those of ``sketches``, of at least twice as many parts as the set has shingles.
+
+    Sets for which the columns of ``sketches`` are enough have none.
+    """
+    if len(own) <= COARSE:
+        return b""
+    parts = 1 << (2 * len(own) - 1).bit_length()
+    return np.packbits(np.bincount((own & np.uint64(parts - 1)).view(np.int64), minlength=parts) & 1 == 1).tobytes()
+
+
+def fine_distance(x: bytes, y: bytes) -> int:
+    """In how many places two fine sketches differ; the longer one is folded to the size of the other."""
+    p, q = sorted((np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)), key=len)
+    while len(q) > len(p):
+        q = q[: len(q) // 2] ^ q[len(q) // 2 :]
+    return int(np.bitwise_count(p ^ q).sum())
+
+
 def classify(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, class, repeats): repeats has, once per slice, the shingles that several of its
-    classes share, with their number."""
+    """(doc_id, n_shingles, class, repeats) and the sketches of one text of each class per slice.
+
+    repeats has, once per slice, the shingles that several of its classes share, with their number.
+    """
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         code, sizes = shingle_sets(batch.column("text").to_pylist())
         ids = class_ids(code, sizes)
         once = np.zeros(len(ids), bool)
         once[np.unique(ids, return_index=True)[1]] = True
-        common, n = np.unique(code[np.repeat(once, sizes)], return_counts=True)
+        once &= sizes > 0
+        code, own = code[np.repeat(once, sizes)], sizes[once]
+        starts = np.cumsum(own) - own
+        # Rows without a sketch take that of the next row, which the mask then hides.
+        at, hidden = np.minimum(np.cumsum(once) - once, max(len(own) - 1, 0)), ~once
+        parities = [pa.array(x[at] if len(x) else np.zeros(len(ids), np.int64), mask=hidden) for x in sketches(code, starts)]
+        fine = iter([fine_sketch(code[i : i + n]) for i, n in zip(starts.tolist(), own.tolist(), strict=True)])
+        common, n = np.unique(code, return_counts=True)
         pairs = [{"key": int(k), "n": int(c)} for k, c in zip(common[n > 1].view(np.int64), n[n > 1], strict=True)]
         kind = pa.list_(pa.struct([("key", pa.int64()), ("n", pa.int64())]))
         repeats = pa.array([pairs] + [None] * (len(ids) - 1), kind)
+        fine = pa.array([next(fine) if o else None for o in once.tolist()], pa.binary())
         return pa.record_batch(
-            [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(ids), repeats],
-            ["doc_id", "n_shingles", "class", "repeats"],
+            [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(ids), repeats, *parities, fine],
+            ["doc_id", "n_shingles", "class", "repeats", *SKETCH, "fine"],
         )
 
-    return per_slice(docs, work, "doc_id long, n_shingles long, class long, repeats array<struct<key: long, n: long>>")
+    longs = ", ".join(f"{c} long" for c in SKETCH)
+    return per_slice(
+        docs, work, f"doc_id long, n_shingles long, class long, repeats array<struct<key: long, n: long>>, {longs}, fine binary"
+    )
 
 
 def list_entries(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
@@ -140,82 +187,78 @@ def list_entries(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
     return per_slice(docs, work, "key long, class long, size long, place long, sure boolean, uneven boolean")
 
 
-# Where a class stands in a filter of FILTER_WORDS words.
-WORD = "pmod(shiftright(class, 6), " + str(FILTER_WORDS) + ")"
-BIT = "shiftleft(1L, cast(class & 63 as int))"
+# Where a document stands in a filter of FILTER_WORDS words.
+PLACE = "xxhash64(doc_id)"
+WORD = f"pmod(shiftright({PLACE}, 6), {FILTER_WORDS})"
+BIT = f"shiftleft(1L, cast({PLACE} & 63 as int))"
 
 
-def sketches(code: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
-    """For each set, whether the number of its shingles in each of 512 parts of all shingles is odd.
+def sets_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(class, shingles) of the documents whose ids ``wanted`` has, and of some others.
 
-    A shingle that only one of two sets has changes one parity, so two sketches differ in at most as
-    many places as the sets have shingles of their own.
+    A filter of fixed size, built from these ids, keeps most other texts from being worked on.
     """
-    if not len(starts):
-        return [np.zeros(0, np.int64) for _ in SKETCH]
-    part, bit = code >> np.uint64(61), np.uint64(1) << (code >> np.uint64(55) & np.uint64(63))
-    return [np.bitwise_xor.reduceat(np.where(part == i, bit, np.uint64(0)), starts).view(np.int64) for i in range(len(SKETCH))]
-
-
-def sets_of(docs: DataFrame, classes: DataFrame) -> DataFrame:
-    """(class, size, shingles) of the given classes, and their sketches.
-
-    A filter of fixed size, built from all classes asked for, keeps most other sets from being sent.
-    """
-    word, bit = F.expr(WORD).alias("word"), F.expr(BIT)
     with shuffles_removed(docs.sparkSession):
-        filled = classes.groupBy(word).agg(F.bit_or(bit).alias("bits")).toArrow()
+        filled = wanted.groupBy(F.expr(WORD).alias("word")).agg(F.bit_or(F.expr(BIT)).alias("bits")).toArrow()
     bits = np.zeros(FILTER_WORDS, np.int64)
     bits[filled["word"].to_numpy()] = filled["bits"].to_numpy()
     asked = docs.sparkSession.sparkContext.broadcast(bits)
 
-    def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-        code, sizes = shingle_sets(batch.column("text").to_pylist())
+    def work(batch: pa.RecordBatch) -> pa.RecordBatch | None:
+        place = batch.column("place").to_numpy()
+        hit = asked.value[(place >> 6) % FILTER_WORDS] >> (place & 63) & 1 == 1
+        if not hit.any():
+            return None
+        code, sizes = shingle_sets(batch.column("text").filter(pa.array(hit)).to_pylist())
         ids = class_ids(code, sizes)
         ends = np.cumsum(sizes)
-        hit = (asked.value[(ids >> 6) % FILTER_WORDS] >> (ids & 63) & 1 == 1) & (sizes > 0)
         some = np.unique(ids, return_index=True)[1]
-        some = some[hit[some]]
         rows = [code[ends[i] - sizes[i] : ends[i]].tobytes() for i in some.tolist()]
-        wanted = np.zeros(len(ids), bool)
-        wanted[some] = True
-        # In the order of the texts, as the shingles are.
-        parities = sketches(code[np.repeat(wanted, sizes)], (np.cumsum(sizes[wanted]) - sizes[wanted]).astype(np.int64))
-        at = np.searchsorted(np.flatnonzero(wanted), some)
-        columns = [pa.array(ids[some]), pa.array(sizes[some]), pa.array(rows, pa.binary()), *(pa.array(x[at]) for x in parities)]
-        return pa.record_batch(columns, ["class", "size", "shingles", *SKETCH])
+        return pa.record_batch([pa.array(ids[some]), pa.array(rows, pa.binary())], ["class", "shingles"])
+
+    return per_slice(docs.select("text", F.expr(PLACE).alias("place")), work, "class long, shingles binary")
+
 
-    found = per_slice(docs, work, "class long, size long, shingles binary, " + ", ".join(f"{c} long" for c in SKETCH))
-    return saved(found.join(classes, "class", "left_semi").dropDuplicates(["class"]), "near-duplicates")
+def side_by_side(pairs: DataFrame, held: DataFrame, column: str) -> DataFrame:
+    """(a, b, total, x, y): the pairs of classes with what ``held`` has in ``column`` for both, in any order."""
+    ends = pairs.select("a", "b", "total", F.explode(F.array("a", "b")).alias("class"))
+    return ends.join(held.select("class", column), "class").groupBy("a", "b", "total").agg(
+        F.min(column).alias("x"), F.max(column).alias("y")
+    )
 
 
 # Similar sets have at most a seventh of their shingles for themselves.
 CLOSE = " + ".join(f"bit_count(x.{c} ^ y.{c})" for c in SKETCH) + " <= (x.size + y.size) / 7"
 
 
-def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def similar(pairs: DataFrame, sketched: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs of classes (a, b) whose sets are similar.
 
     Only sets of pairs with close sketches are sent, as far as a filter of fixed size can tell.
     """
-    x, y = sets.drop("shingles").alias("x"), sets.drop("shingles").alias("y")
+    x, y = (sketched.select("class", "size", *SKETCH).alias(name) for name in "xy")
     close = pairs.join(x, F.col("a") == F.col("x.class")).join(y, F.col("b") == F.col("y.class")).where(CLOSE)
-    close = saved(close.select("a", "b"), "near-duplicates")
-    asked = close.select(F.explode(F.array("a", "b")).alias("class")).groupBy(F.expr(WORD).alias("word"))
-    asked = asked.agg(F.bit_or(F.expr(BIT)).alias("bits"))  # FILTER_WORDS rows at most
-    sets = sets.join(F.broadcast(asked), F.expr(f"{WORD} = word")).where(f"bits & {BIT} <> 0")
-    one = sets.select(F.col("class").alias("a"), F.col("shingles").alias("x"))
-    two = sets.select(F.col("class").alias("b"), F.col("shingles").alias("y"))
+    close = saved(close.select("a", "b", F.expr("x.size + y.size").alias("total")), "near-duplicates")
 
-    def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-        keep = []
-        for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist(), strict=True):
-            p, q = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-            both = np.sort(np.concatenate([p, q]), kind="stable")
-            keep.append(np.count_nonzero(both[1:] == both[:-1]) >= needed(len(p), len(q)))
-        return batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+    def chosen(test: Callable[[bytes, bytes, int], bool]) -> Callable[[pa.RecordBatch], pa.RecordBatch]:
+        def work(batch: pa.RecordBatch) -> pa.RecordBatch:
+            rows = zip(*(batch.column(c).to_pylist() for c in ("x", "y", "total")), strict=True)
+            return batch.select(["a", "b", "total"]).filter(pa.array([test(*row) for row in rows], pa.bool_()))
+
+        return work
+
+    def near(x: bytes, y: bytes, total: int) -> bool:
+        return not x or not y or 7 * fine_distance(x, y) <= total
+
+    def linked(x: bytes, y: bytes, total: int) -> bool:
+        both = np.sort(np.concatenate([np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)]), kind="stable")
+        return 7 * np.count_nonzero(both[1:] == both[:-1]) >= 3 * total
 
-    return per_slice(close.join(one, "a").join(two, "b").select("a", "b", "x", "y"), work, "a long, b long", "x")
+    kind = "a long, b long, total long"
+    close = saved(per_slice(side_by_side(close, sketched, "fine"), chosen(near), kind, "x"), "near-duplicates")
+    ends = close.select(F.explode(F.array("a", "b")).alias("class"))
+    sets = sets_of(docs, sketched.join(ends, "class", "left_semi").select("doc_id"))
+    return per_slice(side_by_side(close, sets, "shingles"), chosen(linked), kind, "x").select("a", "b")
 
 
 # Similar sets share a shingle that stands this early in both, as each lacks few of the other's.
@@ -238,7 +281,7 @@ def still_apart(lists: DataFrame, labels: DataFrame, turn: int) -> DataFrame:
     rank = F.col("size") if turn == 0 else F.xxhash64("key", "class", F.lit(turn))
     found = {"low": F.min("label"), "high": F.max("label"), "leader": F.min(F.struct(rank.alias("rank"), *PLACED))}
     whole = whole.withColumns({k: v.over(Window.partitionBy("key")) for k, v in found.items()})
-    return saved(whole.where("low < high").drop("low", "high"), "near-duplicates")
+    return whole.where("low < high").drop("low", "high")
 
 
 def with_leader(lists: DataFrame) -> DataFrame:
@@ -269,25 +312,26 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     light = lists.where("sure AND class <> low.class AND (NOT uneven OR low.size < size)")
     links = saved(light.select(F.col("low.class").alias("a"), F.col("class").alias("b")).distinct(), "near-duplicates")
     lists = lists.where("NOT sure").select("key", "class", "size", "place")
-    sets = sets_of(docs, lists.select("class").distinct())
+    sketched = marked.where("fine IS NOT NULL").select("class", F.col("n_shingles").alias("size"), "doc_id", *SKETCH, "fine")
+    sketched = sketched.join(lists.select("class").distinct(), "class", "left_semi").dropDuplicates(["class"])
+    sketched = saved(sketched, "near-duplicates")
     labels = components(links)
 
     def linked(pairs: DataFrame) -> DataFrame:
         pairs = pairs.select(F.col("x.class").alias("a"), F.col("y.class").alias("b")).distinct()
-        return saved(similar(pairs, sets), "near-duplicates")
+        return saved(similar(pairs, sketched, docs), "near-duplicates")
 
     found = 0
     for turn in count():
-        lists = still_apart(lists, labels, turn)
-        more = linked(with_leader(lists))
+        more = linked(with_leader(still_apart(lists, labels, turn)))
         new = more.count()
         found += new
         if new:
             labels = components(more.union(labels))
         if 10 * new <= found:  # large groups are whole by now
             break
-    short = sets.select("class", *(F.expr(e).alias(c) for c, e in SHORT.items()))
-    lists = still_apart(lists, labels, turn + 1).drop("leader").join(short, "class")
+    short = sketched.select("class", *(F.expr(e).alias(c) for c, e in SHORT.items()))
+    lists = saved(still_apart(lists, labels, turn + 1).drop("leader"), "near-duplicates").join(short, "class")
     more = linked(lists.alias("x").join(lists.alias("y"), F.expr(MEET)))
     if not more.isEmpty():
         labels = components(more.union(labels))

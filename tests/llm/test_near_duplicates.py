@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import random
+from urllib.parse import urlparse
 
 import numpy as np
 
@@ -76,3 +78,35 @@ def test_sketches_differ_in_no_more_places_than_the_sets():
             places = sum(int(v).bit_count() for v in (found[i] ^ found[j]).view(np.uint64))
             own = len(np.setxor1d(x, y))
             assert places <= own and places % 2 == own % 2
+
+
+def test_fine_sketches_differ_in_no_more_places_than_the_sets():
+    rng = np.random.default_rng(6)
+    whole = np.unique(rng.integers(0, 1 << 64, 1100, np.uint64))
+    sets = [whole[:n] for n in (257, 500, 513, 1000, 1100)] + [whole[90:]]
+    for x in sets:
+        for y in sets:
+            places = near_duplicates.fine_distance(near_duplicates.fine_sketch(x), near_duplicates.fine_sketch(y))
+            own = len(np.setxor1d(x, y))
+            assert places <= own and places % 2 == own % 2
+
+
+def test_saved_tables_stay_smaller_than_the_texts(spark, monkeypatch):
+    """Made-up texts, each of which shares four fifths of its words with one other: too few for a link."""
+    rng = random.Random(4)
+    rows = []
+    for i in range(300):
+        if i % 2 == 0:
+            passage = [f"{rng.randrange(10**5):05}" for _ in range(800)]
+        rows.append((i, " ".join(passage + [f"{rng.randrange(10**5):05}" for _ in range(200)])))
+    written, save = [], near_duplicates.saved
+
+    def noted(df, purpose):
+        table = save(df, purpose)
+        written.extend(os.path.getsize(urlparse(f).path) for f in table.inputFiles())
+        return table
+
+    monkeypatch.setattr(near_duplicates, "saved", noted)
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(2)
+    assert near_duplicates.near_duplicates(docs).where("component_id = doc_id").count() == len(rows)
+    assert sum(written) < sum(len(text) for _, text in rows)
