@@ -10,14 +10,16 @@ meet in one of two ways:
   shingles that most texts have come last in that order, which keeps the lists short.
 
 Each list's classes are compared with one of them first, and with other leaders as long as that links
-many. Most lists are then one component. Of the other pairs, only those are compared whose sketches,
-parities of the parts of a set, differ in no more places than similar sets can. The sets of these pairs
+many. Most lists are then one component, and a leader, which has met its whole list, leaves it. Of the
+other pairs, only those leave the lists whose sketches, parities of the parts of a set, differ in no
+more places than similar sets can. The sets of these pairs
 are worked out from the texts again, so that no table ever holds all sets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 from itertools import combinations, count
 from math import ceil, comb
 
@@ -26,14 +28,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.common import per_slice, saved, shuffles_removed, texts
+from ledgerloom.llm.common import per_slice, remove_saved, saved, shuffles_removed, texts
 from ledgerloom.llm.components import components
+from ledgerloom.llm.exact_dedup import known_to
 from ledgerloom.llm.shingles import SPREAD, mix, shingle_sets
 
 FREQUENT = 1 << 17  # entries of the table of frequent shingles: 1 MB, whatever the corpus
 FILTER_WORDS = 1 << 18  # of 64 bits: 2 MB, whatever the corpus
 SKETCH = [f"sketch_{i}" for i in range(8)]  # columns of 64 parities each
 COARSE = 256  # shingles up to which these columns tell sets apart well
+PASSES = 2  # over the texts for the inverted lists, each for its share of the keys, so that less is shuffled at once
 LIST_COST = 8  # subsets that cost as much as one entry of an inverted list and its comparison
 
 
@@ -144,9 +148,10 @@ def classify(docs: DataFrame) -> DataFrame:
     )
 
 
-def list_entries(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
+def list_entries(docs: DataFrame, frequent: np.ndarray, turn: int) -> DataFrame:
     """(key, class, size, place, sure, uneven): where each class can meet similar ones. ``sure`` keys
-    are subsets, ``uneven`` ones for sets of two sizes; others have their place in the set's order."""
+    are subsets, ``uneven`` ones for sets of two sizes; others have their place in the set's order.
+    Each of the PASSES turns has other keys."""
     table = docs.sparkSession.sparkContext.broadcast(np.sort(frequent))
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -172,15 +177,17 @@ def list_entries(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
         sure = np.arange(sum(map(len, keys))) >= len(keys[0])
         places = np.zeros(len(sure), np.int64)
         places[: len(keys[0])] = place[first]
-        at = np.concatenate(at)
+        keys, at = np.concatenate(keys), np.concatenate(at)
+        now = mix(keys) % np.uint64(PASSES) == turn
+        at = at[now]
         return pa.record_batch(
             {
-                "key": np.concatenate(keys).view(np.int64),
+                "key": keys[now].view(np.int64),
                 "class": ids[at],
                 "size": sizes[at],
-                "place": places,
-                "sure": sure,
-                "uneven": np.concatenate(uneven),
+                "place": places[now],
+                "sure": sure[now],
+                "uneven": np.concatenate(uneven)[now],
             }
         )
 
@@ -281,7 +288,8 @@ def still_apart(lists: DataFrame, labels: DataFrame, turn: int) -> DataFrame:
     rank = F.col("size") if turn == 0 else F.xxhash64("key", "class", F.lit(turn))
     found = {"low": F.min("label"), "high": F.max("label"), "leader": F.min(F.struct(rank.alias("rank"), *PLACED))}
     whole = whole.withColumns({k: v.over(Window.partitionBy("key")) for k, v in found.items()})
-    return whole.where("low < high").drop("low", "high")
+    # A class comes once from each slice that has it.
+    return whole.where("low < high").drop("low", "high").distinct()
 
 
 def with_leader(lists: DataFrame) -> DataFrame:
@@ -290,28 +298,31 @@ def with_leader(lists: DataFrame) -> DataFrame:
     return pairs.where(f"x.label <> y.label AND {EARLY}")
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, component_id) for every row of ``docs``.
-
-    Texts are linked when their sets of shingles of five words have a Jaccard similarity of 3/4 or
-    more; component_id is the smallest doc_id that links reach. Rows without words are linked with
-    nothing. Equality of shingles and of sets is that of 64-bit hashes.
-    """
-    docs = texts(docs)
-    marked = saved(classify(docs), "near-duplicates")
+def inverted_lists(docs: DataFrame, marked: DataFrame) -> DataFrame:
+    """The entries of all lists with more than one class; ``low`` is the smallest of the list."""
     counts = marked.select(F.explode("repeats").alias("r")).groupBy("r.key").agg(F.sum("r.n").alias("n"))
     with shuffles_removed(docs.sparkSession):
         frequent = counts.orderBy(F.desc("n"), "key").limit(FREQUENT).select("key").toArrow()["key"].to_numpy()
-
-    # Lists of a single class are of no use.
     same = Window.partitionBy("key", "sure")
-    lists = list_entries(docs, frequent.view(np.uint64)).withColumns(
-        {"low": F.min(F.struct("size", "class")).over(same), "last": F.max("class").over(same), "least": F.min("class").over(same)}
-    )
-    lists = saved(lists.where("least < last").drop("last", "least"), "near-duplicates")
-    light = lists.where("sure AND class <> low.class AND (NOT uneven OR low.size < size)")
+    ends = {"low": F.min(F.struct("size", "class")), "last": F.max("class"), "least": F.min("class")}
+    parts = []
+    for turn in range(PASSES):
+        entries = list_entries(docs, frequent.view(np.uint64), turn).withColumns({k: v.over(same) for k, v in ends.items()})
+        parts.append(saved(entries.where("least < last").drop("last", "least"), "near-duplicates"))
+    return reduce(DataFrame.union, parts)
+
+
+def linked_groups(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(doc_id, n_shingles, label) for every row, and (label, first, n) for each label of several rows.
+
+    Rows without words have no label.
+    """
+    docs = texts(docs)
+    marked = saved(classify(docs), "near-duplicates")
+    entries = inverted_lists(docs, marked)
+    light = entries.where("sure AND class <> low.class AND (NOT uneven OR low.size < size)")
     links = saved(light.select(F.col("low.class").alias("a"), F.col("class").alias("b")).distinct(), "near-duplicates")
-    lists = lists.where("NOT sure").select("key", "class", "size", "place")
+    lists = entries.where("NOT sure").select("key", "class", "size", "place")
     sketched = marked.where("fine IS NOT NULL").select("class", F.col("n_shingles").alias("size"), "doc_id", *SKETCH, "fine")
     sketched = sketched.join(lists.select("class").distinct(), "class", "left_semi").dropDuplicates(["class"])
     sketched = saved(sketched, "near-duplicates")
@@ -321,26 +332,46 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         pairs = pairs.select(F.col("x.class").alias("a"), F.col("y.class").alias("b")).distinct()
         return saved(similar(pairs, sketched, docs), "near-duplicates")
 
+    def narrowed(lists: DataFrame, turn: int) -> DataFrame:
+        left = saved(still_apart(lists, labels, turn), "near-duplicates")
+        remove_saved(lists)
+        return left
+
     found = 0
     for turn in count():
-        more = linked(with_leader(still_apart(lists, labels, turn)))
+        lists = narrowed(lists, turn)
+        more = linked(with_leader(lists))
+        lists = lists.where("class <> leader.class").select("key", "class", "size", "place")
         new = more.count()
         found += new
         if new:
             labels = components(more.union(labels))
         if 10 * new <= found:  # large groups are whole by now
             break
-    short = sketched.select("class", *(F.expr(e).alias(c) for c, e in SHORT.items()))
-    lists = saved(still_apart(lists, labels, turn + 1).drop("leader"), "near-duplicates").join(short, "class")
-    more = linked(lists.alias("x").join(lists.alias("y"), F.expr(MEET)))
+    lists = narrowed(lists, turn + 1)
+    met = lists.drop("leader").join(sketched.select("class", *(F.expr(e).alias(c) for c, e in SHORT.items())), "class")
+    more = linked(met.alias("x").join(met.alias("y"), F.expr(MEET)))
+    remove_saved(lists)
+    remove_saved(sketched)
     if not more.isEmpty():
         labels = components(more.union(labels))
 
     whole = marked.join(labels, F.col("class") == F.col("node"), "left")
     whole = whole.withColumn("label", F.when(F.col("n_shingles") > 0, F.coalesce("label", "class")))
     whole = saved(whole.select("doc_id", "n_shingles", "label"), "near-duplicates")
+    remove_saved(marked)
     lowest = whole.where("label IS NOT NULL").groupBy("label").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
-    lowest = saved(lowest.where("n > 1"), "near-duplicates")
+    return whole, saved(lowest.where("n > 1"), "near-duplicates")
+
+
+def near_duplicates(docs: DataFrame) -> DataFrame:
+    """(doc_id, n_shingles, component_id) for every row of ``docs``.
+
+    Texts are linked when their sets of shingles of five words have a Jaccard similarity of 3/4 or
+    more; component_id is the smallest doc_id that links reach. Rows without words are linked with
+    nothing. Equality of shingles and of sets is that of 64-bit hashes.
+    """
+    whole, lowest = linked_groups(docs)
     return whole.join(lowest, "label", "left").select(
         "doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("component_id")
     )
@@ -350,16 +381,25 @@ def one_of_each_group(docs: DataFrame) -> DataFrame:
     """One row of ``docs`` for each group of near duplicates: the one with the smallest id.
 
     A NULL id counts as larger than all others; of rows with equal ids, one stays. Rows without words
-    all stay.
+    all stay. ``docs`` is read several times: pass a saved table rather than one that is still to be
+    computed.
     """
+    # Ids may repeat or be missing, so a hash of id and text stands for a row; the texts stay where they are.
     own = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
-    # Groups are found by row numbers, as ids may repeat or be missing; writing the table fixes them.
-    rows = saved(docs.select(own, F.monotonically_increasing_id().alias("number")), "near-duplicates")
-    groups = near_duplicates(rows.select(F.col("number").alias("doc_id"), F.col("row.text").alias("text")))
-    members = groups.select(F.col("doc_id").alias("number"), "component_id").join(rows.select("number", "row.doc_id"), "number")
-    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "number")).alias("first"))
-    stay = saved(first.select("first.number"), "near-duplicates")
-    return rows.join(stay, "number", "left_semi").select("row.*")
+    rows = docs.select(own).withColumn("key", F.xxhash64("row.doc_id", "row.text"))
+    whole, several = linked_groups(rows.select(F.col("key").alias("doc_id"), F.col("row.text").alias("text")))
+    members = whole.join(several, "label").select(F.col("doc_id").alias("key"), "label").distinct()
+    members = saved(members.join(rows.select("key", "row.doc_id").distinct(), "key"), "near-duplicates")
+    first = members.groupBy("label").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("first"))
+    first = saved(first.select("label", F.col("first.key").alias("best")), "near-duplicates")
+    judged = saved(members.join(first, "label").select("key", F.expr("key = best").alias("stays")), "near-duplicates")
+
+    # Most rows are in no group of several; a filter of fixed size spares them the shuffle.
+    rows = rows.withColumn("shared", known_to(judged.select("key"))(F.col("key")))
+    again = F.row_number().over(Window.partitionBy("key").orderBy("stays"))
+    shared = rows.where("shared").join(judged, "key", "left").withColumn("again", again)
+    shared = shared.where("stays IS NULL OR stays AND again = 1")
+    return rows.where("NOT shared").select("row.*").unionByName(shared.select("row.*"))
 
 
 def near_duplicate_documents(spark, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ from urllib.parse import urlparse
 
 import numpy as np
 
-from ledgerloom.llm import near_duplicates
+from ledgerloom.llm import common, near_duplicates
 
 
 def shingles(text: str | None) -> frozenset:
@@ -110,3 +110,30 @@ def test_saved_tables_stay_smaller_than_the_texts(spark, monkeypatch):
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(2)
     assert near_duplicates.near_duplicates(docs).where("component_id = doc_id").count() == len(rows)
     assert sum(written) < sum(len(text) for _, text in rows)
+
+
+def test_texts_stay_where_they_are_when_one_of_each_group_is_kept(spark, monkeypatch):
+    """Made-up texts of random numbers, every tenth of which has a near copy."""
+    rng = random.Random(8)
+    texts = [" ".join(f"{rng.randrange(10**5):05}" for _ in range(1000)) for _ in range(200)]
+    rows = list(enumerate(texts + [text + " end" for text in texts[::10]]))
+    kinds, save = [], near_duplicates.saved
+
+    def noted(df, purpose):
+        kinds.extend(kind for _, kind in df.dtypes)
+        return save(df, purpose)
+
+    monkeypatch.setattr(near_duplicates, "saved", noted)
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(2)
+    kept = near_duplicates.one_of_each_group(docs).collect()
+    assert sorted(r.doc_id for r in kept) == list(range(200))
+    assert kinds and not any("string" in kind for kind in kinds)
+
+
+def test_only_saved_tables_are_removed(spark, tmp_path):
+    spark.range(5).write.parquet(f"{tmp_path}/own")
+    own, made = spark.read.parquet(f"{tmp_path}/own"), common.saved(spark.range(5), "test")
+    folder = os.path.dirname(urlparse(made.inputFiles()[0]).path)
+    common.remove_saved(own.union(made))
+    assert own.count() == 5
+    assert not os.path.exists(folder)
