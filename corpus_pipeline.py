@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import exact_dedup, near_duplicates, packing, secret_scan, toxicity
-from ledgerloom.llm.common import saved
+from ledgerloom.llm.common import bound_batches, saved
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out texts that a model fitted on the labelled documents calls toxic."""
+    bound_batches(spark)
     model = toxicity.fit_labelled(docs, spark.read.parquet(f"{folder}/labels.parquet"))
     return toxicity.without_toxic(docs, model)
 
@@ -22,18 +23,23 @@ def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
+    bound_batches(spark)
     return near_duplicates.one_of_each_group(docs)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace credentials inside the texts."""
+    bound_batches(spark)
     return secret_scan.mask_secrets(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Lay the documents' tokens out in sequences of 1024."""
+    bound_batches(spark)
     pieces = packing.token_pieces(docs, "byte_bpe_50k.json")
-    return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+    pieces = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    # Saved first, so that no task needs Python processes for both steps at once.
+    return packing.pack(saved(pieces, "packing"))
 
 
 STAGES = [

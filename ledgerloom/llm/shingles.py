@@ -21,12 +21,11 @@ def mix(x: np.ndarray) -> np.ndarray:
 BYTES = mix(np.arange(1, 257, dtype=np.uint64) * SPREAD)
 
 
-def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """SPREAD ** i and its inverse modulo 2 ** 64."""
-    inverse = np.uint64(pow(int(SPREAD), -1, 1 << 64))
-    up, down = np.full(size, SPREAD), np.full(size, inverse)
-    up[0] = down[0] = 1
-    return np.cumprod(up), np.cumprod(down)
+def powers(size: int) -> tuple[np.ndarray, np.uint64]:
+    """SPREAD ** i modulo 2 ** 64 for i under ``size``, and the inverse of the last."""
+    up = np.full(size, SPREAD)
+    up[0] = 1
+    return np.cumprod(up), np.uint64(pow(int(SPREAD), 1 - size, 1 << 64))
 
 
 usual_powers = lru_cache(1)(powers)
@@ -37,12 +36,14 @@ def word_hashes(many: list[str]) -> tuple[np.ndarray, np.ndarray]:
     end at ASCII white space."""
     raw = [t.encode().lower() for t in many]
     data = np.frombuffer(b" " + b" ".join(raw) + b" ", np.uint8)
-    up, down = usual_powers(STEP) if len(data) <= STEP else powers(len(data))
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(BYTES[data] * up[: len(data)])])
+    up, last = usual_powers(STEP) if len(data) <= STEP else powers(len(data))
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.multiply(BYTES[data], up[: len(data)], out=sums[1:])
+    np.cumsum(sums, out=sums)
     space = SPACE[data]
     edges = np.diff(space.astype(np.int8))
     starts, ends = np.flatnonzero(edges == -1) + 1, np.flatnonzero(edges == 1) + 1
-    hashes = mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+    hashes = mix((sums[ends] - sums[starts]) * (up[len(up) - 1 - starts] * last) + (ends - starts).astype(np.uint64))
     bounds = np.cumsum([1, *(len(r) + 1 for r in raw)])
     return hashes, np.diff(np.searchsorted(starts, bounds))
 

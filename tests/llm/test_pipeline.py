@@ -17,3 +17,13 @@ def test_stages_keep_columns_and_clean_documents(spark, sf0001):
     assert len(left & toxic) <= 0.4 * len(toxic)
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, sf0001)
     assert {r.doc_id for r in packed.select("doc_id").collect()} == left
+
+
+def test_pieces_are_saved_before_they_are_packed(spark, monkeypatch):
+    packed = []
+    monkeypatch.setattr(corpus_pipeline.packing, "pack", packed.append)
+    docs = spark.createDataFrame([(1, "one text"), (2, None)], "doc_id long, text string")
+    corpus_pipeline.pack_sequences(spark, docs, "")
+    assert packed[0].inputFiles()
+    assert packed[0].count() == 2
+    assert int(spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")) == 8 << 20
