@@ -270,10 +270,7 @@ def similar(pairs: DataFrame, sketched: DataFrame, docs: DataFrame) -> DataFrame
 
 # Similar sets share a shingle that stands this early in both, as each lacks few of the other's.
 EARLY = "x.place <= x.size - ceil(3 * (x.size + y.size) / 7) AND y.place <= y.size - ceil(3 * (x.size + y.size) / 7)"
-# A quarter of the sketch, which travels with the lists: each parity is that of four others together.
-SHORT = {f"short_{i}": " ^ ".join(SKETCH[4 * i : 4 * i + 4]) for i in range(2)}
-NOT_FAR = " + ".join(f"bit_count(x.{c} ^ y.{c})" for c in SHORT) + " <= (x.size + y.size) / 7"
-MEET = f"x.key = y.key AND x.label < y.label AND {EARLY} AND {NOT_FAR}"
+MEET = f"x.key = y.key AND x.label < y.label AND {EARLY} AND {CLOSE}"
 PLACED = ["class", "size", "place", "label"]
 
 
@@ -349,7 +346,7 @@ def linked_groups(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         if 10 * new <= found:  # large groups are whole by now
             break
     lists = narrowed(lists, turn + 1)
-    met = lists.drop("leader").join(sketched.select("class", *(F.expr(e).alias(c) for c, e in SHORT.items())), "class")
+    met = lists.drop("leader").join(sketched.select("class", *SKETCH), "class")
     more = linked(met.alias("x").join(met.alias("y"), F.expr(MEET)))
     remove_saved(lists)
     remove_saved(sketched)

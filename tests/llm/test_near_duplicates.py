@@ -130,6 +130,23 @@ def test_texts_stay_where_they_are_when_one_of_each_group_is_kept(spark, monkeyp
     assert kinds and not any("string" in kind for kind in kinds)
 
 
+def test_texts_with_a_common_passage_are_not_all_compared(spark, monkeypatch):
+    """Made-up texts, half of each the same passage; each is in a partition of its own, which hides how common it is."""
+    rng = random.Random(3)
+    passage = [f"p{i}" for i in range(130)]
+    rows = [(i, " ".join(passage + [f"{rng.randrange(10**6)}" for _ in range(125)])) for i in range(40)]
+    compared, similar = [], near_duplicates.similar
+
+    def noted(pairs, *more):
+        compared.append(pairs.count())
+        return similar(pairs, *more)
+
+    monkeypatch.setattr(near_duplicates, "similar", noted)
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartitionByRange(40, "doc_id")
+    assert near_duplicates.near_duplicates(docs).where("component_id = doc_id").count() == len(rows)
+    assert 0 < sum(compared) < 3 * len(rows)
+
+
 def test_only_saved_tables_are_removed(spark, tmp_path):
     spark.range(5).write.parquet(f"{tmp_path}/own")
     own, made = spark.read.parquet(f"{tmp_path}/own"), common.saved(spark.range(5), "test")
