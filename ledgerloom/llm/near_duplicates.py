@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import reduce
-from itertools import combinations, count
+from itertools import combinations
 from math import ceil, comb
 
 import numpy as np
@@ -149,9 +149,9 @@ def classify(docs: DataFrame) -> DataFrame:
 
 
 def list_entries(docs: DataFrame, frequent: np.ndarray, turn: int) -> DataFrame:
-    """(key, class, size, place, sure, uneven): where each class can meet similar ones. ``sure`` keys
-    are subsets, ``uneven`` ones for sets of two sizes; others have their place in the set's order.
-    Each of the PASSES turns has other keys."""
+    """(key, class, size, rare, place, sure, uneven): where each class can meet similar ones. ``sure``
+    keys are subsets, ``uneven`` ones for sets of two sizes; others have their place in the set's order.
+    ``rare`` is how many shingles of the set are not frequent. Each of the PASSES turns has other keys."""
     table = docs.sparkSession.sparkContext.broadcast(np.sort(frequent))
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -163,6 +163,7 @@ def list_entries(docs: DataFrame, frequent: np.ndarray, turn: int) -> DataFrame:
         code, sizes, ids = code[np.repeat(once, sizes)], sizes[once], ids[once]
         owner = np.repeat(np.arange(len(ids)), sizes)
         late = np.isin(code, table.value)
+        rare = np.bincount(owner[~late], minlength=len(ids))
         order = np.lexsort((code, late, owner))
         place = np.arange(len(code)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         first = place < (sizes // 4 + 1)[owner]
@@ -185,13 +186,14 @@ def list_entries(docs: DataFrame, frequent: np.ndarray, turn: int) -> DataFrame:
                 "key": keys[now].view(np.int64),
                 "class": ids[at],
                 "size": sizes[at],
+                "rare": rare[at],
                 "place": places[now],
                 "sure": sure[now],
                 "uneven": np.concatenate(uneven)[now],
             }
         )
 
-    return per_slice(docs, work, "key long, class long, size long, place long, sure boolean, uneven boolean")
+    return per_slice(docs, work, "key long, class long, size long, rare long, place long, sure boolean, uneven boolean")
 
 
 # Where a document stands in a filter of FILTER_WORDS words.
@@ -274,16 +276,16 @@ MEET = f"x.key = y.key AND x.label < y.label AND {EARLY} AND {CLOSE}"
 PLACED = ["class", "size", "place", "label"]
 
 
-def still_apart(lists: DataFrame, labels: DataFrame, turn: int) -> DataFrame:
+def still_apart(lists: DataFrame, labels: DataFrame) -> DataFrame:
     """The lists whose classes are of several components, with the label of each class and a leader.
 
-    The first leader has the smallest set, so that many lists have the same; later ones are drawn by
-    a hash for each list.
+    The leader has the fewest rare shingles: among edited copies of one text it is one of the least
+    edited, to which most others are similar. Many lists have the same leader.
     """
-    whole = lists.select("key", "class", "size", "place").join(labels, F.col("class") == F.col("node"), "left")
-    whole = whole.select("key", *PLACED[:-1], F.coalesce("label", "class").alias("label"))
-    rank = F.col("size") if turn == 0 else F.xxhash64("key", "class", F.lit(turn))
-    found = {"low": F.min("label"), "high": F.max("label"), "leader": F.min(F.struct(rank.alias("rank"), *PLACED))}
+    whole = lists.select("key", "rare", "class", "size", "place").join(labels, F.col("class") == F.col("node"), "left")
+    whole = whole.select("key", "rare", *PLACED[:-1], F.coalesce("label", "class").alias("label"))
+    leader = F.min(F.struct("rare", "size", "class", "place", "label"))
+    found = {"low": F.min("label"), "high": F.max("label"), "leader": leader}
     whole = whole.withColumns({k: v.over(Window.partitionBy("key")) for k, v in found.items()})
     # A class comes once from each slice that has it.
     return whole.where("low < high").drop("low", "high").distinct()
@@ -319,7 +321,7 @@ def linked_groups(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     entries = inverted_lists(docs, marked)
     light = entries.where("sure AND class <> low.class AND (NOT uneven OR low.size < size)")
     links = saved(light.select(F.col("low.class").alias("a"), F.col("class").alias("b")).distinct(), "near-duplicates")
-    lists = entries.where("NOT sure").select("key", "class", "size", "place")
+    lists = entries.where("NOT sure").select("key", "class", "size", "rare", "place")
     sketched = marked.where("fine IS NOT NULL").select("class", F.col("n_shingles").alias("size"), "doc_id", *SKETCH, "fine")
     sketched = sketched.join(lists.select("class").distinct(), "class", "left_semi").dropDuplicates(["class"])
     sketched = saved(sketched, "near-duplicates")
@@ -329,23 +331,23 @@ def linked_groups(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         pairs = pairs.select(F.col("x.class").alias("a"), F.col("y.class").alias("b")).distinct()
         return saved(similar(pairs, sketched, docs), "near-duplicates")
 
-    def narrowed(lists: DataFrame, turn: int) -> DataFrame:
-        left = saved(still_apart(lists, labels, turn), "near-duplicates")
+    def narrowed(lists: DataFrame) -> DataFrame:
+        left = saved(still_apart(lists, labels), "near-duplicates")
         remove_saved(lists)
         return left
 
     found = 0
-    for turn in count():
-        lists = narrowed(lists, turn)
+    while True:
+        lists = narrowed(lists)
         more = linked(with_leader(lists))
-        lists = lists.where("class <> leader.class").select("key", "class", "size", "place")
+        lists = lists.where("class <> leader.class").select("key", "class", "size", "rare", "place")
         new = more.count()
         found += new
         if new:
             labels = components(more.union(labels))
         if 10 * new <= found:  # large groups are whole by now
             break
-    lists = narrowed(lists, turn + 1)
+    lists = narrowed(lists)
     met = lists.drop("leader").join(sketched.select("class", *SKETCH), "class")
     more = linked(met.alias("x").join(met.alias("y"), F.expr(MEET)))
     remove_saved(lists)

@@ -147,6 +147,29 @@ def test_texts_with_a_common_passage_are_not_all_compared(spark, monkeypatch):
     assert 0 < sum(compared) < 3 * len(rows)
 
 
+def test_edited_copies_of_one_text_are_not_all_compared(spark, monkeypatch):
+    """Made-up copies of one text with one to six words changed: many are just too far apart for a link."""
+    rng = random.Random(1)
+    base = [f"w{rng.randrange(5000)}" for _ in range(150)]
+    rows = []
+    for i in range(600):
+        words = list(base)
+        for _ in range(rng.randint(1, 6)):
+            words[rng.randrange(150)] = f"e{rng.randrange(10**7)}"
+        rows.append((i, " ".join(words)))
+    compared, similar = [], near_duplicates.similar
+
+    def noted(pairs, *more):
+        compared.append(pairs.count())
+        return similar(pairs, *more)
+
+    monkeypatch.setattr(near_duplicates, "similar", noted)
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates.near_duplicates(docs).collect()}
+    assert found == slow_groups(rows)
+    assert sum(compared) < 5 * len(rows)
+
+
 def test_only_saved_tables_are_removed(spark, tmp_path):
     spark.range(5).write.parquet(f"{tmp_path}/own")
     own, made = spark.read.parquet(f"{tmp_path}/own"), common.saved(spark.range(5), "test")
