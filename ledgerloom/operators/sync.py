sync_and_match: merge the invoice feed once, and number new bills by their own fields

Symptom: sync_and_match shuffled 172 MB for 0.03 GB of input (218 MB read back).
Evidence: Updated bills, new bills and their projects each removed replays and merged the feed again; whole summaries were sorted to number new bills.
Fix: The summaries are written once, next to the bills they match, and read from there; new bills are reduced to their own fields before they are sorted.
Effect: at 1 GB of input CPU 640 -> 564 s, shuffle 1.79 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.58 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 1753 -> 1452 s, shuffle 10.78 -> 7.30 GB, spill 0.00 -> 0.00 GB, read 3.07 -> 3.41 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 656 -> 600 s, shuffle 1.77 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.57 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 250 -> 250 MB.

@@ -22,6 +22,7 @@ from ledgerloom.functions.money import MONEY, PCT, cents_of_double, money_from_d
 from ledgerloom.functions.text import serial_number, strip
 from ledgerloom.operators.orders import live
 from ledgerloom.operators.positions import with_position
+from ledgerloom.session import new_work_dir
 
 INVOICE, RECEIPT = "invoice", "receipt"
 INVOICE_STATUSES = ("Pending", "Approved", "Paid", "On Hold")
@@ -186,9 +187,12 @@ def finalize_sync(summary: DataFrame, bills: DataFrame, sites: DataFrame, defaul
             *SPLIT_COLUMNS,
         ).alias("_b"),
     )
-    j = summary.join(targets, "source_ref", "left").join(stored, "target_sl", "left")
-    updated = j.filter(F.col("target_sl").isNotNull())
-    inserted = j.filter(F.col("target_sl").isNull())
+    # Written once, since updates, new bills and their projects each read it and would merge the feed again.
+    out = new_work_dir(bills.sparkSession, "invoice-summaries")
+    summary.join(targets, "source_ref", "left").write.parquet(out)
+    matched = bills.sparkSession.read.parquet(out)
+    updated = matched.filter(F.col("target_sl").isNotNull()).join(stored, "target_sl", "left")
+    inserted = matched.filter(F.col("target_sl").isNull())
 
     def last(name: str) -> Column:
         return F.col(f"last_{name}.v")
@@ -221,16 +225,9 @@ def finalize_sync(summary: DataFrame, bills: DataFrame, sites: DataFrame, defaul
         inserted.select(F.col("first.project_name").alias("project_name")), sites, default_code
     )
     top = bills.agg(F.coalesce(F.max(serial_number(F.col("sl"))), F.lit(0))).scalar()
-    numbered = with_position(
-        inserted.withColumn("project_name", F.col("first.project_name")),
-        [F.col("first.seq")],
-        name="_new_sl",
-        start=top + 1,
-    )
-    projects = projects.select(F.col("project_name").alias("_pname"), "project_id")
-    ins = numbered.join(projects, F.col("project_name").eqNullSafe(F.col("_pname")), "left").select(
+    # Only the new bills' own fields are sorted and numbered, not the summaries behind them.
+    new = inserted.select(
         "source_ref",
-        F.col("_new_sl").cast("decimal(38,0)").cast("string").alias("sl"),
         F.lit("inserted").alias("action"),
         F.coalesce(last("vendor"), F.col("first.vendor")).alias("vendor"),
         F.coalesce(last("po_number"), F.col("first.po_number")).alias("po_number"),
@@ -238,13 +235,19 @@ def finalize_sync(summary: DataFrame, bills: DataFrame, sites: DataFrame, defaul
         F.coalesce(last("basic_amount"), F.col("first.basic_amount")).cast(MONEY).alias("basic_amount"),
         F.coalesce(last("total_amount"), F.col("first.total_amount")).cast(MONEY).alias("total_amount"),
         last("remarks").alias("remarks"),
-        F.col("project_id"),
         F.col("first.tracker_type").alias("tracker_type"),
         F.col("first.inv_date").alias("inv_date"),
         F.col("first.gst_amount").cast(MONEY).alias("gst_amount"),
         *split(lambda c: F.col(f"first.{SPLIT_COLUMNS[c]}")),
+        F.col("first.seq").alias("_seq"),
+        F.col("first.project_name").alias("project_name"),
+    )
+    numbered = with_position(new, [F.col("_seq")], name="_new_sl", start=top + 1)
+    projects = projects.select(F.col("project_name").alias("_pname"), "project_id")
+    ins = numbered.join(projects, F.col("project_name").eqNullSafe(F.col("_pname")), "left").withColumn(
+        "sl", F.col("_new_sl").cast("decimal(38,0)").cast("string")
     )
-    return upd.unionByName(ins)
+    return upd.unionByName(ins.select(upd.columns))
 
 
 SYNC_RESULT_COLUMNS = [

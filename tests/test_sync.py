@@ -181,3 +181,50 @@ def test_random_feeds_match_replay(spark, events, carried):
     site_dicts = [{"id": s[0], "code": s[1], "name": s[2], "is_active": s[3]} for s in sites]
     want = replay_sync(bill_dicts, rows, site_dicts)
     assert got == want
+
+
+def test_synced_invoices_do_not_read_the_feed_again(spark, sf0001):
+    from ledgerloom.operators import sync as ops
+    from ledgerloom.sources.tables import Tables
+
+    t = Tables(spark, sf0001)
+    synced = ops.invoice_sync(t.sync_events, t.bills, t.sites)
+    assert not [f for f in synced.inputFiles() if "sync_events" in f]
+
+
+def test_odd_bills_and_events_are_synced(spark):
+    """Made-up rows: a bill stored twice under one serial, events without an id, project or vendor, and an empty feed."""
+    from ledgerloom.operators import sync as ops
+    from ledgerloom.streaming.feed import FEED_SCHEMA
+
+    bill = "sl string, vendor string, po_number string, inv_number string, basic_amount decimal(18,2), total_amount decimal(18,2), "
+    bill += "remarks string, project_id long, is_deleted boolean, source_ref string, "
+    bill += ", ".join(f"{c} decimal({'7,4' if c.endswith('pct') else '18,2'})" for c in SPLIT)
+    none = (None,) * len(SPLIT)
+    bills = spark.createDataFrame(
+        [
+            ("7", "Old", None, "X1", Decimal(5), None, "", 2, False, "INV-A", *none),
+            ("7", "Older", "PO/0", "X1", Decimal(6), None, "", 3, False, "INV-A", *none),
+            ("n/a", None, None, None, None, None, None, None, None, None, *none),
+        ],
+        bill,
+    )
+    rows = [
+        _event(1, "INV-A", None, None, None, None, None, None, None), _event(2, None, "Acme", "PO/1", 9.0, 9.0, None, None, None),
+        _event(3, "", "Acme", "PO/1", 9.0, 9.0, None, None, None), _event(5, "INV-C", None, None, 3.0, None, None, None, None),
+        _event(4, "INV-D", "Bolt", "PO/2", None, None, None, None, "tower"),
+    ]
+    sites = spark.createDataFrame([(1, "HO", "Head Office", True), (2, "S02", "Tower Park", True)], "id long, code string, name string, is_active boolean")
+    columns = ("sl", "change", "source_ref", "vendor", "po_number", "total_amount", "project_id")
+
+    def after(events: list) -> list:
+        synced = ops.invoice_sync(spark.createDataFrame(events, FEED_SCHEMA), bills, sites)
+        return sorted((tuple(r) for r in ops.synced_bills(bills, synced).select(*columns).collect()), key=str)
+
+    kept = [("n/a", "kept", None, None, None, None, None)]
+    # Either copy of the bill is updated from both, and a field that is empty in one keeps its own value.
+    updated = [("7", "updated", "INV-A", *r) for r in [("Old", None, None, 2), ("Old", "PO/0", None, 2), *2 * [("Older", "PO/0", None, 3)]]]
+    assert after(rows) == sorted(kept + updated + [
+        ("8", "inserted", "INV-D", "Bolt", "PO/2", Decimal(0), 2), ("9", "inserted", "INV-C", "Unknown", "", Decimal(3), 1),
+    ], key=str)
+    assert {r[1] for r in after([])} == {"kept"}
