bill_intake_postings: read the goods lines once, and add opening balances per chunk

Symptom: bill_intake_postings shuffled 228 MB for 0.02 GB of bills, lines and stock (233 MB read back).
Evidence: The stock costing joined every line to its bill twice, and moved the lines again after the running sums to add earlier receipts.
Fix: Goods lines are written once and read for both sums; earlier receipts are joined by the key that the lines are already dealt by, and opening balances join the chunk totals instead of the lines.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2021 -> 1035 s, shuffle 3.76 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 0.82 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 457 -> 336 MB; at 6 GB of input CPU 7841 -> 3022 s, shuffle 22.34 -> 11.12 GB, spill 0.00 -> 0.00 GB, read 6.61 -> 4.82 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 503 -> 386 MB; with hot keys, at 1 GB of input CPU 1909 -> 999 s, shuffle 3.58 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 0.78 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 457 -> 336 MB.

@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.money import MONEY, PCT, QTY, RATE, nz, round2
 from ledgerloom.functions.text import is_blank, strip
 from ledgerloom.operators.running import running_totals
+from ledgerloom.session import new_work_dir
 
 INWARD_ADJUSTMENTS = ("Receipt", "GRN", "Opening", "Return")
 
@@ -503,16 +504,18 @@ def bill_receipt_costing(
     Only receipts, so balances are running sums: computed exactly in
     parallel with chunked running totals, however busy an item is.
     """
-    posted = goods_lines(bills, lines)
-    run = running_totals(
-        posted,
+    # Written once, since the chunks' totals and the running sums each read the lines and would join them again.
+    out = new_work_dir(lines.sparkSession, "goods-lines")
+    goods_lines(bills, lines).write.parquet(out)
+    start = stock.select("item_code", F.col("current_qty").alias("q0"), F.col("current_value").alias("v0"))
+    j = running_totals(
+        lines.sparkSession.read.parquet(out),
         "item_code",
         F.floor(F.col("_n") / serials_per_chunk),
         [F.col("_n"), F.col("id")],
         {"run_q": F.col("q"), "run_v": F.col("value_in")},
+        start,
     )
-    start = stock.select("item_code", F.col("current_qty").alias("q0"), F.col("current_value").alias("v0"))
-    j = run.join(start, "item_code", "left")
     bq = (nz(F.col("q0")) + F.col("run_q")).cast(QTY)
     bv = (nz(F.col("v0")) + F.col("run_v")).cast(MONEY)
     return j.select(
@@ -533,12 +536,11 @@ def receipt_ledger(movements: DataFrame, stock: DataFrame, seqs_per_chunk: int =
         "source_id", "seq", "item_code", "txn_date", "rate",
         F.col("qty").cast(QTY).alias("qty"), F.col("value").cast(MONEY).alias("value"),
     )
-    run = running_totals(
+    start = stock.select("item_code", F.col("current_qty").alias("_q0"), F.col("current_value").alias("_v0"))
+    j = running_totals(
         m, "item_code", F.floor(F.col("seq") / seqs_per_chunk), [F.col("seq")],
-        {"_rq": F.col("qty"), "_rv": F.col("value")},
+        {"_rq": F.col("qty"), "_rv": F.col("value")}, start,
     )
-    start = stock.select("item_code", F.col("current_qty").alias("_q0"), F.col("current_value").alias("_v0"))
-    j = run.join(start, "item_code", "left")
     bq = (nz(F.col("_q0")) + F.col("_rq")).cast(QTY)
     bv = (nz(F.col("_v0")) + F.col("_rv")).cast(MONEY)
     return j.select(

@@ -43,6 +43,17 @@ def test_running_totals_keep_rows_without_key_or_bucket(spark):
     assert sorted((str(r.k), str(r.b), r.total) for r in rows) == [("None", "1", 4), ("a", "1", 7), ("a", "2", 10), ("a", "None", 5)]
 
 
+def test_running_totals_with_opening_balances(spark):
+    """Each balance of a repeated key gives a row; none belongs to rows without a key."""
+    df = spark.createDataFrame([("a", 1, 2), ("a", 2, 3), (None, 1, 4), (None, 2, 6), ("b", 1, 1)], "k string, b int, v int")
+    opening = spark.createDataFrame([("a", 10), ("a", 20), (None, 30), ("c", 40)], "k string, opening int")
+    rows = running_totals(df, "k", F.col("b"), [F.col("v")], {"total": F.col("v")}, opening).collect()
+    assert sorted((str(r.k), r.b, r.total, str(r.opening)) for r in rows) == [
+        ("None", 1, 4, "None"), ("None", 2, 10, "None"), ("a", 1, 2, "10"), ("a", 1, 2, "20"), ("a", 2, 5, "10"), ("a", 2, 5, "20"),
+        ("b", 1, 1, "None"),
+    ]
+
+
 def test_long_file_names_stay_apart(spark):
     names = [("x" * 250 + ".pdf",), ("x" * 250 + ".png",)]
     assert spark.createDataFrame(names, "n string").select(safe_name(F.col("n"))).distinct().count() == 2
